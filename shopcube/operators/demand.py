@@ -4,10 +4,12 @@ A basket row is wide: four order columns, optionally the feed columns that
 say where the row landed, and one item-count column per category.  The cube
 sums the positive counts of every (weekday, hour, category) cell.
 
-The cube is aggregated *before* it is unpivoted: each partition first sums
-every category column per (weekday, hour), so the shuffle carries at most
-one partial row per (weekday, hour) and partition, whatever the row count,
-and the 46-fold unpivot only ever touches the small aggregate.
+Plan: the wide rows are unpivoted (an ``Expand`` inside the scan's
+generated code, nothing materialised), non-positive cells are dropped, and
+a partial aggregation in every task reduces them to at most one row per
+cube cell before the shuffle.  The shuffle therefore carries at most
+(tasks x cells) rows whatever the row count, and a busy weekday or hour
+costs nothing extra since the partial sums absorb it map-side.
 """
 
 from __future__ import annotations
@@ -60,19 +62,11 @@ def demand_cube(baskets: DataFrame) -> DataFrame:
     Rows with a null weekday or hour form their own groups.  A cell appears
     only when at least one positive count fed it.
     """
-    categories = category_columns(baskets)
-    sums = baskets.groupBy(
-        F.col("order_dow").alias("day_of_week"),
-        F.col("order_hour_of_day").alias("hour_of_day"),
-    ).agg(*[
-        F.sum(F.when(quoted(c) > 0, quoted(c).cast("bigint"))).alias(c)
-        for c in categories
-    ])
-    long = sums.unpivot(
-        ["day_of_week", "hour_of_day"], [quoted(c) for c in categories],
-        "category", "items_count",
-    )
-    return long.where(F.col("items_count").isNotNull()).select(
+    return _typed_cube(aggregate_cells(positive_items(unpivot_baskets(baskets))))
+
+
+def _typed_cube(cube: DataFrame) -> DataFrame:
+    return cube.select(
         F.col("day_of_week").cast("int"), F.col("hour_of_day").cast("int"),
         "category", F.col("items_count").cast("bigint"),
     )
@@ -87,15 +81,15 @@ def aggregate_cells(cells: DataFrame) -> DataFrame:
 def cube_merge(stored: DataFrame | None, new_baskets: DataFrame) -> DataFrame:
     """Add the positive cells of ``new_baskets`` to a stored cube.
 
-    With no stored cube the new rows are aggregated alone.  Both sides are
-    already small aggregates, so the union is cheap whatever the feed size.
+    With no stored cube the new rows are aggregated alone.  The stored cube
+    is unioned with the new cells and everything is summed in one
+    aggregation; the stored side is at most one row per cube cell.
     """
-    delta = demand_cube(new_baskets)
-    if stored is None:
-        return delta
-    return aggregate_cells(stored.select(*CUBE_KEYS, "items_count").unionByName(delta)).select(
-        F.col("day_of_week").cast("int"), F.col("hour_of_day").cast("int"),
-        "category", F.col("items_count").cast("bigint"))
+    cells = positive_items(unpivot_baskets(new_baskets))
+    if stored is not None:
+        cells = stored.select(*CUBE_KEYS, F.col("items_count").cast("bigint")).unionByName(
+            cells.withColumn("items_count", F.col("items_count").cast("bigint")))
+    return _typed_cube(aggregate_cells(cells))
 
 
 def union_by_name(frames: list[DataFrame]) -> DataFrame:

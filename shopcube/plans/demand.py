@@ -6,11 +6,16 @@ DataFrame; the heavy lifting is in :mod:`shopcube.operators.demand`.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopcube import schemas
 from shopcube.operators import demand as ops
-from shopcube.sources import tables
+from shopcube.plans import incremental
+from shopcube.session import run_dir
+from shopcube.sources import feed, tables
 
 
 def baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,18 +37,6 @@ def positive_items_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.positive_items(ops.unpivot_baskets(baskets(spark, tables_dir)))
 
 
-def cube_merge_job(spark: SparkSession, tables_dir: str, split_day: int = 13) -> DataFrame:
-    """Merge the cube of later day folders into the cube of earlier ones.
-
-    The stored cube is built from folders up to ``split_day``; the rows of
-    the later folders are then added cell by cell.  The result equals the
-    cube of all rows, which is what makes incremental maintenance safe.
-    """
-    rows = baskets(spark, tables_dir)
-    stored = ops.demand_cube(rows.where(F.col("feed_day") <= split_day))
-    return ops.cube_merge(stored, rows.where(F.col("feed_day") > split_day))
-
-
 def basket_quality_report(rows: DataFrame) -> DataFrame:
     """Per day folder: repeats, late rows, missing keys and bad cells.
 
@@ -86,3 +79,71 @@ def basket_quality_report(rows: DataFrame) -> DataFrame:
 
 def basket_quality_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return basket_quality_report(baskets(spark, tables_dir))
+
+
+# Published outputs and incremental runs ------------------------------------
+
+FIRST_RUN = dt.datetime(2025, 3, 2)
+LAST_RUN = dt.datetime(2025, 4, 5)
+DEFAULT_MARK = 5
+DEFAULT_AS_OF = dt.datetime(2025, 3, 15)
+
+
+def publish_cube(spark: SparkSession, cube: DataFrame, out_base: str) -> DataFrame:
+    """Publish a cube as one headed CSV and return it as read back."""
+    feed.publish_single_csv(spark, cube, out_base, "demand_cube", sort_by=list(ops.CUBE_KEYS))
+    return feed.read_published(spark, out_base, "demand_cube", schemas.CUBE)
+
+
+def demand_full_job(spark: SparkSession, feed_root: str, out_base: str) -> DataFrame:
+    """Rebuild the cube from every file of the feed and publish it as CSV.
+
+    Files whose headers disagree fail the job before anything is written.
+    """
+    return publish_cube(spark, ops.demand_cube(feed.scan_feed(spark, feed_root)), out_base)
+
+
+def csv_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return publish_cube(spark, ops.demand_cube(baskets(spark, tables_dir)),
+                        run_dir(spark, "csv_export"))
+
+
+def basket_split_by_weekday_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Split the baskets into weekday folders and count what each received."""
+    out = run_dir(spark, "basket_split_by_weekday")
+    feed.split_by_weekday(baskets(spark, tables_dir), out)
+    written = spark.read.option("header", True).csv(out)
+    return written.groupBy(F.col("day").cast("int").alias("day")).agg(
+        F.count(F.lit(1)).alias("rows"))
+
+
+def unprocessed_days_job(spark: SparkSession, tables_dir: str, mark: int = DEFAULT_MARK,
+                         as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Folders above ``mark`` visible at ``as_of``, from the rows' landing times."""
+    return incremental.unprocessed_days(
+        baskets(spark, tables_dir).select("feed_day", "landed_at"), mark, as_of)
+
+
+def demand_incremental_run_job(spark: SparkSession, tables_dir: str,
+                               first_run: dt.datetime = FIRST_RUN,
+                               last_run: dt.datetime = LAST_RUN) -> DataFrame:
+    """Run the incremental job at every midnight, each run seeing the rows
+    landed by then, and return the stored cube after the last run."""
+    store = incremental.IncrementalCube(spark, run_dir(spark, "demand_incremental_run"))
+    rows = baskets(spark, tables_dir)
+    run_at = first_run
+    while run_at <= last_run:
+        store.run(rows.where(F.col("landed_at") <= F.lit(run_at).cast("timestamp_ntz")))
+        run_at += dt.timedelta(days=1)
+    return store.cube()
+
+
+def late_file_audit_job(spark: SparkSession, tables_dir: str,
+                        first_run: dt.datetime = FIRST_RUN,
+                        last_run: dt.datetime = LAST_RUN) -> DataFrame:
+    return incremental.late_file_audit(baskets(spark, tables_dir), first_run, last_run)
+
+
+def day_by_day_backfill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return incremental.backfill(spark, run_dir(spark, "day_by_day_backfill"),
+                                baskets(spark, tables_dir))
