@@ -6,8 +6,9 @@ on the order, sorted inside each partition, and each row's position inside
 its partition is combined with the number of rows in all earlier
 partitions.  The partition counts form a table with one row per partition,
 so broadcasting it is bounded by the partition count, not the data.  The
-partitioned rows are checkpointed to the shared checkpoint folder, so a lost
-executor recomputes nothing that could shift the numbering.
+tagged rows are written to the shared folder before they are counted, so
+the counts and the positions come from the same rows and a lost executor
+recomputes nothing that could shift the numbering.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopcube.session import materialize
+
 _POSITION_BITS = 33
 
 
@@ -29,10 +32,11 @@ def dense_ids(df: DataFrame, order: list[str], id_col: str, start=0,
     spark = df.sparkSession
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(partitions, *order)
-              .sortWithinPartitions(*order)
-              .withColumn("_row_tag", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    # written first: range partitioning samples its input in a separate job
+    source = materialize(df, "keys_input")
+    ranged = materialize(source.repartitionByRange(partitions, *order)
+                         .sortWithinPartitions(*order)
+                         .withColumn("_row_tag", F.monotonically_increasing_id()), "keys")
     tagged = ranged.withColumn("_part", F.shiftright("_row_tag", _POSITION_BITS)) \
         .withColumn("_pos", F.col("_row_tag").bitwiseAND((1 << _POSITION_BITS) - 1))
     offsets = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")) \

@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 
 from shopcube.functions.columns import first_reason, too_long
 from shopcube.operators.keys import dense_ids
+from shopcube.session import materialize
 
 KEY_LIMIT = 20
 TEXT_LIMIT = 100
@@ -143,7 +144,7 @@ def _settle_groups(groups: DataFrame, dim: Dimension, max_rounds: int = 64) -> D
         settled = settled.withColumn(
             "_enter", F.coalesce(F.col("_start"), F.lag("_exit").over(by_key))
         ).withColumn("_exit", exit_value(F.col("_enter")))
-        settled = settled.checkpoint(eager=True)
+        settled = materialize(settled, "settle")
         if settled.where(F.col("_enter").isNull()).limit(1).count() == 0:
             return settled
     raise RuntimeError("same-instant update chains did not settle")

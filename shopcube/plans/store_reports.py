@@ -138,3 +138,13 @@ def repeat_customers_job(spark, tables_dir, min_orders=2):
 
 def top_category_job(spark, tables_dir):
     return top_category(_load(spark, tables_dir, "shop_orders"))
+
+
+def approx_customers_per_category_job(spark, tables_dir):
+    from shopcube.operators.sketches import approx_customers_per_category
+    return approx_customers_per_category(_load(spark, tables_dir, "shop_orders"))
+
+
+def order_amount_quantiles_job(spark, tables_dir):
+    from shopcube.operators.sketches import order_amount_quantiles
+    return order_amount_quantiles(_load(spark, tables_dir, "shop_orders"))

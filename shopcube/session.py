@@ -54,3 +54,16 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared folder for one run of the job ``name``."""
     return f"{shared_dir(spark)}/shopcube/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str = "stage"):
+    """Write ``df`` as a Parquet table in a fresh folder below the shared
+    folder and return it read back.
+
+    This cuts the lineage in one job: later actions read the written rows
+    instead of recomputing them, and an executor lost afterwards costs no
+    recomputation because the rows are on shared storage.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

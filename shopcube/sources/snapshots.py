@@ -40,13 +40,22 @@ def version_path(base: str, version: int) -> str:
 
 
 def commit(spark: SparkSession, base: str, tables: dict[str, DataFrame],
-           meta: dict | None = None, fmt: str = "parquet") -> int:
-    """Write ``tables`` as the next version and commit it; returns the version."""
-    existing = _versions(spark, base)
-    version = (existing[-1] + 1) if existing else 1
+           meta: dict | None = None, fmt: str = "parquet", version: int | None = None) -> int:
+    """Write ``tables`` as a new version and commit it; returns the version.
+
+    Without ``version`` the next free number is taken.  With it (a stream's
+    batch number, say) an already committed version is left as it is, and
+    a half-written one is overwritten, which makes a retried batch
+    idempotent.
+    """
+    if version is None:
+        existing = _versions(spark, base)
+        version = (existing[-1] + 1) if existing else 1
+    elif storage.exists(spark, f"{version_path(base, version)}/{MARKER}"):
+        return version
     path = version_path(base, version)
     for name, df in tables.items():
-        df.write.mode("errorifexists").format(fmt).save(f"{path}/{name}")
+        df.write.mode("overwrite").format(fmt).save(f"{path}/{name}")
     storage.touch(spark, f"{path}/{MARKER}", json.dumps(meta or {}, sort_keys=True))
     return version
 
