@@ -295,8 +295,8 @@ def price_minus_amount_job(spark, tables_dir):
 
 def export_documents(spark: SparkSession, summary: DataFrame, out_dir: str) -> DataFrame:
     """Write one JSON document per order and read them back with the schema."""
-    to_documents(summary).write.mode("errorifexists").json(out_dir)
-    return spark.read.schema(schemas.ORDER_DOCUMENTS).json(out_dir)
+    to_documents(summary).write.mode("errorifexists").options(**snapshots.JSON_OPTIONS).json(out_dir)
+    return spark.read.schema(schemas.ORDER_DOCUMENTS).options(**snapshots.JSON_OPTIONS).json(out_dir)
 
 
 def document_export_job(spark, tables_dir):

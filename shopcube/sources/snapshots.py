@@ -18,6 +18,16 @@ from shopcube.sources import storage
 
 MARKER = "_COMMITTED"
 
+# JSON keeps timestamps to the microsecond (Spark's default writes milliseconds).
+JSON_OPTIONS = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
+
+def _options(fmt: str) -> dict:
+    return JSON_OPTIONS if fmt == "json" else {}
+
 
 def _versions(spark: SparkSession, base: str) -> list[int]:
     found = []
@@ -55,7 +65,7 @@ def commit(spark: SparkSession, base: str, tables: dict[str, DataFrame],
         return version
     path = version_path(base, version)
     for name, df in tables.items():
-        df.write.mode("overwrite").format(fmt).save(f"{path}/{name}")
+        df.write.mode("overwrite").format(fmt).options(**_options(fmt)).save(f"{path}/{name}")
     storage.touch(spark, f"{path}/{MARKER}", json.dumps(meta or {}, sort_keys=True))
     return version
 
@@ -71,7 +81,7 @@ def read(spark: SparkSession, base: str, name: str, version: int | None = None,
         version = latest_version(spark, base)
         if version is None:
             raise FileNotFoundError(f"no committed snapshot below {base}")
-    reader = spark.read.format(fmt)
+    reader = spark.read.format(fmt).options(**_options(fmt))
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(f"{version_path(base, version)}/{name}")
