@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopcube.functions.columns import first_reason
+from shopcube.session import materialize
 
 
 def _day(ts: str) -> Column:
@@ -91,7 +92,7 @@ def facts_as_of(calls: DataFrame, product_positions: DataFrame,
     orders = order_calls(calls)
     bound = bind_as_of(orders, product_positions, "product_id", "product_dim_id")
     bound = bind_as_of(bound, customer_positions, "customer_id", "customer_dim_id")
-    judged = judge_orders(bound)
+    judged = materialize(judge_orders(bound), "orders")
     extra = ["logged_at", "seq"] if keep_position else []
     facts = judged.where(F.col("reason").isNull()).select(
         "order_id", "product_dim_id", "customer_dim_id",

@@ -170,6 +170,7 @@ def replay_dimension(log: DataFrame, dim: Dimension) -> Replay:
                                             F.col("_add_t"), F.col("_add_s")), "unknown_key"),
         (F.col("logged_at") == F.col("_add_t"), "not_later"),
     ))
+    updates = materialize(updates, "updates")
     early_rejects = updates.where(F.col("reason").isNotNull()).select("seq", "kind", "reason")
     live = updates.where(F.col("reason").isNull()).drop("reason")
 
@@ -191,14 +192,14 @@ def replay_dimension(log: DataFrame, dim: Dimension) -> Replay:
     settled = _settle_groups(groups.drop("_d"), dim).select(
         dim.key, "logged_at", "_enter", "_first", "_first_seq", "_other_seq")
 
-    judged = live.join(settled.drop("_first"), [dim.key, "logged_at"]).withColumn(
+    judged = materialize(live.join(settled.drop("_first"), [dim.key, "logged_at"]).withColumn(
         "_outcome",
         F.when(~F.col(f"_enter.{v}").eqNullSafe(F.col("_first")),
                F.when(F.col("seq") == F.col("_first_seq"), "opens").otherwise("not_later"))
         .when(F.col("_other_seq").isNull(), "noop")
         .when(F.col("seq") < F.col("_other_seq"), "noop")
         .when(F.col("seq") == F.col("_other_seq"), "opens")
-        .otherwise("not_later"))
+        .otherwise("not_later")), "judged")
     late_rejects = judged.where(F.col("_outcome") == "not_later").select(
         "seq", "kind", F.lit("not_later").alias("reason"))
     noops = judged.where(F.col("_outcome") == "noop").select("seq", "kind")
@@ -209,8 +210,10 @@ def replay_dimension(log: DataFrame, dim: Dimension) -> Replay:
         opened.select(dim.key, *dim.attributes, *POSITION))
     numbered = dense_ids(all_versions, list(POSITION), "id")
     per_key = Window.partitionBy(dim.key).orderBy(*POSITION)
-    versions = numbered.withColumn("end_date", F.lead("logged_at").over(per_key)).select(
+    history = materialize(numbered.withColumn("end_date", F.lead("logged_at").over(per_key)),
+                          "history")
+    versions = history.select(
         "id", dim.key, *dim.attributes, F.col("logged_at").alias("start_date"), "end_date",
         F.col("end_date").isNull().alias("is_current"))
     rejected = add_rejects.unionByName(early_rejects).unionByName(late_rejects)
-    return Replay(versions, rejected, noops, numbered.select("id", dim.key, *POSITION))
+    return Replay(versions, rejected, noops, history.select("id", dim.key, *POSITION))

@@ -38,23 +38,19 @@ def log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.load(spark, tables_dir, "warehouse_log")
 
 
-def _stored(replayed: scd2.Replay) -> scd2.Replay:
-    return scd2.Replay(*(materialize(df, "replay") for df in replayed))
-
-
 def replay(raw_log: DataFrame, keep_position: bool = False) -> Warehouse:
     """Replay the whole log: both dimensions, then the point-in-time facts.
 
-    The distinct calls and every output are written once to the shared
-    folder, so the reports built on them never recompute the replay.
+    The distinct calls, the judged updates, the version history and the
+    judged orders are written once to the shared folder, so the reports
+    built on them read written rows instead of recomputing the replay.
     """
     calls = materialize(scd2.distinct_calls(raw_log), "calls")
-    customers = _stored(scd2.replay_dimension(calls, scd2.CUSTOMERS))
-    products = _stored(scd2.replay_dimension(calls, scd2.PRODUCTS))
+    customers = scd2.replay_dimension(calls, scd2.CUSTOMERS)
+    products = scd2.replay_dimension(calls, scd2.PRODUCTS)
     facts, rejects = fact_ops.facts_as_of(calls, products.positions, customers.positions,
                                           keep_position=keep_position)
-    return Warehouse(customers, products, materialize(facts, "facts"),
-                     materialize(rejects, "rejects"))
+    return Warehouse(customers, products, facts, rejects)
 
 
 def write_warehouse(spark: SparkSession, out_dir: str, wh: Warehouse) -> int:
