@@ -9,6 +9,8 @@ that leave the grid keep their last value.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,11 +32,9 @@ class ModelStore:
         self.base = base
 
     def save(self, model: PipelineModel, meta: dict | None = None) -> int:
-        existing = snapshots._versions(self.spark, self.base)
-        version = (existing[-1] + 1) if existing else 1
+        version = snapshots.next_version(self.spark, self.base)
         path = snapshots.version_path(self.base, version)
         model.write().save(f"{path}/model")
-        import json
         storage.touch(self.spark, f"{path}/{snapshots.MARKER}", json.dumps(meta or {}))
         return version
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopcube.operators.sketches import approx_customers_per_category, order_amount_quantiles
 from shopcube.sources import tables
 
 
@@ -141,10 +142,8 @@ def top_category_job(spark, tables_dir):
 
 
 def approx_customers_per_category_job(spark, tables_dir):
-    from shopcube.operators.sketches import approx_customers_per_category
     return approx_customers_per_category(_load(spark, tables_dir, "shop_orders"))
 
 
 def order_amount_quantiles_job(spark, tables_dir):
-    from shopcube.operators.sketches import order_amount_quantiles
     return order_amount_quantiles(_load(spark, tables_dir, "shop_orders"))

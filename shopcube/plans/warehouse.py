@@ -9,6 +9,7 @@ money as floating point, kept in a JSON document table upserted by order id.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -38,6 +39,18 @@ def log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.load(spark, tables_dir, "warehouse_log")
 
 
+def replay_dimensions(calls: DataFrame) -> tuple[scd2.Replay, scd2.Replay]:
+    """Replay customers and products side by side.
+
+    The two replays share no data, so their Spark jobs are submitted from
+    two threads and run concurrently on the same session.
+    """
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        customers = pool.submit(scd2.replay_dimension, calls, scd2.CUSTOMERS)
+        products = pool.submit(scd2.replay_dimension, calls, scd2.PRODUCTS)
+        return customers.result(), products.result()
+
+
 def replay(raw_log: DataFrame, keep_position: bool = False) -> Warehouse:
     """Replay the whole log: both dimensions, then the point-in-time facts.
 
@@ -46,8 +59,7 @@ def replay(raw_log: DataFrame, keep_position: bool = False) -> Warehouse:
     built on them read written rows instead of recomputing the replay.
     """
     calls = materialize(scd2.distinct_calls(raw_log), "calls")
-    customers = scd2.replay_dimension(calls, scd2.CUSTOMERS)
-    products = scd2.replay_dimension(calls, scd2.PRODUCTS)
+    customers, products = replay_dimensions(calls)
     facts, rejects = fact_ops.facts_as_of(calls, products.positions, customers.positions,
                                           keep_position=keep_position)
     return Warehouse(customers, products, facts, rejects)
@@ -229,10 +241,10 @@ def _commit_versions(spark, name, result: scd2.Replay) -> DataFrame:
 
 
 def fact_load_current_job(spark, tables_dir, batch_ts=DEFAULT_BATCH_TS):
-    calls = scd2.distinct_calls(log(spark, tables_dir))
-    customers = scd2.replay_dimension(calls, scd2.CUSTOMERS).versions
-    products = scd2.replay_dimension(calls, scd2.PRODUCTS).versions
-    facts, rejected = fact_ops.facts_current(calls, products, customers, batch_ts)
+    calls = materialize(scd2.distinct_calls(log(spark, tables_dir)), "calls")
+    customers, products = replay_dimensions(calls)
+    facts, rejected = fact_ops.facts_current(calls, products.versions, customers.versions,
+                                             batch_ts)
     out = run_dir(spark, "fact_load_current")
     version = snapshots.commit(spark, out, {"fact_orders": facts, "quarantine": rejected})
     return snapshots.read(spark, out, "fact_orders", version)

@@ -162,8 +162,7 @@ def publish_single_csv(spark: SparkSession, df: DataFrame, base: str, name: str,
     one = df.repartition(1)
     if sort_by:
         one = one.sortWithinPartitions(*sort_by)
-    existing = snapshots._versions(spark, base)
-    version = (existing[-1] + 1) if existing else 1
+    version = snapshots.next_version(spark, base)
     folder = f"{snapshots.version_path(base, version)}/{name}"
     one.write.mode("errorifexists").option("header", True).csv(folder)
     parts = storage.files_matching(spark, folder, ".csv")

@@ -37,6 +37,12 @@ def _versions(spark: SparkSession, base: str) -> list[int]:
     return sorted(found)
 
 
+def next_version(spark: SparkSession, base: str) -> int:
+    """The number a new version below ``base`` takes (committed or not)."""
+    existing = _versions(spark, base)
+    return (existing[-1] + 1) if existing else 1
+
+
 def latest_version(spark: SparkSession, base: str) -> int | None:
     """The highest committed version below ``base``, or None."""
     for version in reversed(_versions(spark, base)):
@@ -59,8 +65,7 @@ def commit(spark: SparkSession, base: str, tables: dict[str, DataFrame],
     idempotent.
     """
     if version is None:
-        existing = _versions(spark, base)
-        version = (existing[-1] + 1) if existing else 1
+        version = next_version(spark, base)
     elif storage.exists(spark, f"{version_path(base, version)}/{MARKER}"):
         return version
     path = version_path(base, version)
