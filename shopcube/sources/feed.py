@@ -112,8 +112,10 @@ def scan_feed(spark: SparkSession, root: str, days=None, infer: bool = True,
 
 
 def day_of_path(path_col) -> F.Column:
-    """Day folder number of a file path (bare or ``name=`` folders)."""
-    return F.regexp_extract(path_col, r"/(?:[A-Za-z_]+=)?(\d+)/[^/]+$", 1).cast("int")
+    """Day folder number of a file path (bare or ``name=`` folders); null
+    for a file outside any day folder."""
+    digits = F.regexp_extract(path_col, r"/(?:[A-Za-z_]+=)?(\d+)/[^/]+$", 1)
+    return F.nullif(digits, F.lit("")).cast("int")
 
 
 def union_day_files(spark: SparkSession, root: str, days, infer: bool = True) -> DataFrame:
