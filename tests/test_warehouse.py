@@ -5,7 +5,7 @@ import pytest
 
 from shopcube.operators import scd2
 from shopcube.plans import warehouse as wh
-from tests.replay_reference import replay as python_replay
+from tests.sequential_replay import replay as python_replay
 
 
 def _log_pdf(tables_dir):
