@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 
 from shopcube.functions.columns import first_reason, too_long
 from shopcube.operators.keys import dense_ids
+from shopcube.operators.sequences import month_slice, next_in_key, previous_in_key
 from shopcube.session import materialize
 
 KEY_LIMIT = 20
@@ -129,7 +130,6 @@ def _settle_groups(groups: DataFrame, dim: Dimension, max_rounds: int = 64) -> D
     from ``_first``, null if all agree) and ``_start`` (struct of the add's
     value, set on the key's first group only).
     """
-    by_key = Window.partitionBy(dim.key).orderBy("logged_at")
     v = dim.tracked
 
     def exit_value(enter: Column) -> Column:
@@ -141,8 +141,10 @@ def _settle_groups(groups: DataFrame, dim: Dimension, max_rounds: int = 64) -> D
     settled = groups.withColumn("_enter", F.col("_start")).withColumn(
         "_exit", exit_value(F.col("_start")))
     for _ in range(max_rounds):
+        settled = previous_in_key(settled.drop("_prev_exit"), dim.key, ["logged_at"], "_exit",
+                                  "_prev_exit", month_slice("logged_at"))
         settled = settled.withColumn(
-            "_enter", F.coalesce(F.col("_start"), F.lag("_exit").over(by_key))
+            "_enter", F.coalesce(F.col("_start"), F.col("_prev_exit"))
         ).withColumn("_exit", exit_value(F.col("_enter")))
         settled = materialize(settled, "settle")
         if settled.where(F.col("_enter").isNull()).limit(1).count() == 0:
@@ -186,9 +188,10 @@ def replay_dimension(log: DataFrame, dim: Dimension) -> Replay:
         F.first("_add_value").alias("_add_value"),
         F.min("seq").alias("_first_seq"),
     ).withColumn("_other", F.col("_d.s")).withColumn("_other_seq", F.col("_d.seq"))
-    first_group = Window.partitionBy(dim.key).orderBy("logged_at")
-    groups = groups.withColumn("_start", F.when(
-        F.row_number().over(first_group) == 1, F.struct(F.col("_add_value").alias(v))))
+    first_t = groups.groupBy(dim.key).agg(F.min("logged_at").alias("_first_t"))
+    groups = groups.join(first_t, dim.key).withColumn("_start", F.when(
+        F.col("logged_at") == F.col("_first_t"), F.struct(F.col("_add_value").alias(v)))
+    ).drop("_first_t")
     settled = _settle_groups(groups.drop("_d"), dim).select(
         dim.key, "logged_at", "_enter", "_first", "_first_seq", "_other_seq")
 
@@ -209,9 +212,8 @@ def replay_dimension(log: DataFrame, dim: Dimension) -> Replay:
     all_versions = adds.select(dim.key, *dim.attributes, *POSITION).unionByName(
         opened.select(dim.key, *dim.attributes, *POSITION))
     numbered = dense_ids(all_versions, list(POSITION), "id")
-    per_key = Window.partitionBy(dim.key).orderBy(*POSITION)
-    history = materialize(numbered.withColumn("end_date", F.lead("logged_at").over(per_key)),
-                          "history")
+    history = materialize(next_in_key(numbered, dim.key, list(POSITION), "logged_at",
+                                      "end_date", month_slice("logged_at")), "history")
     versions = history.select(
         "id", dim.key, *dim.attributes, F.col("logged_at").alias("start_date"), "end_date",
         F.col("end_date").isNull().alias("is_current"))

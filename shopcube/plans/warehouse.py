@@ -12,12 +12,13 @@ import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopcube import schemas
 from shopcube.operators import facts as fact_ops
 from shopcube.operators import scd2
+from shopcube.operators.sequences import month_slice, next_in_key
 from shopcube.operators.upsert import upsert
 from shopcube.session import materialize, run_dir
 from shopcube.sources import snapshots, tables
@@ -138,9 +139,8 @@ def doc_price_minus_amount(documents: DataFrame) -> DataFrame:
 def history_audit(customers: DataFrame, products: DataFrame) -> DataFrame:
     """Per business key: versions, open versions and gaps between neighbours."""
     def audit(versions: DataFrame, entity: str, key: str) -> DataFrame:
-        w = Window.partitionBy(key).orderBy("start_date", "id")
-        gap = F.lead("start_date").over(w)
-        flagged = versions.withColumn("_next", gap).withColumn(
+        flagged = next_in_key(versions, key, ["start_date", "id"], "start_date", "_next",
+                              month_slice("start_date")).withColumn(
             "_gap", F.col("_next").isNotNull()
             & (F.col("end_date").isNull() | (F.col("end_date") != F.col("_next"))))
         return flagged.groupBy(key).agg(

@@ -79,3 +79,16 @@ def test_same_instant_chain(spark):
     assert sorted(r.seq for r in result.noops.collect()) == [3, 6]
     assert sorted((r.seq, r.reason) for r in result.rejected.collect()) == [
         (2, "not_later"), (5, "not_later"), (8, "not_later")]
+
+
+def test_neighbours_across_slices(spark):
+    from shopcube.operators.sequences import month_slice, next_in_key, previous_in_key
+    rows = [("K", "2024-01-30 00:00:00", 1), ("K", "2024-01-31 00:00:00", 2),
+            ("K", "2024-03-02 00:00:00", 3), ("K", "2024-07-09 00:00:00", 4),
+            ("J", "2024-03-01 00:00:00", 5)]
+    df = spark.createDataFrame(rows, "k string, t string, v long") \
+        .selectExpr("k", "cast(t as timestamp_ntz) t", "v")
+    prev = previous_in_key(df, "k", ["t"], "v", "p", month_slice("t"))
+    both = next_in_key(prev, "k", ["t"], "v", "n", month_slice("t"))
+    got = {r.v: (r.p, r.n) for r in both.collect()}
+    assert got == {1: (None, 2), 2: (1, 3), 3: (2, 4), 4: (3, None), 5: (None, None)}
