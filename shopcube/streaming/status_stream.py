@@ -1,14 +1,17 @@
 """Delivery statuses kept current while status updates arrive as a stream.
 
-Each micro-batch of raw update messages is applied to the stored delivery
-table, which carries, next to each status, the (updated_at, update_id) of
-the update that set it.  A batch's winner per delivery replaces the stored
-status only when it is later, so the result does not depend on arrival
-order or batching, an old message arriving late never overwrites a newer
-status, and a resent copy changes nothing.  Updates naming no delivery go
-to a quarantine table.  Both tables are committed together as the snapshot
-of the batch number, so a retried batch is idempotent, and the stream's
-checkpoint resumes after a stop with the next uncommitted batch.
+Each micro-batch of raw update messages is split into updates for known
+deliveries and updates naming no delivery (quarantined).  The known ones
+are reduced to one winner per delivery (latest ``updated_at``, then
+``update_id``) and the winners are written as the batch's own version, so a
+batch writes rows in proportion to its size, never the whole table.
+
+The current table is the base delivery table joined with the overall winner
+per delivery across all committed batches.  Taking the maximum makes the
+result independent of arrival order and batching: an old message arriving
+late never overwrites a newer status, and a resent copy changes nothing.
+A batch whose version is already committed is skipped on retry, and the
+stream's checkpoint resumes after a stop with the next uncommitted batch.
 """
 
 from __future__ import annotations
@@ -18,58 +21,63 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopcube.functions.columns import with_known_flag
-from shopcube.sources import snapshots
+from shopcube.sources import snapshots, storage
 
 STATUS_COLUMNS = ["id", "order_id", "delivery_date", "status"]
 
 
-def initial_table(deliveries: DataFrame) -> DataFrame:
-    return deliveries.select(*STATUS_COLUMNS,
-                             F.lit(None).cast("timestamp_ntz").alias("status_updated_at"),
-                             F.lit(None).cast("bigint").alias("status_update_id"))
-
-
-def apply_batch(table: DataFrame, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(new delivery table, rejected updates) for one batch of messages."""
-    known = with_known_flag(updates, "delivery_id", table, "id", "_known")
+def batch_winners(updates: DataFrame, deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(winner per known delivery, updates naming no delivery) for one batch."""
+    known = with_known_flag(updates, "delivery_id", deliveries, "id", "_known")
     rejected = known.where(~F.col("_known")).drop("_known")
     winners = known.where(F.col("_known")).groupBy("delivery_id").agg(
-        F.max(F.struct("updated_at", "update_id", "new_status")).alias("_w"))
-    joined = table.join(winners.withColumnRenamed("delivery_id", "id"), "id", "left")
-    newer = F.col("_w").isNotNull() & (
-        F.col("status_updated_at").isNull()
-        | (F.struct(F.col("_w.updated_at"), F.col("_w.update_id"))
-           > F.struct("status_updated_at", "status_update_id")))
-    updated = joined.select(
-        "id", "order_id", "delivery_date",
-        F.when(newer, F.col("_w.new_status")).otherwise(F.col("status")).alias("status"),
-        F.when(newer, F.col("_w.updated_at")).otherwise(F.col("status_updated_at"))
-        .alias("status_updated_at"),
-        F.when(newer, F.col("_w.update_id")).otherwise(F.col("status_update_id"))
-        .alias("status_update_id"))
-    return updated, rejected
+        F.max(F.struct("updated_at", "update_id", "new_status")).alias("winner"))
+    return winners, rejected
 
 
 def start(spark: SparkSession, updates: DataFrame, deliveries: DataFrame, table_dir: str,
           checkpoint_dir: str, available_now: bool = True,
           interval: str = "4 seconds") -> StreamingQuery:
-    """Apply the streaming ``updates`` to the delivery table below ``table_dir``."""
-    if snapshots.latest_version(spark, table_dir) is None:
-        snapshots.commit(spark, table_dir, {"deliveries": initial_table(deliveries)},
-                         version=0)
+    """Apply the streaming ``updates`` to the deliveries kept below ``table_dir``."""
+    base = f"{table_dir}/base"
+    if not storage.exists(spark, f"{base}/_SUCCESS"):
+        deliveries.select(*STATUS_COLUMNS).write.mode("overwrite").parquet(base)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        current = snapshots.read(session, table_dir, "deliveries")
-        updated, rejected = apply_batch(current, batch)
-        snapshots.commit(session, table_dir, {"deliveries": updated, "quarantine": rejected},
+        winners, rejected = batch_winners(batch, session.read.parquet(base))
+        snapshots.commit(session, f"{table_dir}/batches", {"winners": winners,
+                                                           "quarantine": rejected},
                          meta={"batch": batch_id}, version=batch_id + 1)
 
-    writer = updates.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
+    writer = updates.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=interval)
     return writer.start()
 
 
+def _committed(spark: SparkSession, batches: str, name: str) -> list[str]:
+    found = []
+    for entry in storage.list_names(spark, batches, dirs_only=True):
+        if entry.startswith("v=") and storage.exists(spark, f"{batches}/{entry}/{snapshots.MARKER}"):
+            found.append(f"{batches}/{entry}/{name}")
+    return found
+
+
 def current_deliveries(spark: SparkSession, table_dir: str) -> DataFrame:
-    return snapshots.read(spark, table_dir, "deliveries").select(*STATUS_COLUMNS)
+    """The delivery table with every committed batch applied."""
+    deliveries = spark.read.parquet(f"{table_dir}/base")
+    paths = _committed(spark, f"{table_dir}/batches", "winners")
+    if not paths:
+        return deliveries.select(*STATUS_COLUMNS)
+    winners = spark.read.parquet(*paths).groupBy("delivery_id").agg(
+        F.max("winner").alias("winner"))
+    return deliveries.join(winners.withColumnRenamed("delivery_id", "id"), "id", "left").select(
+        "id", "order_id", "delivery_date",
+        F.when(F.col("winner").isNotNull(), F.col("winner.new_status"))
+        .otherwise(F.col("status")).alias("status"))
+
+
+def quarantined(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    paths = _committed(spark, f"{table_dir}/batches", "quarantine")
+    return spark.read.parquet(*paths) if paths else None
