@@ -1,10 +1,12 @@
 """Store maintenance jobs: loading, batch appends and status updates.
 
-Every job that changes the store writes a new committed snapshot of the
-tables it touches (see :mod:`shopcube.sources.snapshots`), together with a
-quarantine table of rejected rows and their reasons.  A snapshot is
-committed as a whole or not at all, so a batch is applied all or nothing
-and a rerun replaces rather than appends.
+Every job that changes the store writes a committed snapshot (see
+:mod:`shopcube.sources.snapshots`) together with a quarantine table of
+rejected rows and their reasons.  A snapshot is committed as a whole or not
+at all, so a batch is applied all or nothing.  Loads write whole tables (a
+rerun replaces them); appends write only the batch's accepted rows, so a
+daily batch costs its own size, and a store table reads as its base table
+plus every committed batch (:func:`store_table`).
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from shopcube.operators import store
 from shopcube.operators.keys import dense_ids, max_id
 from shopcube.plans import store_reports
 from shopcube.session import run_dir
-from shopcube.sources import snapshots, tables
+from shopcube.sources import snapshots, storage, tables
 
 DEFAULT_BATCH_TS = dt.datetime(2025, 1, 1)
 
@@ -74,12 +76,22 @@ def surrogate_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                      "new_id", start)
 
 
-def _publish_append(spark: SparkSession, name: str, table: str, existing: DataFrame,
+def store_table(spark: SparkSession, base: DataFrame, store_dir: str, name: str) -> DataFrame:
+    """A store table: its base rows plus the rows of every committed batch."""
+    table = base
+    for version in snapshots.committed_versions(spark, store_dir):
+        path = f"{snapshots.version_path(store_dir, version)}/{name}"
+        if storage.exists(spark, path):
+            table = table.unionByName(spark.read.parquet(path))
+    return table
+
+
+def _publish_append(spark: SparkSession, name: str, table: str,
                     result: store.AppendResult) -> DataFrame:
-    """Commit existing + accepted rows and the rejects; return the outcomes."""
+    """Commit the accepted rows and the rejects; return the outcomes."""
     out = run_dir(spark, name)
     version = snapshots.commit(spark, out, {
-        table: existing.unionByName(result.accepted.drop("line_no")),
+        table: result.accepted.drop("line_no"),
         "quarantine": result.rejected,
         "outcomes": result.outcomes,
     }, meta={"job": name})
@@ -89,21 +101,21 @@ def _publish_append(spark: SparkSession, name: str, table: str, existing: DataFr
 def append_customers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     customers = _load(spark, tables_dir, "shop_customers")
     result = store.append_customers(customers, _load(spark, tables_dir, "signups"))
-    return _publish_append(spark, "append_customers", "shop_customers", customers, result)
+    return _publish_append(spark, "append_customers", "shop_customers", result)
 
 
 def append_orders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     orders = _load(spark, tables_dir, "shop_orders")
     result = store.append_orders(_load(spark, tables_dir, "shop_customers"), orders,
                                  _load(spark, tables_dir, "order_requests"))
-    return _publish_append(spark, "append_orders", "shop_orders", orders, result)
+    return _publish_append(spark, "append_orders", "shop_orders", result)
 
 
 def append_deliveries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     deliveries = _load(spark, tables_dir, "shop_deliveries")
     result = store.append_deliveries(_load(spark, tables_dir, "shop_orders"), deliveries,
                                      _load(spark, tables_dir, "delivery_requests"))
-    return _publish_append(spark, "append_deliveries", "shop_deliveries", deliveries, result)
+    return _publish_append(spark, "append_deliveries", "shop_deliveries", result)
 
 
 def store_batch_append(spark: SparkSession, store_dir: str, customers: DataFrame,
@@ -112,11 +124,13 @@ def store_batch_append(spark: SparkSession, store_dir: str, customers: DataFrame
                        batch_id: str) -> DataFrame:
     """Append one day's batches to the store, parents first, all or nothing.
 
-    Orders are checked against the existing customers plus those accepted
-    from ``signups``; deliveries against the existing orders plus those just
-    accepted.  The three tables, the quarantine and the outcomes are
-    committed as one snapshot that records ``batch_id``; running the same
-    batch again finds it recorded and adds nothing.
+    ``customers``, ``orders`` and ``deliveries`` are the store tables as
+    they stand (see :func:`store_table`).  Orders are checked against those
+    customers plus the ones accepted from ``signups``; deliveries against
+    the orders plus the ones just accepted.  The accepted rows of the three
+    batches, the quarantine and the outcomes are committed as one snapshot
+    that records ``batch_id``; running the same batch again finds it
+    recorded and adds nothing.
     """
     latest = snapshots.latest_version(spark, store_dir)
     if latest is not None and batch_id in snapshots.meta(spark, store_dir, latest).get("batches", []):
@@ -126,7 +140,6 @@ def store_batch_append(spark: SparkSession, store_dir: str, customers: DataFrame
     new_orders = store.append_orders(all_customers, orders, order_requests)
     all_orders = orders.unionByName(new_orders.accepted.drop("line_no"))
     new_deliveries = store.append_deliveries(all_orders, deliveries, delivery_requests)
-    all_deliveries = deliveries.unionByName(new_deliveries.accepted.drop("line_no"))
 
     def tagged(df: DataFrame, batch: str) -> DataFrame:
         return df.select(F.lit(batch).alias("batch"), "line_no", "new_id", "reason")
@@ -141,8 +154,10 @@ def store_batch_append(spark: SparkSession, store_dir: str, customers: DataFrame
                       F.lit("delivery_requests").alias("batch"), "line_no", "reason")))
     done = [] if latest is None else snapshots.meta(spark, store_dir, latest).get("batches", [])
     version = snapshots.commit(spark, store_dir, {
-        "shop_customers": all_customers, "shop_orders": all_orders,
-        "shop_deliveries": all_deliveries, "quarantine": quarantine, "outcomes": outcomes,
+        "shop_customers": new_customers.accepted.drop("line_no"),
+        "shop_orders": new_orders.accepted.drop("line_no"),
+        "shop_deliveries": new_deliveries.accepted.drop("line_no"),
+        "quarantine": quarantine, "outcomes": outcomes,
     }, meta={"job": "store_batch_append", "batches": done + [batch_id]})
     return snapshots.read(spark, store_dir, "outcomes", version)
 

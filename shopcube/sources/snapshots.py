@@ -51,6 +51,12 @@ def latest_version(spark: SparkSession, base: str) -> int | None:
     return None
 
 
+def committed_versions(spark: SparkSession, base: str) -> list[int]:
+    """Every committed version below ``base``, oldest first."""
+    return [v for v in _versions(spark, base)
+            if storage.exists(spark, f"{version_path(base, v)}/{MARKER}")]
+
+
 def version_path(base: str, version: int) -> str:
     return f"{base}/v={version}"
 

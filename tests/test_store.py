@@ -78,9 +78,10 @@ def test_batch_append_rerun_adds_nothing(spark, small_dir, tmp_path):
     assert sorted(map(tuple, first.collect()), key=str) == sorted(map(tuple, again.collect()), key=str)
     from shopcube.sources import snapshots
     assert snapshots.latest_version(spark, base) == 1
-    total = spark.read.parquet(f"{base}/v=1/shop_customers").count()
+    customers = store_jobs.store_table(spark, load("shop_customers"), base, "shop_customers")
     accepted = first.where((F.col("batch") == "signups") & F.col("new_id").isNotNull()).count()
-    assert total == load("shop_customers").count() + accepted
+    assert customers.count() == load("shop_customers").count() + accepted
+    assert customers.select("id").distinct().count() == customers.count()
 
 
 def test_store_load_accounts_for_every_row(spark, odd_dir, tmp_path):
