@@ -19,7 +19,6 @@ from shopcube import schemas
 from shopcube.operators import facts as fact_ops
 from shopcube.operators import scd2
 from shopcube.operators.sequences import month_slice, next_in_key
-from shopcube.operators.upsert import upsert
 from shopcube.session import materialize, run_dir
 from shopcube.sources import snapshots, tables
 
@@ -162,31 +161,53 @@ def as_of(versions: DataFrame, key: str, value: str, at) -> DataFrame:
 
 
 class DocumentTable:
-    """A JSON document table, upserted by ``order_id`` into new snapshots.
-
-    The snapshot meta holds the sync mark, so the documents and the mark
-    always move together.
+    """A JSON document table upserted by ``order_id``.
+
+    Every upsert commits only its own documents as a new version, so a sync
+    writes in proportion to what changed.  Reading takes, per order id, the
+    document of the newest committed version holding it (new ids are added,
+    existing ones replaced, nothing is deleted), starting from the last
+    compacted full version.  :meth:`compact` writes the current table as a
+    full version.  The sync mark is kept in each version's commit record,
+    so documents and mark always move together.
     """
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
         self.base = base
 
+    def _meta(self, version: int) -> dict:
+        return snapshots.meta(self.spark, self.base, version)
+
     def latest(self) -> tuple[DataFrame | None, dict]:
-        version = snapshots.latest_version(self.spark, self.base)
-        if version is None:
+        versions = snapshots.committed_versions(self.spark, self.base)
+        if not versions:
             return None, {}
-        docs = snapshots.read(self.spark, self.base, "documents", version, fmt="json",
-                              schema=schemas.ORDER_DOCUMENTS)
-        return docs, snapshots.meta(self.spark, self.base, version)
+        full = [v for v in versions if self._meta(v).get("full")]
+        live = [v for v in versions if not full or v >= full[-1]]
+        parts = None
+        for version in live:
+            docs = snapshots.read(self.spark, self.base, "documents", version, fmt="json",
+                                  schema=schemas.ORDER_DOCUMENTS) \
+                .withColumn("_version", F.lit(version))
+            parts = docs if parts is None else parts.unionByName(docs)
+        newest = parts.groupBy("order_id").agg(
+            F.max_by(F.struct(*DOCUMENT_COLUMNS), "_version").alias("_doc"))
+        return newest.select("_doc.*"), self._meta(versions[-1])
 
     def upsert(self, documents: DataFrame, meta: dict | None = None) -> DataFrame:
-        current, old_meta = self.latest()
-        merged = upsert(current, documents.select(*DOCUMENT_COLUMNS), "order_id")
-        version = snapshots.commit(self.spark, self.base, {"documents": merged},
-                                   meta={**old_meta, **(meta or {})}, fmt="json")
-        return snapshots.read(self.spark, self.base, "documents", version, fmt="json",
-                              schema=schemas.ORDER_DOCUMENTS)
+        _, old_meta = self.latest()
+        merged_meta = {**old_meta, **(meta or {})}
+        merged_meta.pop("full", None)
+        snapshots.commit(self.spark, self.base, {"documents": documents.select(*DOCUMENT_COLUMNS)},
+                         meta=merged_meta, fmt="json")
+        return self.latest()[0]
+
+    def compact(self) -> None:
+        current, meta = self.latest()
+        if current is not None:
+            snapshots.commit(self.spark, self.base, {"documents": current},
+                             meta={**meta, "full": True}, fmt="json")
 
 
 def incremental_sync(table: DocumentTable, summary_with_position: DataFrame) -> DataFrame:

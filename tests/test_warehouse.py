@@ -92,3 +92,25 @@ def test_neighbours_across_slices(spark):
     both = next_in_key(prev, "k", ["t"], "v", "n", month_slice("t"))
     got = {r.v: (r.p, r.n) for r in both.collect()}
     assert got == {1: (None, 2), 2: (1, 3), 3: (2, 4), 4: (3, None), 5: (None, None)}
+
+
+def test_document_table_upserts_and_compacts(spark, tmp_path):
+    cols = ("order_id string, order_date timestamp_ntz, customer_id string, customer_name string, "
+            "customer_city string, product_id string, product_name string, "
+            "product_price double, amount double")
+
+    def docs(rows):
+        return spark.createDataFrame([(o, None, "C1", "n", None, "P1", "p", 1.0, a) for o, a in rows],
+                                     cols)
+
+    table = wh.DocumentTable(spark, str(tmp_path / "docs"))
+    table.upsert(docs([("O1", 1.0), ("O2", 2.0)]), meta={"mark": "a"})
+    table.upsert(docs([("O2", 5.0), ("O3", 3.0)]), meta={"mark": "b"})
+    current, meta = table.latest()
+    assert {r.order_id: r.amount for r in current.collect()} == {"O1": 1.0, "O2": 5.0, "O3": 3.0}
+    assert meta["mark"] == "b"
+    table.compact()
+    table.upsert(docs([("O2", 5.0), ("O3", 3.0)]))          # the same batch again
+    current, meta = table.latest()
+    assert {r.order_id: r.amount for r in current.collect()} == {"O1": 1.0, "O2": 5.0, "O3": 3.0}
+    assert meta["mark"] == "b"
