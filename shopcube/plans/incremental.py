@@ -101,19 +101,18 @@ def scheduled_cube(rows: DataFrame, first_run: dt.datetime, last_run: dt.datetim
     only its rows landed by then are counted.  The per-folder table has one
     row per day folder, so its global window is small.
     """
-    step = int(every.total_seconds())
+    step = int(every.total_seconds()) * 1_000_000
     start = F.lit(first_run).cast("timestamp_ntz")
     first_landing = rows.groupBy("feed_day").agg(F.min("landed_at").alias("_first"))
+    # wall-clock arithmetic on timestamp_ntz: no session time zone involved
     waited = F.greatest(F.lit(0).cast("long"),
-                        F.unix_seconds(F.col("_first").cast("timestamp"))
-                        - F.unix_seconds(start.cast("timestamp")))
+                        F.timestamp_diff("MICROSECOND", start, F.col("_first")))
     runs_after = F.ceil(waited / F.lit(step)).cast("long")
     seen = first_landing.withColumn(
-        "seen_at", F.timestamp_seconds(F.unix_seconds(start.cast("timestamp"))
-                                       + runs_after * step).cast("timestamp_ntz")
+        "seen_at", F.timestamp_add("MICROSECOND", runs_after * step, start)
     ).where(F.col("seen_at") <= F.lit(last_run).cast("timestamp_ntz"))
     # the mark when a run starts: the highest folder seen by any earlier run
-    earlier_runs = Window.orderBy(F.unix_seconds(F.col("seen_at").cast("timestamp"))) \
+    earlier_runs = Window.orderBy(F.timestamp_diff("SECOND", start, F.col("seen_at"))) \
         .rangeBetween(Window.unboundedPreceding, -1)
     folders = seen.withColumn("_mark", F.coalesce(
         F.max("feed_day").over(earlier_runs), F.lit(-1)))

@@ -55,3 +55,14 @@ def test_unreadable_stored_cube_fails(spark, rows, tmp_path):
         out.write(b"not parquet")   # deliberately corrupt file, made up for the test
     with pytest.raises(Exception):
         store.run(rows)
+
+
+def test_schedule_ignores_the_session_time_zone(spark, rows):
+    first, last = dt.datetime(2025, 3, 2), dt.datetime(2025, 3, 20)
+    utc = normalise(incremental.scheduled_cube(rows, first, last).collect())
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")   # DST on 2025-03-09
+    try:
+        shifted = normalise(incremental.scheduled_cube(rows, first, last).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert shifted == utc
