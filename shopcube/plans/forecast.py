@@ -35,7 +35,8 @@ class ModelStore:
         version = snapshots.next_version(self.spark, self.base)
         path = snapshots.version_path(self.base, version)
         model.write().save(f"{path}/model")
-        storage.touch(self.spark, f"{path}/{snapshots.MARKER}", json.dumps(meta or {}))
+        record = {**(meta or {}), "_tables": {"model": "model"}}
+        storage.touch(self.spark, f"{path}/{snapshots.MARKER}", json.dumps(record))
         return version
 
     def load(self) -> PipelineModel:

@@ -21,7 +21,7 @@ from shopcube.operators import store
 from shopcube.operators.keys import dense_ids, max_id
 from shopcube.plans import store_reports
 from shopcube.session import run_dir
-from shopcube.sources import snapshots, storage, tables
+from shopcube.sources import snapshots, tables
 
 DEFAULT_BATCH_TS = dt.datetime(2025, 1, 1)
 
@@ -80,8 +80,8 @@ def store_table(spark: SparkSession, base: DataFrame, store_dir: str, name: str)
     """A store table: its base rows plus the rows of every committed batch."""
     table = base
     for version in snapshots.committed_versions(spark, store_dir):
-        path = f"{snapshots.version_path(store_dir, version)}/{name}"
-        if storage.exists(spark, path):
+        path = snapshots.table_path(spark, store_dir, version, name)
+        if path is not None:
             table = table.unionByName(spark.read.parquet(path))
     return table
 

@@ -13,6 +13,7 @@ headers disagree fail the read instead of being silently misaligned.
 from __future__ import annotations
 
 import csv
+import json
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -171,7 +172,9 @@ def publish_single_csv(spark: SparkSession, df: DataFrame, base: str, name: str,
     if len(parts) != 1:
         raise RuntimeError(f"expected one CSV part in {folder}, found {len(parts)}")
     storage.rename(spark, parts[0], f"{folder}/{name}.csv")
-    storage.touch(spark, f"{snapshots.version_path(base, version)}/{snapshots.MARKER}", "{}")
+    record = {"_tables": {name: name}}
+    storage.touch(spark, f"{snapshots.version_path(base, version)}/{snapshots.MARKER}",
+                  json.dumps(record))
     return f"{folder}/{name}.csv"
 
 

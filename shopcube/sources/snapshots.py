@@ -1,8 +1,11 @@
 """Versioned snapshots: several tables committed together, read as one.
 
 A snapshot is a folder ``v=<n>`` below a base folder.  Its tables are
-written first, then a ``_COMMITTED`` marker; readers only ever see the
-highest committed version.  So a job that stops half way leaves the
+written first, each into a folder named for the table and the writing
+attempt, then a ``_COMMITTED`` record naming those folders; readers only
+ever see the highest committed version and only the folders it names.  A
+retried attempt therefore writes beside a half-written one instead of
+removing it.  So a job that stops half way leaves the
 previous snapshot in place, a rerun never appends twice, and the tables of
 one snapshot (for example a cube and its progress mark) always belong
 together.  Old versions are kept; nothing is deleted.
@@ -11,6 +14,7 @@ together.  Old versions are kept; nothing is deleted.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -75,16 +79,32 @@ def commit(spark: SparkSession, base: str, tables: dict[str, DataFrame],
     elif storage.exists(spark, f"{version_path(base, version)}/{MARKER}"):
         return version
     path = version_path(base, version)
+    attempt = uuid.uuid4().hex[:8]
+    folders = {}
     for name, df in tables.items():
-        df.write.mode("overwrite").format(fmt).options(**_options(fmt)).save(f"{path}/{name}")
-    storage.touch(spark, f"{path}/{MARKER}", json.dumps(meta or {}, sort_keys=True))
+        folders[name] = f"{name}-{attempt}"
+        df.write.mode("errorifexists").format(fmt).options(**_options(fmt)) \
+            .save(f"{path}/{folders[name]}")
+    record = {**(meta or {}), "_tables": folders}
+    storage.touch(spark, f"{path}/{MARKER}", json.dumps(record, sort_keys=True))
     return version
 
 
-def meta(spark: SparkSession, base: str, version: int) -> dict:
+def _record(spark: SparkSession, base: str, version: int) -> dict:
     return json.loads(storage.read_text(spark, f"{version_path(base, version)}/{MARKER}") or "{}")
 
 
+def meta(spark: SparkSession, base: str, version: int) -> dict:
+    """The metadata committed with a version."""
+    return {k: v for k, v in _record(spark, base, version).items() if k != "_tables"}
+
+
+def table_path(spark: SparkSession, base: str, version: int, name: str) -> str | None:
+    """Folder of table ``name`` in a committed version, None if it has none."""
+    folder = _record(spark, base, version).get("_tables", {}).get(name)
+    return None if folder is None else f"{version_path(base, version)}/{folder}"
+
+
 def read(spark: SparkSession, base: str, name: str, version: int | None = None,
          fmt: str = "parquet", schema=None) -> DataFrame:
     """Read table ``name`` of a committed version (the latest by default)."""
@@ -92,7 +112,10 @@ def read(spark: SparkSession, base: str, name: str, version: int | None = None,
         version = latest_version(spark, base)
         if version is None:
             raise FileNotFoundError(f"no committed snapshot below {base}")
+    path = table_path(spark, base, version, name)
+    if path is None:
+        raise FileNotFoundError(f"version {version} below {base} has no table {name}")
     reader = spark.read.format(fmt).options(**_options(fmt))
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.load(f"{version_path(base, version)}/{name}")
+    return reader.load(path)

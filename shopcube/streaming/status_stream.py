@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopcube.functions.columns import with_known_flag
-from shopcube.sources import snapshots, storage
+from shopcube.sources import snapshots
 
 STATUS_COLUMNS = ["id", "order_id", "delivery_date", "status"]
 
@@ -40,12 +40,12 @@ def start(spark: SparkSession, updates: DataFrame, deliveries: DataFrame, table_
           interval: str = "4 seconds") -> StreamingQuery:
     """Apply the streaming ``updates`` to the deliveries kept below ``table_dir``."""
     base = f"{table_dir}/base"
-    if not storage.exists(spark, f"{base}/_SUCCESS"):
-        deliveries.select(*STATUS_COLUMNS).write.mode("overwrite").parquet(base)
+    if snapshots.latest_version(spark, base) is None:
+        snapshots.commit(spark, base, {"deliveries": deliveries.select(*STATUS_COLUMNS)})
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        winners, rejected = batch_winners(batch, session.read.parquet(base))
+        winners, rejected = batch_winners(batch, snapshots.read(session, base, "deliveries"))
         snapshots.commit(session, f"{table_dir}/batches", {"winners": winners,
                                                            "quarantine": rejected},
                          meta={"batch": batch_id}, version=batch_id + 1)
@@ -57,16 +57,14 @@ def start(spark: SparkSession, updates: DataFrame, deliveries: DataFrame, table_
 
 
 def _committed(spark: SparkSession, batches: str, name: str) -> list[str]:
-    found = []
-    for entry in storage.list_names(spark, batches, dirs_only=True):
-        if entry.startswith("v=") and storage.exists(spark, f"{batches}/{entry}/{snapshots.MARKER}"):
-            found.append(f"{batches}/{entry}/{name}")
-    return found
+    paths = (snapshots.table_path(spark, batches, v, name)
+             for v in snapshots.committed_versions(spark, batches))
+    return [p for p in paths if p is not None]
 
 
 def current_deliveries(spark: SparkSession, table_dir: str) -> DataFrame:
     """The delivery table with every committed batch applied."""
-    deliveries = spark.read.parquet(f"{table_dir}/base")
+    deliveries = snapshots.read(spark, f"{table_dir}/base", "deliveries")
     paths = _committed(spark, f"{table_dir}/batches", "winners")
     if not paths:
         return deliveries.select(*STATUS_COLUMNS)

@@ -19,6 +19,7 @@ def _write(path, text):
 
 @pytest.fixture()
 def feed_root(tmp_path):
+    # made-up basket files for the test
     root = tmp_path / "feed"
     _write(f"{root}/0/orders_0.csv", HEADER + "1,0,9,,2,0\n2,0,9,7,3,1\n3,0,9,2,-1,\n")
     _write(f"{root}/day=1/orders_1.csv", HEADER + "4,1,18,30,0,4\n")

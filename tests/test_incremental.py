@@ -42,7 +42,7 @@ def test_backfill_resumes_after_a_stop(spark, rows, tmp_path):
     _, mark = store.state()
     assert mark == 2
     # a half-written version left by a stopped run is ignored
-    spark.range(1).write.parquet(f"{base}/v=99/cube")
+    spark.range(1).write.parquet(f"{base}/v=99/cube-stopped")
     cube = incremental.backfill(spark, base, rows)
     assert normalise(cube.collect()) == normalise(ops.demand_cube(rows).collect())
 
@@ -51,7 +51,8 @@ def test_unreadable_stored_cube_fails(spark, rows, tmp_path):
     base = str(tmp_path / "cube")
     store = incremental.IncrementalCube(spark, base)
     store.run(rows.where("feed_day = 0"))
-    with open(f"{base}/v=1/cube/part-broken.parquet", "wb") as out:
+    cube_dir = snapshots.table_path(spark, base, 1, "cube")
+    with open(f"{cube_dir[len('file:'):] if cube_dir.startswith('file:') else cube_dir}/part-broken.parquet", "wb") as out:
         out.write(b"not parquet")   # deliberately corrupt file, made up for the test
     with pytest.raises(Exception):
         store.run(rows)
