@@ -15,6 +15,7 @@ from __future__ import annotations
 import csv
 import json
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,11 +63,19 @@ def _first_line(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+HEADER_READERS = 16
+
+
 def headers(spark: SparkSession, files: list[str]) -> dict[tuple[str, ...], list[str]]:
-    """Group files by their header (column names in file order)."""
+    """Group files by their header (column names in file order).
+
+    Only the first line of each file is read, by a few threads at once.
+    """
+    with ThreadPoolExecutor(max_workers=HEADER_READERS) as pool:
+        lines = list(pool.map(lambda path: _first_line(spark, path), files))
     groups: dict[tuple[str, ...], list[str]] = {}
-    for path in files:
-        names = tuple(next(csv.reader([_first_line(spark, path)])))
+    for path, line in zip(files, lines):
+        names = tuple(next(csv.reader([line])))
         groups.setdefault(names, []).append(path)
     return groups
 
