@@ -129,9 +129,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     docs = docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", "text")
     shared = _repeated(docs.select("row", "text").mapInPandas(_find_seeds, _FOUND))
-    # both joins deal the texts out by row; Spark does so once and reads it twice
-    windows = docs.join(shared, "row").select("row", "text", "positions").mapInPandas(_find_windows, _FOUND)
-    return docs.join(_repeated(windows), "row", "left").select("doc_id", "text", "positions").mapInPandas(
+    # both joins take the same columns of docs, so Spark deals them out once and reads that twice
+    windows = docs.join(shared, "row").select("row", "doc_id", "text", "positions").mapInPandas(_find_windows, _FOUND)
+    return docs.join(_repeated(windows), "row", "left").select("row", "doc_id", "text", "positions").mapInPandas(
         _remove, "doc_id long, n_words long, n_removed long, kept string")
 
 
