@@ -2,10 +2,22 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def instant(value: dt.datetime | str) -> Column:
+    """A wall-clock time (ISO text or a datetime without zone) as a column.
+
+    A datetime literal would be moved by the zones of the Python process and
+    of the session; the text says the same time in every zone.
+    """
+    text = value.isoformat(sep=" ") if isinstance(value, dt.datetime) else value
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def too_long(column: str, limit: int) -> Column:
     """True when the text has more than ``limit`` characters (code points)."""
     return F.char_length(F.col(column)) > limit

@@ -4,18 +4,14 @@ A basket row is wide: four order columns, optionally the feed columns that
 say where the row landed, and one item-count column per category.  The cube
 sums the positive counts of every (weekday, hour, category) cell.
 
-Plan: the wide rows are unpivoted (an ``Expand`` inside the scan's
-generated code, nothing materialised), non-positive cells are dropped, and
-a partial aggregation in every task reduces them to at most one row per
-cube cell before the shuffle.  The shuffle therefore carries at most
-(tasks x cells) rows whatever the row count, and a busy weekday or hour
-costs nothing extra since the partial sums absorb it map-side.
+Plan: every task sums its wide rows per weekday and hour, and the few sums
+are unpivoted after the shuffle.  The shuffle therefore carries at most 200
+rows per task whatever the row count, and a busy weekday or hour costs nothing
+extra since the partial sums absorb it map-side.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,7 +58,11 @@ def demand_cube(baskets: DataFrame) -> DataFrame:
     Rows with a null weekday or hour form their own groups.  A cell appears
     only when at least one positive count fed it.
     """
-    return _typed_cube(aggregate_cells(positive_items(unpivot_baskets(baskets))))
+    categories = category_columns(baskets)
+    summed = baskets.groupBy(F.col("order_dow").alias("day_of_week"), F.col("order_hour_of_day").alias("hour_of_day")).agg(
+        *(F.sum(F.when(quoted(c) > 0, quoted(c).cast("bigint"))).alias(c) for c in categories))
+    cells = summed.unpivot(["day_of_week", "hour_of_day"], [quoted(c) for c in categories], "category", "items_count")
+    return _typed_cube(cells.where(F.col("items_count").isNotNull()))
 
 
 def _typed_cube(cube: DataFrame) -> DataFrame:
@@ -90,15 +90,3 @@ def cube_merge(stored: DataFrame | None, new_baskets: DataFrame) -> DataFrame:
         cells = stored.select(*CUBE_KEYS, F.col("items_count").cast("bigint")).unionByName(
             cells.withColumn("items_count", F.col("items_count").cast("bigint")))
     return _typed_cube(aggregate_cells(cells))
-
-
-def union_by_name(frames: list[DataFrame]) -> DataFrame:
-    """Union frames aligning columns by name; differing column sets fail."""
-    if not frames:
-        raise ValueError("nothing to union")
-    first = set(frames[0].columns)
-    for frame in frames[1:]:
-        if set(frame.columns) != first:
-            raise ValueError(
-                f"column sets differ: {sorted(first ^ set(frame.columns))}")
-    return reduce(lambda a, b: a.unionByName(b), frames)

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopcube.functions.columns import first_reason
+from shopcube.functions.columns import first_reason, instant
 from shopcube.session import materialize
 
 
@@ -92,7 +92,7 @@ def facts_as_of(calls: DataFrame, product_positions: DataFrame,
     orders = order_calls(calls)
     bound = bind_as_of(orders, product_positions, "product_id", "product_dim_id")
     bound = bind_as_of(bound, customer_positions, "customer_id", "customer_dim_id")
-    judged = materialize(judge_orders(bound), "orders")
+    judged = materialize(judge_orders(bound))
     extra = ["logged_at", "seq"] if keep_position else []
     facts = judged.where(F.col("reason").isNull()).select(
         "order_id", "product_dim_id", "customer_dim_id",
@@ -117,7 +117,7 @@ def facts_current(calls: DataFrame, products: DataFrame, customers: DataFrame,
     judged = judge_orders(bound)
     facts = judged.where(F.col("reason").isNull()).select(
         "order_id", "product_dim_id", "customer_dim_id",
-        F.coalesce("order_date", F.lit(batch_ts).cast("timestamp_ntz")).alias("order_date"),
+        F.coalesce("order_date", instant(batch_ts)).alias("order_date"),
         "amount")
     rejected = judged.where(F.col("reason").isNotNull()).select("seq", "kind", "reason")
     return facts, rejected

@@ -33,10 +33,10 @@ def dense_ids(df: DataFrame, order: list[str], id_col: str, start=0,
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # written first: range partitioning samples its input in a separate job
-    source = materialize(df, "keys_input")
+    source = materialize(df)
     ranged = materialize(source.repartitionByRange(partitions, *order)
                          .sortWithinPartitions(*order)
-                         .withColumn("_row_tag", F.monotonically_increasing_id()), "keys")
+                         .withColumn("_row_tag", F.monotonically_increasing_id()))
     tagged = ranged.withColumn("_part", F.shiftright("_row_tag", _POSITION_BITS)) \
         .withColumn("_pos", F.col("_row_tag").bitwiseAND((1 << _POSITION_BITS) - 1))
     offsets = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")) \

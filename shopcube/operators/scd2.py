@@ -21,8 +21,8 @@ version, and every later update at the same instant is ``not_later``.  A
 group whose updates all carry one value therefore always ends on that
 value, whatever came before, so the value entering the next group is known
 without looking further back.  Only runs of same-instant groups carrying
-several values need their predecessor's result; they are resolved in a few
-rounds, each round settling at least the first unsettled group of every run.
+several values need their predecessor's result; they are resolved by doubling
+(see ``_settle_groups``), whatever their length.
 """
 
 from __future__ import annotations
@@ -122,34 +122,49 @@ def replay_adds(log: DataFrame, dim: Dimension) -> Replay:
     return Replay(versions, rejected, empty, numbered.select("id", dim.key, *POSITION))
 
 
-def _settle_groups(groups: DataFrame, dim: Dimension, max_rounds: int = 64) -> DataFrame:
+def _settle_groups(groups: DataFrame, dim: Dimension) -> DataFrame:
     """Give every same-instant group the value the key holds when it starts.
 
     ``groups`` has one row per (key, instant) with ``_first`` (value of its
     first update), ``_other`` (struct holding the first value that differs
     from ``_first``, null if all agree) and ``_start`` (struct of the add's
     value, set on the key's first group only).
+
+    A group turns the value it meets into the one it leaves: "if it equals
+    ``_if`` then ``_then``, else ``_else``".  Two such steps in a row are one
+    step of the same form.  So each round joins every step with the one it
+    waits for, which doubles its reach: a chain of n groups takes log2(n)
+    rounds.  Groups whose updates agree wait for nothing.
     """
     v = dim.tracked
-
-    def exit_value(enter: Column) -> Column:
-        return F.when(F.col("_other").isNull(), F.struct(F.col("_first").alias(v))).when(
-            enter.isNull(), F.lit(None)).when(
-            enter[v].eqNullSafe(F.col("_first")), F.struct(F.col(f"_other.{v}").alias(v))).otherwise(
-            F.struct(F.col("_first").alias(v)))
-
-    settled = groups.withColumn("_enter", F.col("_start")).withColumn(
-        "_exit", exit_value(F.col("_start")))
-    for _ in range(max_rounds):
-        settled = previous_in_key(settled.drop("_prev_exit"), dim.key, ["logged_at"], "_exit",
-                                  "_prev_exit", month_slice("logged_at"))
-        settled = settled.withColumn(
-            "_enter", F.coalesce(F.col("_start"), F.col("_prev_exit"))
-        ).withColumn("_exit", exit_value(F.col("_enter")))
-        settled = materialize(settled, "settle")
-        if settled.where(F.col("_enter").isNull()).limit(1).count() == 0:
-            return settled
-    raise RuntimeError("same-instant update chains did not settle")
+    boxed = lambda value: F.struct(value.alias(v))
+
+    def leaves(meets: Column) -> Column:
+        return F.when(meets[v].eqNullSafe(F.col(f"_if.{v}")), F.col("_then")).otherwise(F.col("_else"))
+
+    first = boxed(F.col("_first"))
+    steps = previous_in_key(groups, dim.key, ["logged_at"], "logged_at", "_waits", month_slice("logged_at"))
+    steps = steps.select(
+        dim.key, "logged_at", "_start", first.alias("_if"),
+        F.coalesce("_other", first).alias("_then"), first.alias("_else"),
+        F.when(F.col("_other").isNotNull(), F.col("_waits")).alias("_waits"))
+    known = leaves(F.col("_start"))
+    steps = steps.withColumns({c: F.when(F.col("_start").isNotNull(), known).otherwise(F.col(c)) for c in ("_then", "_else")})
+    steps = materialize(steps.drop("_start"))
+    while not steps.where(F.col("_waits").isNotNull()).isEmpty():
+        before = steps.select(dim.key, F.col("logged_at").alias("_waits"), F.col("_if").alias("_if0"),
+                              F.col("_then").alias("_then0"), F.col("_else").alias("_else0"), F.col("_waits").alias("_next"))
+        joined = steps.join(before, [dim.key, "_waits"], "left")
+        waited = F.col("_waits").isNotNull()
+        steps = materialize(joined.select(
+            dim.key, "logged_at", F.when(waited, F.col("_if0")).otherwise(F.col("_if")).alias("_if"),
+            F.when(waited, leaves(F.col("_then0"))).otherwise(F.col("_then")).alias("_then"),
+            F.when(waited, leaves(F.col("_else0"))).otherwise(F.col("_else")).alias("_else"),
+            F.col("_next").alias("_waits")))
+    left = steps.select(dim.key, "logged_at", F.col("_then").alias("_exit"))
+    entered = previous_in_key(left, dim.key, ["logged_at"], "_exit", "_before", month_slice("logged_at"))
+    return groups.join(entered.drop("_exit"), [dim.key, "logged_at"]).withColumn(
+        "_enter", F.coalesce("_start", "_before")).drop("_before")
 
 
 def replay_dimension(log: DataFrame, dim: Dimension) -> Replay:
@@ -172,7 +187,7 @@ def replay_dimension(log: DataFrame, dim: Dimension) -> Replay:
                                             F.col("_add_t"), F.col("_add_s")), "unknown_key"),
         (F.col("logged_at") == F.col("_add_t"), "not_later"),
     ))
-    updates = materialize(updates, "updates")
+    updates = materialize(updates)
     early_rejects = updates.where(F.col("reason").isNotNull()).select("seq", "kind", "reason")
     live = updates.where(F.col("reason").isNull()).drop("reason")
 
@@ -202,7 +217,7 @@ def replay_dimension(log: DataFrame, dim: Dimension) -> Replay:
         .when(F.col("_other_seq").isNull(), "noop")
         .when(F.col("seq") < F.col("_other_seq"), "noop")
         .when(F.col("seq") == F.col("_other_seq"), "opens")
-        .otherwise("not_later")), "judged")
+        .otherwise("not_later")))
     late_rejects = judged.where(F.col("_outcome") == "not_later").select(
         "seq", "kind", F.lit("not_later").alias("reason"))
     noops = judged.where(F.col("_outcome") == "noop").select("seq", "kind")
@@ -213,7 +228,7 @@ def replay_dimension(log: DataFrame, dim: Dimension) -> Replay:
         opened.select(dim.key, *dim.attributes, *POSITION))
     numbered = dense_ids(all_versions, list(POSITION), "id")
     history = materialize(next_in_key(numbered, dim.key, list(POSITION), "logged_at",
-                                      "end_date", month_slice("logged_at")), "history")
+                                      "end_date", month_slice("logged_at")))
     versions = history.select(
         "id", dim.key, *dim.attributes, F.col("logged_at").alias("start_date"), "end_date",
         F.col("end_date").isNull().alias("is_current"))

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopcube.functions.columns import first_reason, with_known_flag
+from shopcube.functions.columns import first_reason, instant, with_known_flag
 from shopcube.operators.keys import dense_ids, max_id
 
 
@@ -97,8 +97,7 @@ def append_cart_items(customers: DataFrame, catalog: DataFrame, cart_adds: DataF
         (~F.col("_known_product"), "unknown_product"),
     )
     batch = batch.withColumn("quantity", F.coalesce(F.col("quantity"), F.lit(1)).cast("int")) \
-        .withColumn("added_at", F.coalesce(F.col("added_at"),
-                                           F.lit(batch_ts).cast("timestamp_ntz")))
+        .withColumn("added_at", F.coalesce(F.col("added_at"), instant(batch_ts)))
     return _finish(batch, reason, "cart_item_id", start,
                    ["cart_item_id", "line_no", "customer_id", "product_id", "quantity",
                     "added_at"])
@@ -135,11 +134,11 @@ def apply_status_updates(deliveries: DataFrame, updates: DataFrame) -> tuple[Dat
     """Apply the latest update per delivery; returns (deliveries, rejected updates).
 
     The new status replaces the old one exactly as given, null included.
-    Updates naming no known delivery are returned as rejected.
+    Updates naming no known delivery are returned as rejected, resent copies once.
     """
     known = with_known_flag(updates, "delivery_id", deliveries, "id", "_known")
     rejected = known.where(~F.col("_known")).drop("_known") \
-        .withColumn("reason", F.lit("unknown_delivery"))
+        .dropDuplicates(["update_id"]).withColumn("reason", F.lit("unknown_delivery"))
     winners = latest_status_updates(known.where(F.col("_known")).drop("_known")) \
         .withColumn("_updated", F.lit(True))
     updated = deliveries.join(winners.withColumnRenamed("delivery_id", "id"), "id", "left").select(

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopcube import schemas
+from shopcube.functions.columns import instant
 from shopcube.operators import demand as ops
 from shopcube.plans import incremental
 from shopcube.session import run_dir
@@ -40,7 +41,7 @@ def positive_items_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def basket_quality_report(rows: DataFrame) -> DataFrame:
     """Per day folder: repeats, late rows, missing keys and bad cells.
 
-    One pass over the rows computes the per-row flags; exact repeats are
+    One pass over the rows counts the flags per folder and landing time; exact repeats are
     counted by grouping on every column (a shuffle keyed on the full row, so
     even a hot folder spreads over many tasks).
     """
@@ -49,27 +50,29 @@ def basket_quality_report(rows: DataFrame) -> DataFrame:
     repeats = (rows.groupBy(*all_cols).count()
                .groupBy("feed_day")
                .agg(F.sum(F.col("count") - 1).alias("repeated_rows")))
-    first_landing = rows.groupBy("feed_day").agg(F.min("landed_at").alias("first_landed"))
     null_cells = sum((F.when(ops.quoted(c).isNull(), 1).otherwise(0) for c in categories), F.lit(0))
     negative_cells = sum((F.when(ops.quoted(c) < 0, 1).otherwise(0) for c in categories), F.lit(0))
     items = sum((F.when(ops.quoted(c) > 0, ops.quoted(c).cast("bigint")).otherwise(0)
                  for c in categories), F.lit(0).cast("bigint"))
-    flagged = rows.join(first_landing, "feed_day").select(
-        "feed_day",
-        (F.col("landed_at") > F.col("first_landed") + F.expr("INTERVAL 1 DAY")).alias("late"),
+    flagged = rows.select(
+        "feed_day", "landed_at",
         (F.col("order_dow").isNull() | F.col("order_hour_of_day").isNull()).alias("null_key"),
         null_cells.alias("null_cells"),
         negative_cells.alias("negative_cells"),
         items.alias("items"),
     )
-    per_day = flagged.groupBy("feed_day").agg(
+    # one row per folder and landing time; only these few meet their folder's first landing
+    landings = flagged.groupBy("feed_day", "landed_at").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.sum(F.col("late").cast("bigint")).alias("late_rows"),
         F.sum(F.col("null_key").cast("bigint")).alias("null_keys"),
         F.sum(F.col("null_cells").cast("bigint")).alias("null_cells"),
         F.sum(F.col("negative_cells").cast("bigint")).alias("negative_cells"),
         F.sum("items").alias("items"),
     )
+    first_landed = F.min("landed_at").over(Window.partitionBy("feed_day"))
+    late = F.col("landed_at") > first_landed + F.expr("INTERVAL 1 DAY")
+    per_day = landings.withColumn("late_rows", F.when(late, F.col("rows")).otherwise(0)).groupBy("feed_day").agg(
+        *(F.sum(c).alias(c) for c in ("rows", "late_rows", "null_keys", "null_cells", "negative_cells", "items")))
     return per_day.join(repeats, "feed_day", "left").select(
         F.col("feed_day").cast("int"), "rows",
         F.coalesce("repeated_rows", F.lit(0)).cast("bigint").alias("repeated_rows"),
@@ -133,7 +136,7 @@ def demand_incremental_run_job(spark: SparkSession, tables_dir: str,
     rows = baskets(spark, tables_dir)
     run_at = first_run
     while run_at <= last_run:
-        store.run(rows.where(F.col("landed_at") <= F.lit(run_at).cast("timestamp_ntz")))
+        store.run(rows.where(F.col("landed_at") <= instant(run_at)))
         run_at += dt.timedelta(days=1)
     return store.cube()
 

@@ -20,6 +20,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shopcube.functions.columns import instant
 from shopcube import schemas
 from shopcube.operators import demand as ops
 from shopcube.sources import feed, snapshots
@@ -102,7 +103,7 @@ def scheduled_cube(rows: DataFrame, first_run: dt.datetime, last_run: dt.datetim
     row per day folder, so its global window is small.
     """
     step = int(every.total_seconds()) * 1_000_000
-    start = F.lit(first_run).cast("timestamp_ntz")
+    start = instant(first_run)
     first_landing = rows.groupBy("feed_day").agg(F.min("landed_at").alias("_first"))
     # wall-clock arithmetic on timestamp_ntz: no session time zone involved
     waited = F.greatest(F.lit(0).cast("long"),
@@ -110,7 +111,7 @@ def scheduled_cube(rows: DataFrame, first_run: dt.datetime, last_run: dt.datetim
     runs_after = F.ceil(waited / F.lit(step)).cast("long")
     seen = first_landing.withColumn(
         "seen_at", F.timestamp_add("MICROSECOND", runs_after * step, start)
-    ).where(F.col("seen_at") <= F.lit(last_run).cast("timestamp_ntz"))
+    ).where(F.col("seen_at") <= instant(last_run))
     # the mark when a run starts: the highest folder seen by any earlier run
     earlier_runs = Window.orderBy(F.timestamp_diff("SECOND", start, F.col("seen_at"))) \
         .rangeBetween(Window.unboundedPreceding, -1)
@@ -145,6 +146,6 @@ def unprocessed_days(listing: DataFrame, mark: int, as_of=None) -> DataFrame:
     """
     visible = listing
     if as_of is not None:
-        visible = visible.where(F.col("landed_at") <= F.lit(as_of).cast("timestamp_ntz"))
+        visible = visible.where(F.col("landed_at") <= instant(as_of))
     return visible.where(F.col("feed_day") > mark).select(
         F.col("feed_day").cast("int").alias("day")).distinct()

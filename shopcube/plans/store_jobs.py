@@ -78,12 +78,10 @@ def surrogate_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def store_table(spark: SparkSession, base: DataFrame, store_dir: str, name: str) -> DataFrame:
     """A store table: its base rows plus the rows of every committed batch."""
-    table = base
-    for version in snapshots.committed_versions(spark, store_dir):
-        path = snapshots.table_path(spark, store_dir, version, name)
-        if path is not None:
-            table = table.unionByName(spark.read.parquet(path))
-    return table
+    paths = [snapshots.table_path(spark, store_dir, version, name)
+             for version in snapshots.committed_versions(spark, store_dir)]
+    paths = [p for p in paths if p is not None]
+    return base.unionByName(spark.read.parquet(*paths)) if paths else base
 
 
 def _publish_append(spark: SparkSession, name: str, table: str,
@@ -130,11 +128,12 @@ def store_batch_append(spark: SparkSession, store_dir: str, customers: DataFrame
     the orders plus the ones just accepted.  The accepted rows of the three
     batches, the quarantine and the outcomes are committed as one snapshot
     that records ``batch_id``; running the same batch again finds it
-    recorded and adds nothing.
+    recorded, adds nothing and returns that batch's outcomes.
     """
     latest = snapshots.latest_version(spark, store_dir)
-    if latest is not None and batch_id in snapshots.meta(spark, store_dir, latest).get("batches", []):
-        return snapshots.read(spark, store_dir, "outcomes", latest)
+    done = {} if latest is None else snapshots.meta(spark, store_dir, latest).get("batches", {})
+    if batch_id in done:
+        return snapshots.read(spark, store_dir, "outcomes", done[batch_id])
     new_customers = store.append_customers(customers, signups)
     all_customers = customers.unionByName(new_customers.accepted.drop("line_no"))
     new_orders = store.append_orders(all_customers, orders, order_requests)
@@ -152,13 +151,13 @@ def store_batch_append(spark: SparkSession, store_dir: str, customers: DataFrame
                       F.lit("order_requests").alias("batch"), "line_no", "reason"))
                   .unionByName(new_deliveries.rejected.select(
                       F.lit("delivery_requests").alias("batch"), "line_no", "reason")))
-    done = [] if latest is None else snapshots.meta(spark, store_dir, latest).get("batches", [])
-    version = snapshots.commit(spark, store_dir, {
+    version = snapshots.next_version(spark, store_dir)
+    snapshots.commit(spark, store_dir, {
         "shop_customers": new_customers.accepted.drop("line_no"),
         "shop_orders": new_orders.accepted.drop("line_no"),
         "shop_deliveries": new_deliveries.accepted.drop("line_no"),
         "quarantine": quarantine, "outcomes": outcomes,
-    }, meta={"job": "store_batch_append", "batches": done + [batch_id]})
+    }, meta={"job": "store_batch_append", "batches": {**done, batch_id: version}}, version=version)
     return snapshots.read(spark, store_dir, "outcomes", version)
 
 

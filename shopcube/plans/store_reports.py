@@ -45,12 +45,11 @@ def undelivered_orders(customers: DataFrame, orders: DataFrame,
     open_deliveries = deliveries.where(
         F.col("status").isNotNull() & (F.col("status") != F.lit("Delivered"))
     ).select(F.col("order_id"), "delivery_date", F.col("status").alias("delivery_status"))
-    named_orders = orders.join(
-        customers.select(F.col("id").alias("customer_id"), F.col("name").alias("customer_name")),
-        "customer_id",
-    ).select(F.col("id").alias("order_id"), "order_date", "total_amount", "product_name",
-             "customer_name")
-    return named_orders.join(open_deliveries, "order_id").select(
+    # the few open deliveries pick their orders before customers are looked up
+    open_orders = orders.select(F.col("id").alias("order_id"), "customer_id", "order_date",
+                                "total_amount", "product_name").join(open_deliveries, "order_id")
+    names = customers.select(F.col("id").alias("customer_id"), F.col("name").alias("customer_name"))
+    return open_orders.join(names, "customer_id").select(
         "order_id", "order_date", "total_amount", "product_name", "customer_name",
         "delivery_date", "delivery_status",
     ).orderBy(F.col("order_date").asc_nulls_last())

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopcube import schemas
+from shopcube.functions.columns import instant
 from shopcube.operators import facts as fact_ops
 from shopcube.operators import scd2
 from shopcube.operators.sequences import month_slice, next_in_key
@@ -58,7 +59,7 @@ def replay(raw_log: DataFrame, keep_position: bool = False) -> Warehouse:
     judged orders are written once to the shared folder, so the reports
     built on them read written rows instead of recomputing the replay.
     """
-    calls = materialize(scd2.distinct_calls(raw_log), "calls")
+    calls = materialize(scd2.distinct_calls(raw_log))
     customers, products = replay_dimensions(calls)
     facts, rejects = fact_ops.facts_as_of(calls, products.positions, customers.positions,
                                           keep_position=keep_position)
@@ -77,7 +78,7 @@ def write_warehouse(spark: SparkSession, out_dir: str, wh: Warehouse) -> int:
     }, meta={"job": "warehouse_replay"})
 
 
-def orders_summary(facts: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def bound_orders(facts: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Every fact with its bound customer and product versions, nine columns."""
     c = customers.select(F.col("id").alias("customer_dim_id"), "customer_id",
                          F.col("name").alias("customer_name"), F.col("city").alias("customer_city"))
@@ -86,7 +87,12 @@ def orders_summary(facts: DataFrame, customers: DataFrame, products: DataFrame)
     return facts.join(c, "customer_dim_id").join(p, "product_dim_id").select(
         "order_id", "order_date", "customer_id", "customer_name", "customer_city",
         "product_id", "product_name", "product_price", "amount",
-    ).orderBy("order_date", "order_id")
+    )
+
+
+def orders_summary(facts: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """The bound orders by date, then order id."""
+    return bound_orders(facts, customers, products).orderBy("order_date", "order_id")
 
 
 def to_documents(summary: DataFrame) -> DataFrame:
@@ -154,7 +160,7 @@ def history_audit(customers: DataFrame, products: DataFrame) -> DataFrame:
 
 def as_of(versions: DataFrame, key: str, value: str, at) -> DataFrame:
     """Each key's version valid at instant ``at``: start <= at < end."""
-    ts = F.lit(at).cast("timestamp_ntz")
+    ts = instant(at)
     return versions.where((F.col("start_date") <= ts)
                           & (F.col("end_date").isNull() | (ts < F.col("end_date")))).select(
         key, value, F.col("id").alias("version_id"))
@@ -214,24 +220,31 @@ def incremental_sync(table: DocumentTable, summary_with_position: DataFrame) ->
     """Upsert the documents of orders logged at or after the stored mark.
 
     ``summary_with_position`` is the order summary plus each order call's
-    ``logged_at``.  The new mark is the latest ``logged_at`` synced and is
-    committed with the documents; with nothing new, nothing is written.
+    ``logged_at``.  Documents that are stored just so already are left out.
+    The new mark is the latest ``logged_at`` synced and is committed with the
+    documents; with nothing new, nothing is written.
     """
     current, meta = table.latest()
     mark = meta.get("mark")
     batch = summary_with_position
     if mark is not None:
-        batch = batch.where(F.col("logged_at") >= F.lit(dt.datetime.fromisoformat(mark)))
+        batch = batch.where(F.col("logged_at") >= instant(mark))
     newest = batch.agg(F.max("logged_at")).first()[0]
     if newest is None:
         return current
-    return table.upsert(to_documents(batch), meta={"mark": newest.isoformat()})
+    documents = to_documents(batch)
+    if current is not None:
+        same = [documents[c].eqNullSafe(current[c]) for c in DOCUMENT_COLUMNS]
+        documents = documents.join(current, same, "left_anti")
+        if newest.isoformat() == mark and documents.isEmpty():
+            return current
+    return table.upsert(documents, meta={"mark": newest.isoformat()})
 
 
 # Jobs over a tables folder -------------------------------------------------
 
 def _summary(wh: Warehouse) -> DataFrame:
-    return orders_summary(wh.facts, wh.customers.versions, wh.products.versions)
+    return bound_orders(wh.facts, wh.customers.versions, wh.products.versions)
 
 
 def scd2_add_products_job(spark, tables_dir):
@@ -262,7 +275,7 @@ def _commit_versions(spark, name, result: scd2.Replay) -> DataFrame:
 
 
 def fact_load_current_job(spark, tables_dir, batch_ts=DEFAULT_BATCH_TS):
-    calls = materialize(scd2.distinct_calls(log(spark, tables_dir)), "calls")
+    calls = materialize(scd2.distinct_calls(log(spark, tables_dir)))
     customers, products = replay_dimensions(calls)
     facts, rejected = fact_ops.facts_current(calls, products.versions, customers.versions,
                                              batch_ts)
@@ -287,22 +300,28 @@ def warehouse_replay_job(spark, tables_dir):
 
 
 def scd2_history_audit_job(spark, tables_dir):
-    wh = replay(log(spark, tables_dir))
-    return history_audit(wh.customers.versions, wh.products.versions)
+    customers, products = replay_dimensions(materialize(scd2.distinct_calls(log(spark, tables_dir))))
+    return history_audit(customers.versions, products.versions)
+
+
+def _log_until(spark, tables_dir, at) -> DataFrame:
+    """The calls up to ``at``; later ones cannot change what held then."""
+    return log(spark, tables_dir).where(F.col("logged_at") <= instant(at))
 
 
 def customer_city_as_of_job(spark, tables_dir, at=DEFAULT_AS_OF):
-    versions = scd2.replay_dimension(log(spark, tables_dir), scd2.CUSTOMERS).versions
+    versions = scd2.replay_dimension(_log_until(spark, tables_dir, at), scd2.CUSTOMERS).versions
     return as_of(versions, "customer_id", "city", at)
 
 
 def product_price_as_of_job(spark, tables_dir, at=DEFAULT_AS_OF):
-    versions = scd2.replay_dimension(log(spark, tables_dir), scd2.PRODUCTS).versions
+    versions = scd2.replay_dimension(_log_until(spark, tables_dir, at), scd2.PRODUCTS).versions
     return as_of(versions, "product_id", "price", at)
 
 
 def orders_summary_job(spark, tables_dir):
-    return _summary(replay(log(spark, tables_dir)))
+    wh = replay(log(spark, tables_dir))
+    return orders_summary(wh.facts, wh.customers.versions, wh.products.versions)
 
 
 def amount_per_city_job(spark, tables_dir):

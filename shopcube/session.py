@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -12,6 +13,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -42,7 +44,7 @@ def shared_dir(spark: SparkSession) -> str:
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        if not spark.sparkContext.master.startswith("local"):
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         base = tempfile.mkdtemp(prefix="shopcube-")
         spark.conf.set("spark.checkpoint.dir", base)
@@ -56,14 +58,12 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/shopcube/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df, name: str = "stage"):
-    """Write ``df`` as a Parquet table in a fresh folder below the shared
-    folder and return it read back.
+def materialize(df):
+    """Compute ``df`` once and keep it in the shared checkpoint folder.
 
-    This cuts the lineage in one job: later actions read the written rows
-    instead of recomputing them, and an executor lost afterwards costs no
-    recomputation because the rows are on shared storage.
+    Later actions read the kept rows instead of recomputing them, also after
+    an executor is lost.  Spark removes them when nothing refers to them any
+    more, if ``spark.cleaner.referenceTracking.cleanCheckpoints`` is set.
     """
-    path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -17,7 +17,7 @@ import json
 import re
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -80,10 +80,19 @@ def headers(spark: SparkSession, files: list[str]) -> dict[tuple[str, ...], list
     return groups
 
 
-def _typed(df: DataFrame) -> DataFrame:
-    """Cast the order columns to their declared types, keep the rest."""
+def whole(count: Column) -> Column:
+    """An item count as int, whatever type it was read as; a fraction fails."""
+    number = count.cast("double")
+    return F.when(number.isNull() | (number == F.floor(number)), number.cast("int")).otherwise(
+        F.raise_error(F.concat(F.lit("not a whole item count: "), count.cast("string"))).cast("int"))
+
+
+def typed(df: DataFrame) -> DataFrame:
+    """Cast the order columns to their declared types, and counts to int."""
+    kinds = dict(df.dtypes)
     return df.select(*[
-        F.col(f"`{c}`").cast(ORDER_TYPES[c]).alias(c) if c in ORDER_TYPES else F.col(f"`{c}`")
+        F.col(f"`{c}`").cast(ORDER_TYPES[c]).alias(c) if c in ORDER_TYPES
+        else F.col(f"`{c}`") if kinds[c] == "int" else whole(F.col(f"`{c}`")).alias(c)
         for c in df.columns
     ])
 
@@ -97,7 +106,7 @@ def read_csv_group(spark: SparkSession, files: list[str], infer: bool = True,
         reader = reader.schema(schema)
     elif infer:
         reader = reader.option("inferSchema", True).option("samplingRatio", sampling_ratio)
-    return _typed(reader.csv(files))
+    return typed(reader.csv(files))
 
 
 def scan_feed(spark: SparkSession, root: str, days=None, infer: bool = True,
@@ -180,7 +189,8 @@ def publish_single_csv(spark: SparkSession, df: DataFrame, base: str, name: str,
     parts = storage.files_matching(spark, folder, ".csv")
     if len(parts) != 1:
         raise RuntimeError(f"expected one CSV part in {folder}, found {len(parts)}")
-    storage.rename(spark, parts[0], f"{folder}/{name}.csv")
+    if not storage.rename(spark, parts[0], f"{folder}/{name}.csv"):
+        raise RuntimeError(f"could not name {parts[0]} {name}.csv")
     record = {"_tables": {name: name}}
     storage.touch(spark, f"{snapshots.version_path(base, version)}/{snapshots.MARKER}",
                   json.dumps(record))

@@ -23,7 +23,9 @@ from shopcube.sources import storage
 MARKER = "_COMMITTED"
 
 # JSON keeps timestamps to the microsecond (Spark's default writes milliseconds).
+# A null field is written as such, so every document has all fields.
 JSON_OPTIONS = {
+    "ignoreNullFields": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }

@@ -19,15 +19,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopcube import schemas
 from shopcube.operators import demand as ops
-from shopcube.sources import snapshots
+from shopcube.sources import feed, snapshots
 
 
 def basket_stream(spark: SparkSession, feed_root: str, schema: T.StructType,
                   files_per_batch: int = 50) -> DataFrame:
-    """A stream of the rows of new CSV files below the day folders."""
-    return (spark.readStream.schema(schema).option("header", True)
-            .option("enforceSchema", False).option("maxFilesPerTrigger", files_per_batch)
-            .csv(f"{feed_root}/*/*.csv"))
+    """A stream of the rows of new CSV files below the day folders.
+
+    Counts such as ``3.0`` are read as the batch scan reads them; a cell that
+    is no whole number stops the stream instead of getting lost."""
+    wide = T.StructType([T.StructField(f.name, T.DoubleType()) if f.dataType == T.IntegerType()
+                         and f.name not in feed.ORDER_TYPES else f for f in schema])
+    return feed.typed(spark.readStream.schema(wide).option("header", True).option("mode", "FAILFAST")
+                      .option("enforceSchema", False).option("maxFilesPerTrigger", files_per_batch)
+                      .csv(f"{feed_root}/*/*.csv"))
 
 
 def start(spark: SparkSession, feed_root: str, schema: T.StructType, cube_dir: str,

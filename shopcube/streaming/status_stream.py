@@ -29,7 +29,7 @@ STATUS_COLUMNS = ["id", "order_id", "delivery_date", "status"]
 def batch_winners(updates: DataFrame, deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(winner per known delivery, updates naming no delivery) for one batch."""
     known = with_known_flag(updates, "delivery_id", deliveries, "id", "_known")
-    rejected = known.where(~F.col("_known")).drop("_known")
+    rejected = known.where(~F.col("_known")).drop("_known").dropDuplicates(["update_id"])
     winners = known.where(F.col("_known")).groupBy("delivery_id").agg(
         F.max(F.struct("updated_at", "update_id", "new_status")).alias("winner"))
     return winners, rejected
@@ -78,4 +78,5 @@ def current_deliveries(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def quarantined(spark: SparkSession, table_dir: str) -> DataFrame | None:
     paths = _committed(spark, f"{table_dir}/batches", "quarantine")
-    return spark.read.parquet(*paths) if paths else None
+    # a message may be sent again in a later batch
+    return spark.read.parquet(*paths).dropDuplicates(["update_id"]) if paths else None

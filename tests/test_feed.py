@@ -89,3 +89,14 @@ def test_weekday_split_keeps_every_row_and_column(spark, small_dir, tmp_path):
     assert "order_dow" in back.columns and len(back.columns) == 51
     nulls = back.where(F.col("day").isNull()).count()
     assert nulls == rows.where(F.col("order_dow").isNull()).count()
+
+
+def test_counts_are_int_whatever_the_file_holds(spark, tmp_path):
+    (tmp_path / "1").mkdir()
+    (tmp_path / "1" / "a.csv").write_text("order_id,order_dow,order_hour_of_day,days_since_prior_order,tea,rice\n1,2,3,4.0,,3.0\n")
+    df = feed.scan_feed(spark, str(tmp_path))
+    assert dict(df.dtypes)["tea"] == dict(df.dtypes)["rice"] == "int"
+    assert tuple(df.select("tea", "rice").first()) == (None, 3)
+    (tmp_path / "1" / "b.csv").write_text("order_id,order_dow,order_hour_of_day,days_since_prior_order,tea,rice\n1,2,3,4.0,1,2.5\n")
+    with pytest.raises(Exception, match="whole item count"):
+        feed.scan_feed(spark, str(tmp_path)).collect()

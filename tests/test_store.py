@@ -88,3 +88,24 @@ def test_store_load_accounts_for_every_row(spark, odd_dir, tmp_path):
     counts = store_jobs.store_load(spark, odd_dir, str(tmp_path / "store")).collect()
     for row in counts:
         assert row.loaded + row.rejected == spark.read.parquet(f"{odd_dir}/{row.table_name}.parquet").count()
+
+
+def test_rerun_returns_its_own_outcomes(spark, tmp_path):
+    # Made-up signups of two days.
+    people = "id long, name string, email string, phone string, address string"
+    customers = spark.createDataFrame([(1, "Ann", "a@x", None, None)], people)
+    orders = spark.sql("""select 1L id, 1L customer_id, date'2024-01-01' order_date, cast(1 as decimal(18,2)) total_amount,
+        1L product_id, 'tea' product_category, 'Tea' product_name""")
+    deliveries = spark.sql("select 1L id, 1L order_id, date'2024-01-02' delivery_date, 'Shipped' status")
+    requests = orders.drop("id").withColumn("line_no", F.lit(1).cast("long")).limit(0)
+    drops = deliveries.drop("id").withColumn("line_no", F.lit(1).cast("long")).limit(0)
+    store_dir = str(tmp_path / "store")
+
+    def run(day, lines):
+        signups = spark.createDataFrame([(n, f"N{n}", f"{n}@x", None, None) for n in lines], "line_no long, name string, email string, phone string, address string")
+        current = [store_jobs.store_table(spark, t, store_dir, n) for n, t in (("shop_customers", customers), ("shop_orders", orders), ("shop_deliveries", deliveries))]
+        return sorted((r.line_no, r.new_id) for r in store_jobs.store_batch_append(spark, store_dir, *current, signups, requests, drops, day).collect())
+
+    first = run("day-1", [1, 2])
+    assert run("day-2", [3]) == [(3, 4)]
+    assert run("day-1", [1, 2]) == first == [(1, 2), (2, 3)]

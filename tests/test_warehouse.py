@@ -1,8 +1,12 @@
+import datetime as dt
+import json
 import os
+import time
 
 import pandas as pd
 import pytest
 
+from shopcube.functions.columns import instant
 from shopcube.operators import scd2
 from shopcube.plans import warehouse as wh
 from tests.sequential_replay import replay as python_replay
@@ -114,3 +118,55 @@ def test_document_table_upserts_and_compacts(spark, tmp_path):
     current, meta = table.latest()
     assert {r.order_id: r.amount for r in current.collect()} == {"O1": 1.0, "O2": 5.0, "O3": 3.0}
     assert meta["mark"] == "b"
+
+
+def _calls(spark, rows):
+    columns = "seq long, logged_at string, kind string, customer_id string, name string, email string, city string"
+    extra = {c: "null" for c in ("product_id", "order_id", "category")}
+    return spark.createDataFrame(rows, columns).selectExpr(
+        "seq", "cast(logged_at as timestamp_ntz) logged_at", "kind", "customer_id", "name", "email", "city",
+        *(f"cast({v} as string) {c}" for c, v in extra.items()),
+        "cast(null as decimal(10,2)) price", "cast(null as decimal(10,2)) amount", "cast(null as timestamp_ntz) order_date")
+
+
+def test_long_chain_of_same_instant_changes(spark):
+    # Made-up calls: 1,000 hours in a row with two changes at one instant each.
+    start = pd.Timestamp("2024-01-01")
+    rows = [(0, str(start), "add_customer", "C9", "Ann", "a@x", "A")]
+    for hour in range(1, 1001):
+        at = str(start + pd.Timedelta(hours=hour))
+        rows += [(2 * hour, at, "update_city", "C9", None, None, "A"), (2 * hour + 1, at, "update_city", "C9", None, None, "B" if hour % 7 else "C")]
+    calls = _calls(spark, rows)
+    got = scd2.replay_dimension(calls, scd2.CUSTOMERS)
+    expected = python_replay(calls.toPandas())[0]["customer"]
+    assert [(r.city, r.start_date) for r in got.versions.orderBy("id").collect()] == [(v["city"], _ts(v["start"])) for v in expected]
+    assert len(expected) > 900
+
+
+def test_documents_keep_all_fields_and_idle_syncs_write_nothing(spark, tmp_path):
+    # A made-up order without a city.
+    summary = spark.sql("""select 'O1' order_id, timestamp_ntz'2024-03-01 10:00:00' order_date, 'C1' customer_id, 'Ann' customer_name,
+        cast(null as string) customer_city, 'P1' product_id, 'Tea' product_name, cast(2 as decimal(10,2)) product_price,
+        cast(1 as decimal(10,2)) amount, timestamp_ntz'2024-03-01 10:00:00' logged_at""")
+    table = wh.DocumentTable(spark, f"{tmp_path}/docs")
+    for _ in range(3):
+        assert wh.incremental_sync(table, summary).count() == 1
+    assert os.listdir(f"{tmp_path}/docs") == ["v=1"]
+    wh.export_documents(spark, summary, f"{tmp_path}/out")
+    lines = [line for f in os.listdir(f"{tmp_path}/out") if f.endswith(".json") for line in open(f"{tmp_path}/out/{f}")]
+    assert [sorted(json.loads(line)) for line in lines] == [sorted(wh.DOCUMENT_COLUMNS)]
+
+
+def test_instants_do_not_depend_on_time_zones(spark, monkeypatch):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for own, session in (("America/New_York", "UTC"), ("UTC", "America/New_York"), ("Asia/Tokyo", "Europe/Paris")):
+            monkeypatch.setenv("TZ", own)
+            time.tzset()
+            spark.conf.set("spark.sql.session.timeZone", session)
+            row = spark.range(1).select(instant(dt.datetime(2024, 7, 1)).cast("string"), instant("2025-03-02T00:00:00").cast("string")).first()
+            assert tuple(row) == ("2024-07-01 00:00:00", "2025-03-02 00:00:00")
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+        spark.conf.set("spark.sql.session.timeZone", zone)
