@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopcube.llm import bpe, decontamination, jaccard_join, language_id, pii
-from shopcube.llm.tables import read_table
+from shopcube.llm.tables import in_small_batches, read_table
 from shopcube.session import run_dir
 
 #: A text must fit its language this well. Texts in a language of their own stay
@@ -44,7 +44,7 @@ def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace personal data by its kind, and count the characters anew."""
-    masked = docs.withColumn("text", pii.mask_personal_data(F.col("text")))
+    masked = in_small_batches(docs).withColumn("text", pii.mask_personal_data(F.col("text")))
     return masked.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

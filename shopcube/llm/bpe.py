@@ -18,14 +18,14 @@ from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopcube.llm.tables import read_table
+from shopcube.llm.tables import in_small_batches, read_table
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 #: How byte-level vocabularies of this kind split a text before merging.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: The table that every task gets holds this many of the most frequent words,
 #: whatever the corpus. Rarer words are encoded by the task that meets them.
-TABLE_WORDS = 200_000
+TABLE_WORDS = 100_000
 #: A space before one of these characters always starts a new BPE word, so a
 #: text can be cut there without changing its ids.
 _CUT = " (?=[!-~\u00a1-\u024f])"
@@ -33,12 +33,13 @@ _cut, _other_space = re.compile(_CUT), re.compile(" (?![!-~\u00a1-\u024f])")
 
 
 class Vocabulary(dict):
-    """Ids by word; a word not seen yet is encoded when it is looked up."""
+    """Ids by word, as the bytes of 32-bit integers; a word not seen yet is
+    encoded when it is looked up."""
 
     #: Words kept besides the shared table, per Python worker.
-    KEPT = 500_000
+    KEPT = 100_000
 
-    def __init__(self, content: str, table: dict[str, np.ndarray] | None = None):
+    def __init__(self, content: str, table: dict[str, bytes] | None = None):
         import tiktoken
 
         super().__init__(table or {})
@@ -53,20 +54,23 @@ class Vocabulary(dict):
         self._encoding = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
         self._room = len(self) + self.KEPT
 
-    def __missing__(self, word: str) -> np.ndarray:
-        ids = np.array(self._encoding.encode(word, allowed_special="all"), np.int32)
+    def _encode(self, text: str) -> bytes:
+        return np.array(self._encoding.encode(text, allowed_special="all"), np.int32).tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self._encode(word)
         if len(self) < self._room:
             self[word] = ids
         return ids
 
     def encode(self, text: str) -> np.ndarray:
         if any(s in text for s in self._special):  # a special token may hold a cut
-            return np.array(self._encoding.encode(text, allowed_special="all"), np.int32)
+            return np.frombuffer(self._encode(text), np.int32)
         if _other_space.search(text):
             first, *rest = _cut.split(text)
         else:
             first, *rest = text.split(" ")
-        return np.concatenate([self[first], *map(self.__getitem__, map(" ".__add__, rest))])
+        return np.frombuffer(self[first] + b"".join(map(self.__getitem__, map(" ".__add__, rest))), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.pieces.__getitem__, ids.tolist())).decode("utf-8", "replace")
@@ -85,10 +89,8 @@ _loaded: dict[int, Vocabulary] = {}
 def _vocabulary(shared: Broadcast) -> Vocabulary:
     """The shared vocabulary and word table, set up once in each Python worker."""
     if id(shared) not in _loaded:
-        content, words, ids, lengths = shared.value
-        table = dict(zip(words, np.split(ids, np.cumsum(lengths)[:-1]))) if words else {}
         _loaded.clear()
-        _loaded[id(shared)] = Vocabulary(content, table)
+        _loaded[id(shared)] = Vocabulary(*shared.value)
     return _loaded[id(shared)]
 
 
@@ -97,10 +99,8 @@ def share_vocabulary(docs: DataFrame, vocabulary_path: str, limit: int = TABLE_W
     with open(vocabulary_path, encoding="utf-8") as f:
         content = f.read()
     vocabulary = Vocabulary(content)
-    words = [" " + row.word for row in frequent_words(docs, limit).toLocalIterator()]
-    ids = [vocabulary[word] for word in words]
-    flat = np.concatenate(ids) if ids else np.zeros(0, np.int32)
-    return docs.sparkSession.sparkContext.broadcast((content, words, flat, list(map(len, ids))))
+    words = (" " + row.word for row in frequent_words(docs, limit).toLocalIterator())
+    return docs.sparkSession.sparkContext.broadcast((content, {word: vocabulary[word] for word in words}))
 
 
 def encode_documents(docs: DataFrame, vocabulary_path: str, decode: bool = False) -> DataFrame:
@@ -119,7 +119,7 @@ def encode_documents(docs: DataFrame, vocabulary_path: str, decode: bool = False
         ids = [vocabulary.encode(text) if text else np.zeros(0, np.int32) for text in texts]
         return pd.DataFrame({"ids": ids, "decoded": [vocabulary.decode(i) for i in ids] if decode else None})
 
-    out = docs.select("doc_id", encoded("text").alias("of")).select("doc_id", "of.*")
+    out = in_small_batches(docs).select("doc_id", encoded("text").alias("of")).select("doc_id", "of.*")
     return out if decode else out.drop("decoded")
 
 

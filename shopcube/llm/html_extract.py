@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopcube.llm.tables import cut, read_table, small
+from shopcube.llm.tables import cut, in_small_batches, read_table, small
 
 # Elements that don't interrupt a line of text.
 INLINE = set("""a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp
@@ -277,6 +277,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     without a host, or alone on theirs, are judged by their own markup.
     """
     pages = pages.select("page_id", "url", "html").withColumn("host", host_of(F.col("url")))
+    in_small_batches(pages)
     templates = small(cut(learn_templates(pages.select("host", "html"))), HOSTS)
 
     @F.pandas_udf(T.StringType())

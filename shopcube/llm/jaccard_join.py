@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopcube.llm.components import connected_components
-from shopcube.llm.tables import cut, read_table
+from shopcube.llm.tables import cut, in_small_batches, read_table
 from shopcube.llm.words import blocks, hash_words, mix
 
 WORDS = 5
@@ -30,7 +30,7 @@ BANDS, BAND_ROWS = 45, 6
 STEP, ROUNDS, TOLERANCE = 16, 4, 1e-6
 #: Texts that one task compares with one another; larger groups are compared
 #: block by block in many tasks.
-TASK_TEXTS = 1000
+TASK_TEXTS = 500
 
 _seeds = mix(np.arange(1, 2 * BANDS * BAND_ROWS + 1, dtype=np.uint64)).astype(np.uint32).reshape(2, -1)
 
@@ -164,7 +164,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     bands = F.pandas_udf(_bands, "array<bigint>")
     digest = F.unhex(F.sha2(F.coalesce(F.concat(F.lit("t"), "text"), F.lit("")), 256))
     # one row for each document: 45 band keys instead of its text
-    keyed = cut(docs.select("doc_id", digest.alias("digest"), bands("text").alias("bands")))
+    keyed = cut(in_small_batches(docs).select("doc_id", digest.alias("digest"), bands("text").alias("bands")))
     texts = cut(keyed.groupBy("digest").agg(F.min("doc_id").alias("doc"), F.count("*").alias("copies")))
     own = keyed.join(texts.select("doc", "digest"), (keyed.doc_id == F.col("doc")) & (keyed.digest == texts.digest), "left_semi")
     keys = own.select("doc_id", F.explode("bands").alias("key"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopcube.llm.samples import held_out, labelled_sample
-from shopcube.llm.tables import read_table
+from shopcube.llm.tables import in_small_batches, read_table
 from shopcube.llm.words import LETTERS, blocks
 
 UNKNOWN = "und"
@@ -106,7 +106,7 @@ def learn_languages(labelled: DataFrame, sample: int = SAMPLE) -> LanguageFilter
     """Learn from the text and lang of ``labelled``.  The driver gets at most
     GRAMS n-grams for each language."""
     rows = labelled_sample(labelled.select("doc_id", "text", "lang").where("lang is not null"), "lang", sample)
-    counts = rows.select("lang", "text").mapInPandas(_count_grams, "lang string, gram long, n long")
+    counts = in_small_batches(rows.select("lang", "text")).mapInPandas(_count_grams, "lang string, gram long, n long")
     counts = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     language = Window.partitionBy("lang")
     rates = (counts.withColumn("rate", F.col("n") / F.sum("n").over(language))
@@ -138,7 +138,7 @@ def identify(docs: DataFrame, learned: LanguageFilter) -> DataFrame:
         return pd.DataFrame({"lang_pred": np.where(letters, np.array(model.languages, object)[best], UNKNOWN),
                              "score": np.where(letters, shares.max(axis=1), 0.0)})
 
-    return docs.withColumn("_language", predict("text")).withColumns(
+    return in_small_batches(docs).withColumn("_language", predict("text")).withColumns(
         {"lang_pred": F.col("_language.lang_pred"), "score": F.col("_language.score")}).drop("_language")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopcube.llm.tables import read_table
+from shopcube.llm.tables import in_small_batches, read_table
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -178,7 +178,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     Offsets are code points of the whole text, the end exclusive.  Null and
     empty texts have none.
     """
-    return docs.select("doc_id", _find("text").alias("found")).select("doc_id", "found.*")
+    return in_small_batches(docs).select("doc_id", _find("text").alias("found")).select("doc_id", "found.*")
 
 
 def mask_personal_data(text: Column) -> Column:

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopcube.llm.tables import read_table
+from shopcube.llm.tables import in_small_batches, read_table
 from shopcube.llm.words import BLOCK_BYTES, hash_words, mix
 
 # Words that open a signature: frequent function words of English, German,
@@ -151,7 +151,7 @@ def fingerprint_with_edits(docs: DataFrame) -> DataFrame:
     rows = placed.select("block", F.lit(False).alias("guest"), "doc_id", "place", "text").union(guests)
     dealt = (rows.repartition(parts, "block").sortWithinPartitions("block", "guest", F.desc("place"), "text")
              .select("block", "guest", "doc_id", "text"))
-    return dealt.mapInPandas(_compare, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
+    return in_small_batches(dealt).mapInPandas(_compare, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
                                        "edited_fingerprint string, near_edited double, near_next double")
 
 

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopcube.llm.tables import read_table
+from shopcube.llm.tables import in_small_batches, read_table
 from shopcube.llm.words import VISIBLE, Words, blocks, hash_words, mix
 
 LENGTH = 35
@@ -128,7 +128,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     docs = docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", "text")
-    shared = _repeated(docs.select("row", "text").mapInPandas(_find_seeds, _FOUND))
+    shared = _repeated(in_small_batches(docs).select("row", "text").mapInPandas(_find_seeds, _FOUND))
     # both joins take the same columns of docs, so Spark deals them out once and reads that twice
     windows = docs.join(shared, "row").select("row", "doc_id", "text", "positions").mapInPandas(_find_windows, _FOUND)
     return docs.join(_repeated(windows), "row", "left").select("row", "doc_id", "text", "positions").mapInPandas(

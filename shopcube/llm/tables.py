@@ -19,6 +19,19 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+#: Texts that a Python worker gets at once.
+BATCH_TEXTS = 1000
+
+
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """``texts``, for use in a Python function: texts are long, so the session
+    hands them over BATCH_TEXTS at a time, or fewer if it is set so."""
+    conf, name = texts.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(name)) <= BATCH_TEXTS:
+        conf.set(name, str(BATCH_TEXTS))
+    return texts
+
+
 #: Rows (of a few numbers each) that may be copied to every executor.
 BROADCAST_ROWS = 1_000_000
 

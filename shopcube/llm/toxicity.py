@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopcube.llm.samples import held_out, labelled_sample
-from shopcube.llm.tables import read_table
+from shopcube.llm.tables import in_small_batches, read_table
 from shopcube.llm.words import Words, blocks, hash_words, mix
 
 #: Learning reads about this many documents of each label on the driver.
@@ -198,7 +198,7 @@ def score_documents(docs: DataFrame, field: ToxicField) -> DataFrame:
             spans += tagged
         return pd.DataFrame({"score": np.concatenate(scores), "spans": spans})
 
-    return docs.withColumn("_toxic", score("text")).withColumns(
+    return in_small_batches(docs).withColumn("_toxic", score("text")).withColumns(
         {"score": F.col("_toxic.score"), "spans": F.col("_toxic.spans")}).drop("_toxic")
 
 

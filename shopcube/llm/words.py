@@ -17,7 +17,7 @@ import numpy as np
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 #: Texts are hashed in blocks of about this many bytes, which bounds memory.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 _bytes = np.arange(256)
 #: ASCII digits, letters and every non-ASCII character; ASCII letters lowered.
