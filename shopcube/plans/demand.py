@@ -84,6 +84,18 @@ def basket_quality_report_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return basket_quality_report(baskets(spark, tables_dir))
 
 
+def category_peak_hours(cube: DataFrame, hours: int = 3) -> DataFrame:
+    """The busiest hours of each weekday for every category; of equal hours
+    the earlier one comes first.  Cells without weekday or hour are left out."""
+    busiest = Window.partitionBy("category", "day_of_week").orderBy(F.desc("items_count"), "hour_of_day")
+    ranked = cube.dropna(subset=["day_of_week", "hour_of_day"]).withColumn("rank", F.row_number().over(busiest))
+    return ranked.where(F.col("rank") <= hours).select("category", "day_of_week", "rank", "hour_of_day", "items_count")
+
+
+def category_peak_hours_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return category_peak_hours(ops.demand_cube(baskets(spark, tables_dir)))
+
+
 # Published outputs and incremental runs ------------------------------------
 
 FIRST_RUN = dt.datetime(2025, 3, 2)

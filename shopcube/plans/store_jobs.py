@@ -188,6 +188,12 @@ def undelivered_after_updates_job(spark: SparkSession, tables_dir: str) -> DataF
                                             _load(spark, tables_dir, "shop_orders"), updated)
 
 
+def delivery_lead_days_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    updated, _ = store.apply_status_updates(_load(spark, tables_dir, "shop_deliveries"),
+                                            _load(spark, tables_dir, "status_updates"))
+    return store_reports.delivery_lead_days(_load(spark, tables_dir, "shop_orders"), updated)
+
+
 def constraint_violations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.constraint_violations(_load(spark, tables_dir, "shop_customers"),
                                        _load(spark, tables_dir, "shop_orders"),

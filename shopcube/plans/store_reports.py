@@ -55,6 +55,23 @@ def undelivered_orders(customers: DataFrame, orders: DataFrame,
     ).orderBy(F.col("order_date").asc_nulls_last())
 
 
+def delivery_lead_days(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Days from order to delivery per product category and delivery status.
+
+    Deliveries without either date, and those dated before their order, are
+    counted apart; deliveries of unknown orders are left out.
+    """
+    dated = deliveries.select("order_id", "delivery_date", "status").join(
+        orders.select(F.col("id").alias("order_id"), "order_date", "product_category"), "order_id")
+    days = F.datediff("delivery_date", "order_date")
+    return dated.withColumn("days", days).groupBy("product_category", "status").agg(
+        F.count(F.when(F.col("days") >= 0, 1)).alias("measured"),
+        F.avg(F.when(F.col("days") >= 0, F.col("days"))).alias("avg_lead_days"),
+        F.max(F.when(F.col("days") >= 0, F.col("days"))).alias("max_lead_days"),
+        F.count(F.when(F.col("days").isNull(), 1)).alias("no_date"),
+        F.count(F.when(F.col("days") < 0, 1)).alias("early"))
+
+
 def orders_per_customer(orders: DataFrame) -> DataFrame:
     """Order count and non-null spend per customer_id (one row per customer)."""
     return orders.groupBy("customer_id").agg(

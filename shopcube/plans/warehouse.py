@@ -109,6 +109,13 @@ def amount_per_city(summary: DataFrame) -> DataFrame:
         F.col("total_amount").desc(), F.col("city").asc_nulls_last())
 
 
+def city_month_amounts(summary: DataFrame) -> DataFrame:
+    """Order amount per city and month of the order date; a null city is one group."""
+    month = F.trunc("order_date", "month").alias("month")
+    return summary.groupBy(F.col("customer_city").alias("city"), month).agg(
+        F.sum("amount").cast("decimal(20,2)").alias("total_amount"))
+
+
 def cities_per_customer(customers: DataFrame) -> DataFrame:
     """Distinct non-null cities over each customer's whole history."""
     return customers.groupBy("customer_id").agg(
@@ -328,6 +335,10 @@ def amount_per_city_job(spark, tables_dir):
     return amount_per_city(_summary(replay(log(spark, tables_dir))))
 
 
+def city_month_amounts_job(spark, tables_dir):
+    return city_month_amounts(_summary(replay(log(spark, tables_dir))))
+
+
 def cities_per_customer_job(spark, tables_dir):
     return cities_per_customer(
         scd2.replay_dimension(log(spark, tables_dir), scd2.CUSTOMERS).versions)
