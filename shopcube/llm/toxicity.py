@@ -19,14 +19,15 @@ from pyspark.sql import types as T
 
 from shopcube.llm.samples import held_out, labelled_sample
 from shopcube.llm.tables import in_small_batches, read_table
-from shopcube.llm.words import Words, blocks, hash_words, mix
+from shopcube.llm.words import Words, blocks, hash_words
 
 #: Learning reads about this many documents of each label on the driver.
 SAMPLE = 1500
 #: A document is predicted toxic from this score on, a token from TAGGED on.
 TOXIC = 0.7
 TAGGED = 0.5
-BUCKETS_LOG2 = 20
+#: Score of tag 1 over tag 0 for a word that learning has not seen.
+UNSEEN = -6.0
 #: Long texts are tagged in stretches of this many tokens, each with MARGIN
 #: tokens of context on both sides: further tokens no longer change a marginal.
 STRETCH, MARGIN = 512, 48
@@ -37,19 +38,28 @@ BY_CHANCE = 0.01
 
 @dataclass
 class ToxicField:
-    """Score of tag 1 over tag 0 for each word bucket, and of each tag pair."""
+    """Score of tag 1 over tag 0 for each word, and of each tag pair.
 
+    Words are known by their 64-bit hashes, in ascending order; the last weight
+    is that of all other words."""
+
+    words: np.ndarray
     weights: np.ndarray
     steps: np.ndarray
 
-    def marginals(self, buckets: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def places(self, hashes: np.ndarray) -> np.ndarray:
+        """Which weight each word has."""
+        at = np.searchsorted(self.words, hashes)
+        return np.where(np.append(self.words, np.uint64(0))[at] == hashes, at, len(self.words))
+
+    def marginals(self, places: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Probability of tag 1 for each token of many sequences, and the
         expected number of each tag pair.  All sequences advance together."""
         order = np.argsort(-lengths, kind="stable")
         starts, lengths = starts[order], lengths[order]
         active = len(lengths) - np.searchsorted(lengths[::-1], np.arange(lengths[0] if len(lengths) else 0), "right")
-        step, seen = np.exp(self.steps), np.exp(self.weights[buckets])
-        forward, backward = np.empty(len(buckets)), np.empty(len(buckets))
+        step, seen = np.exp(self.steps), np.exp(self.weights[places])
+        forward, backward = np.empty(len(places)), np.empty(len(places))
         one = np.full(len(starts), 0.5)
         for t, n in enumerate(active):
             at = starts[:n] + t
@@ -74,7 +84,7 @@ class ToxicField:
             backward[at] = one
         both = forward * backward
         p = both / (both + (1 - forward) * (1 - backward))
-        joined = np.ones(len(buckets), bool)
+        joined = np.ones(len(places), bool)
         joined[starts + lengths - 1] = False
         here = np.flatnonzero(joined)
         next_one = seen[here + 1] * backward[here + 1]
@@ -83,56 +93,56 @@ class ToxicField:
         return p, (pairs / pairs.sum(axis=(0, 1))).sum(axis=2)
 
 
-def _buckets(words: Words) -> np.ndarray:
-    return (words.hashes >> np.uint64(64 - BUCKETS_LOG2)).astype(np.int64)
-
-
 def learn(texts: list[str], toxic: np.ndarray, rounds: int = 60, decay: float = 1e-4) -> ToxicField:
     """Fit the field to texts with document labels, by gradient ascent on the
     likelihood of their token labels."""
-    field = ToxicField(np.zeros(1 << BUCKETS_LOG2), np.zeros((2, 2)))
     hashed = [hash_words(block) for _, block in blocks(texts)]
-    if not hashed or not toxic.any():
-        field.weights -= 6
-        return field
-    buckets, counts = np.concatenate([_buckets(w) for w in hashed]), np.concatenate([w.counts() for w in hashed])
+    if not toxic.any() or not any(len(w.hashes) for w in hashed):
+        return ToxicField(np.zeros(0, np.uint64), np.full(1, UNSEEN), np.zeros((2, 2)))
+    known, words = np.unique(np.concatenate([w.hashes for w in hashed]), return_inverse=True)
+    counts = np.concatenate([w.counts() for w in hashed])
     of = np.repeat(np.arange(len(texts)), counts)
-    follow = np.concatenate([np.append(w.hashes[1:], np.uint64(0))[:len(w.hashes)] for w in hashed])
-    vocabulary = _leaning(buckets, follow, toxic[of])
-    tags = vocabulary[buckets] & (toxic[of] == 1)
+    listed_words = _leaning(words, of, toxic[of])
+    tags = listed_words[words] & (toxic[of] == 1)
     # only stretches near a listed word, and as many others, tell anything new
     starts, lengths = _stretches(counts, 64)
-    listed = np.add.reduceat(vocabulary[buckets], starts) > 0 if len(starts) else np.zeros(0, bool)
+    listed = np.add.reduceat(listed_words[words], starts) > 0 if len(starts) else np.zeros(0, bool)
     kept = listed | (np.arange(len(starts)) % max(1, len(starts) // (4 * listed.sum() + 200)) == 0)
     starts, lengths = starts[kept], lengths[kept]
     at = np.repeat(starts - np.concatenate([[0], np.cumsum(lengths)[:-1]]), lengths) + np.arange(lengths.sum())
-    buckets, tags = buckets[at], tags[at].astype(float)
+    used, places = np.unique(words[at], return_inverse=True)
+    tags = tags[at].astype(float)
     starts = np.concatenate([[0], np.cumsum(lengths)[:-1]])
     inner = np.ones(len(tags), bool)
     inner[starts + lengths - 1] = False
     here = np.flatnonzero(inner)
     seen_pairs = np.bincount((2 * tags[here] + tags[here + 1]).astype(int), minlength=4).reshape(2, 2)
-    used, local = np.unique(buckets, return_inverse=True)
-    often = np.bincount(local)
-    field.weights[:] = -6
+    often = np.bincount(places)
+    field = ToxicField(known[used], np.full(len(used) + 1, UNSEEN), np.zeros((2, 2)))
     for r in range(rounds):
-        p, expected = field.marginals(buckets, starts, lengths)
-        gradient = np.bincount(local, tags - p) - decay * field.weights[used]
+        p, expected = field.marginals(places, starts, lengths)
+        gradient = np.bincount(places, tags - p) - decay * field.weights[:-1]
         # each word's own count scales its step, as a diagonal Newton step would
-        field.weights[used] += np.clip(gradient / (0.25 * often + 0.5) , -2, 2)
+        field.weights[:-1] += np.clip(gradient / (0.25 * often + 0.5), -2, 2)
         field.steps += np.clip((seen_pairs - expected) / (0.25 * len(here) + 1), -0.5, 0.5)
     return field
 
 
-def _leaning(buckets: np.ndarray, follow: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Which word buckets lean towards toxic documents.
+def _leaning(words: np.ndarray, of: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Which words lean towards toxic documents.
+
+    A word counts once for each document and for each word that follows it,
+    whichever is less: neither copies of one document nor a word that one
+    document repeats add anything.  The test bounds the chance of such a lean
+    (Chernoff) and allows for the number of words tested."""
+
+    def spread(others: np.ndarray, tag: int) -> np.ndarray:
+        pairs = np.unique((words << 32 | others)[toxic == tag])
+        return np.bincount(pairs >> 32, minlength=words.max() + 1)
 
-    A word counts once for each word that follows it, so copies of one document
-    add nothing.  The test bounds the chance of such a lean (Chernoff) and
-    allows for the number of words tested."""
-    contexts = mix(follow ^ (buckets.astype(np.uint64) << np.uint64(40)))
-    _, first = np.unique(contexts ^ toxic.astype(np.uint64), return_index=True)
-    ones, both = (np.bincount(buckets[i], minlength=1 << BUCKETS_LOG2) for i in (first[toxic[first] == 1], first))
+    follow = np.append(words[1:], 0)
+    zeros, ones = (np.minimum(spread(follow, tag), spread(of, tag)) for tag in (0, 1))
+    both = zeros + ones
     usual = ones.sum() / max(1, both.sum())
     share = ones / np.maximum(both, 1)
     with np.errstate(divide="ignore", invalid="ignore"):
@@ -150,7 +160,7 @@ def _stretches(counts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]
 
 def token_probabilities(field: ToxicField, words: Words) -> np.ndarray:
     """Probability that each token of a block of texts is toxic."""
-    buckets, counts = _buckets(words), words.counts()
+    places, counts = field.places(words.hashes), words.counts()
     starts, lengths = _stretches(counts, STRETCH)
     if not len(starts):
         return np.zeros(0)
@@ -160,7 +170,7 @@ def token_probabilities(field: ToxicField, words: Words) -> np.ndarray:
     sizes = high - low
     laid = np.cumsum(sizes) - sizes
     at = np.repeat(low - laid, sizes) + np.arange(sizes.sum())
-    p, _ = field.marginals(buckets[at], laid, sizes)
+    p, _ = field.marginals(places[at], laid, sizes)
     own = (at >= np.repeat(starts, sizes)) & (at < np.repeat(starts + lengths, sizes))
     return p[own]
 
