@@ -31,11 +31,16 @@ class ModelStore:
         self.spark = spark
         self.base = base
 
-    def save(self, model: PipelineModel, meta: dict | None = None) -> int:
+    def save(self, model: PipelineModel, set_aside: DataFrame | None = None, meta: dict | None = None) -> int:
+        """Save a model, with the rows that its training had to leave out."""
         version = snapshots.next_version(self.spark, self.base)
         path = snapshots.version_path(self.base, version)
         model.write().save(f"{path}/model")
-        record = {**(meta or {}), "_tables": {"model": "model"}}
+        tables = {"model": "model"}
+        if set_aside is not None:
+            set_aside.write.parquet(f"{path}/set_aside")
+            tables["set_aside"] = "set_aside"
+        record = {**(meta or {}), "_tables": tables}
         storage.touch(self.spark, f"{path}/{snapshots.MARKER}", json.dumps(record))
         return version
 
@@ -45,6 +50,10 @@ class ModelStore:
             raise FileNotFoundError(f"no saved model below {self.base}")
         return PipelineModel.load(f"{snapshots.version_path(self.base, version)}/model")
 
+    def set_aside(self) -> DataFrame:
+        """Cube rows without a weekday or hour, which the latest model did not learn from."""
+        return snapshots.read(self.spark, self.base, "set_aside", schema=schemas.CUBE)
+
 
 class PredictionTable:
     """The keyed prediction table, one committed snapshot per publish."""
@@ -79,7 +88,7 @@ def forecast_train_job(spark: SparkSession, incremental_dir: str, full_dir: str,
     """Train on the latest stored cube and save the model as a new version."""
     cube = latest_cube(spark, incremental_dir, full_dir).cache()
     model, max_bins = ops.train_forest(cube)
-    ModelStore(spark, model_dir).save(model, meta={"max_bins": max_bins})
+    ModelStore(spark, model_dir).save(model, ops.training_rows(cube)[1], meta={"max_bins": max_bins})
     return ops.fit_summary(model, cube, max_bins)
 
 
@@ -125,7 +134,7 @@ def prediction_grid_job(spark, tables_dir):
 def train_forest_job(spark, tables_dir):
     cube = _cube(spark, tables_dir).cache()
     model, max_bins = ops.train_forest(cube)
-    ModelStore(spark, run_dir(spark, "train_forest")).save(model)
+    ModelStore(spark, run_dir(spark, "train_forest")).save(model, ops.training_rows(cube)[1])
     return ops.fit_summary(model, cube, max_bins)
 
 

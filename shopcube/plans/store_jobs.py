@@ -78,12 +78,15 @@ def surrogate_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def store_table(spark: SparkSession, base: DataFrame, store_dir: str, name: str) -> DataFrame:
     """A store table: its base rows plus the rows of every committed batch."""
-    paths = [snapshots.table_path(spark, store_dir, version, name)
-             for version in snapshots.committed_versions(spark, store_dir)]
-    paths = [p for p in paths if p is not None]
+    paths = snapshots.batch_paths(spark, store_dir, name)
     return base.unionByName(spark.read.parquet(*paths)) if paths else base
 
 
+def compact_store(spark: SparkSession, store_dir: str) -> None:
+    """Fold the rows of all committed batches, for faster reads by :func:`store_table`."""
+    snapshots.compact(spark, store_dir, {name: lambda rows: rows for name in schemas.STORE_TABLES})
+
+
 def _publish_append(spark: SparkSession, name: str, table: str,
                     result: store.AppendResult) -> DataFrame:
     """Commit the accepted rows and the rejects; return the outcomes."""

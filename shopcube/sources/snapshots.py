@@ -9,12 +9,16 @@ removing it.  So a job that stops half way leaves the
 previous snapshot in place, a rerun never appends twice, and the tables of
 one snapshot (for example a cube and its progress mark) always belong
 together.  Old versions are kept; nothing is deleted.
+
+Where every version holds only a batch's own rows, :func:`compact` folds them
+into one, so that readers need not open every batch ever committed.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,10 +61,10 @@ def latest_version(spark: SparkSession, base: str) -> int | None:
     return None
 
 
-def committed_versions(spark: SparkSession, base: str) -> list[int]:
-    """Every committed version below ``base``, oldest first."""
+def committed_versions(spark: SparkSession, base: str, after: int = 0) -> list[int]:
+    """Every committed version below ``base`` above ``after``, oldest first."""
     return [v for v in _versions(spark, base)
-            if storage.exists(spark, f"{version_path(base, v)}/{MARKER}")]
+            if v > after and storage.exists(spark, f"{version_path(base, v)}/{MARKER}")]
 
 
 def version_path(base: str, version: int) -> str:
@@ -121,3 +125,36 @@ def read(spark: SparkSession, base: str, name: str, version: int | None = None,
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(path)
+
+
+def _folded(spark: SparkSession, base: str) -> tuple[int | None, int]:
+    """The latest compacted version and the last version folded into it."""
+    latest = latest_version(spark, f"{base}/compacted")
+    return latest, 0 if latest is None else meta(spark, f"{base}/compacted", latest)["through"]
+
+
+def batch_paths(spark: SparkSession, base: str, name: str, through: int | None = None) -> list[str]:
+    """The folders that hold table ``name`` of all batches committed below
+    ``base`` (up to version ``through``): the compacted one, then later batches."""
+    latest, done = _folded(spark, base)
+    paths = [] if latest is None else [table_path(spark, f"{base}/compacted", latest, name)]
+    paths += [table_path(spark, base, v, name) for v in committed_versions(spark, base, done)
+              if through is None or v <= through]
+    return [p for p in paths if p is not None]
+
+
+def compact(spark: SparkSession, base: str,
+            tables: dict[str, Callable[[DataFrame], DataFrame]]) -> None:
+    """Fold the batches committed below ``base`` into one version.
+
+    ``tables`` names the tables to fold and what to do with their joint rows.
+    Batches committed meanwhile stay as they are; with nothing new since the
+    last call nothing is written.  One call at a time.
+    """
+    new = committed_versions(spark, base, _folded(spark, base)[1])
+    if not new:
+        return
+    paths = {name: batch_paths(spark, base, name, new[-1]) for name in tables}
+    commit(spark, f"{base}/compacted",
+           {name: fold(spark.read.parquet(*paths[name])) for name, fold in tables.items() if paths[name]},
+           meta={"through": new[-1]})

@@ -12,6 +12,7 @@ result independent of arrival order and batching: an old message arriving
 late never overwrites a newer status, and a resent copy changes nothing.
 A batch whose version is already committed is skipped on retry, and the
 stream's checkpoint resumes after a stop with the next uncommitted batch.
+:func:`compact` folds the batches so far into one; run it now and then.
 """
 
 from __future__ import annotations
@@ -56,20 +57,27 @@ def start(spark: SparkSession, updates: DataFrame, deliveries: DataFrame, table_
     return writer.start()
 
 
-def _committed(spark: SparkSession, batches: str, name: str) -> list[str]:
-    paths = (snapshots.table_path(spark, batches, v, name)
-             for v in snapshots.committed_versions(spark, batches))
-    return [p for p in paths if p is not None]
+def _overall(winners: DataFrame) -> DataFrame:
+    return winners.groupBy("delivery_id").agg(F.max("winner").alias("winner"))
+
+
+def _once(rejected: DataFrame) -> DataFrame:
+    # a message may be sent again in a later batch
+    return rejected.dropDuplicates(["update_id"])
+
+
+def compact(spark: SparkSession, table_dir: str) -> None:
+    """Fold all committed batches into one winner per delivery."""
+    snapshots.compact(spark, f"{table_dir}/batches", {"winners": _overall, "quarantine": _once})
 
 
 def current_deliveries(spark: SparkSession, table_dir: str) -> DataFrame:
     """The delivery table with every committed batch applied."""
     deliveries = snapshots.read(spark, f"{table_dir}/base", "deliveries")
-    paths = _committed(spark, f"{table_dir}/batches", "winners")
+    paths = snapshots.batch_paths(spark, f"{table_dir}/batches", "winners")
     if not paths:
         return deliveries.select(*STATUS_COLUMNS)
-    winners = spark.read.parquet(*paths).groupBy("delivery_id").agg(
-        F.max("winner").alias("winner"))
+    winners = _overall(spark.read.parquet(*paths))
     return deliveries.join(winners.withColumnRenamed("delivery_id", "id"), "id", "left").select(
         "id", "order_id", "delivery_date",
         F.when(F.col("winner").isNotNull(), F.col("winner.new_status"))
@@ -77,6 +85,5 @@ def current_deliveries(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def quarantined(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    paths = _committed(spark, f"{table_dir}/batches", "quarantine")
-    # a message may be sent again in a later batch
-    return spark.read.parquet(*paths).dropDuplicates(["update_id"]) if paths else None
+    paths = snapshots.batch_paths(spark, f"{table_dir}/batches", "quarantine")
+    return _once(spark.read.parquet(*paths)) if paths else None

@@ -2,9 +2,11 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from shopcube import schemas
 from shopcube.operators import demand as demand_ops
 from shopcube.operators import forecast as ops
 from shopcube.plans import demand, forecast
+from shopcube.sources import snapshots
 from tests.oracle import normalise
 
 FIXTURE = [
@@ -101,3 +103,16 @@ def test_table_keys_values_and_lookups(spark, trained, tmp_path):
 def test_training_needs_a_stored_cube(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         forecast.latest_cube(spark, str(tmp_path / "inc"), str(tmp_path / "full"))
+
+
+def test_training_prefers_the_incremental_cube_and_keeps_what_it_sets_aside(spark, tmp_path):
+    inc, full, models = (str(tmp_path / name) for name in ("inc", "full", "models"))
+    rows = lambda category, n: spark.createDataFrame([(d, 9, category, n) for d in (None, *range(7))], schemas.CUBE)
+    demand.publish_cube(spark, rows("fruit", 1), full)
+    assert {r.category for r in forecast.latest_cube(spark, inc, full).collect()} == {"fruit"}
+    snapshots.commit(spark, inc, {"cube": rows("bread", 5)}, meta={"mark": 3})
+    assert {r.category for r in forecast.latest_cube(spark, inc, full).collect()} == {"bread"}
+    summary = forecast.forecast_train_job(spark, inc, full, models).first()
+    assert (summary.training_rows, summary.label_min, summary.label_max) == (7, 5, 5)
+    left = forecast.ModelStore(spark, models).set_aside().collect()
+    assert [(r.day_of_week, r.hour_of_day, r.category) for r in left] == [(None, 9, "bread")]

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 from shopcube.operators import store
 from shopcube.operators.keys import dense_ids
 from shopcube.plans import store_jobs
+from shopcube.sources import snapshots
+from shopcube.streaming import status_stream
 
 CUSTOMERS = "id long, name string, email string, phone string, address string"
 SIGNUPS = "line_no long, name string, email string, phone string, address string"
@@ -76,7 +78,6 @@ def test_batch_append_rerun_adds_nothing(spark, small_dir, tmp_path):
     first = store_jobs.store_batch_append(spark, base, *args, batch_id="day-1")
     again = store_jobs.store_batch_append(spark, base, *args, batch_id="day-1")
     assert sorted(map(tuple, first.collect()), key=str) == sorted(map(tuple, again.collect()), key=str)
-    from shopcube.sources import snapshots
     assert snapshots.latest_version(spark, base) == 1
     customers = store_jobs.store_table(spark, load("shop_customers"), base, "shop_customers")
     accepted = first.where((F.col("batch") == "signups") & F.col("new_id").isNotNull()).count()
@@ -109,3 +110,42 @@ def test_rerun_returns_its_own_outcomes(spark, tmp_path):
     first = run("day-1", [1, 2])
     assert run("day-2", [3]) == [(3, 4)]
     assert run("day-1", [1, 2]) == first == [(1, 2), (2, 3)]
+
+    def ids():
+        return sorted(r.id for r in store_jobs.store_table(spark, customers, store_dir, "shop_customers").collect())
+
+    assert ids() == [1, 2, 3, 4]
+    for _ in range(2):  # the second call finds nothing new
+        store_jobs.compact_store(spark, store_dir)
+        assert ids() == [1, 2, 3, 4]
+        assert len(snapshots.batch_paths(spark, store_dir, "shop_customers")) == 1
+    assert run("day-3", [4]) == [(4, 5)]
+    assert run("day-2", [3]) == [(3, 4)]
+    store_jobs.compact_store(spark, store_dir)
+    assert ids() == [1, 2, 3, 4, 5]
+
+
+def test_compacted_status_batches_give_the_same_deliveries(spark, tmp_path):
+    table = str(tmp_path / "deliveries")
+    deliveries = spark.sql("""select id, id order_id, date'2024-01-02' delivery_date, 'Shipped' status
+        from values (1L), (2L), (3L) t(id)""")
+    snapshots.commit(spark, f"{table}/base", {"deliveries": deliveries})
+
+    def batch(*rows):
+        updates = spark.createDataFrame(rows, "update_id long, delivery_id long, new_status string, updated_at int")
+        winners, rejected = status_stream.batch_winners(updates, deliveries)
+        snapshots.commit(spark, f"{table}/batches", {"winners": winners, "quarantine": rejected})
+
+    def state():
+        return (sorted((r.id, r.status) for r in status_stream.current_deliveries(spark, table).collect()),
+                sorted(r.update_id for r in status_stream.quarantined(spark, table).collect()))
+
+    batch((1, 1, "Delivered", 5), (2, 9, "Lost", 5))
+    batch((3, 1, "Pending", 4), (2, 9, "Lost", 5), (4, 2, "Returned", 1))
+    expected = ([(1, "Delivered"), (2, "Returned"), (3, "Shipped")], [2])
+    assert state() == expected
+    status_stream.compact(spark, table)
+    assert state() == expected
+    assert len(snapshots.batch_paths(spark, f"{table}/batches", "winners")) == 1
+    batch((5, 2, "Delivered", 2), (6, 1, "Pending", 3))
+    assert state() == ([(1, "Delivered"), (2, "Delivered"), (3, "Shipped")], [2])
