@@ -201,12 +201,15 @@ def template_text(template: Node | None) -> set[int]:
     nodes = [template] if template else []
     for node in nodes:
         nodes.extend(node.children)
-    largest = max(nodes, key=lambda n: n.text, default=None)
+
+    def alike(node: Node) -> bool:
+        # a page without the node counts as one with another text, or a few copies of an article would pass for template
+        return node.alike - (template.pages - node.pages) >= ALIKE * template.pages
+
+    # where even the largest text is always the same, the pages are copies and tell nothing
+    varied = bool(nodes) and not alike(max(nodes, key=lambda n: n.text))
     for node in nodes:
-        alike = node.pages >= PAGES and node.alike >= ALIKE * node.pages
-        # where even the largest text is always the same, the pages are copies and tell nothing
-        varied = largest.alike < ALIKE * largest.pages
-        if node.text and (alike and varied or node.links > LINKED * node.text and not node.article):
+        if node.text and (varied and node.pages >= PAGES and alike(node) or node.links > LINKED * node.text and not node.article):
             found.add(id(node))
     return found
 

@@ -21,6 +21,17 @@ def test_what_varies_is_content(spark):
     assert [got[i] for i in (100, 101, 102, 103)] == [got[1], "", "", "a < b & c"]
 
 
+def test_copies_of_an_article_keep_what_only_they_have(spark):
+    # made-up pages: one article stands at several addresses and alone has a list with a paragraph after it
+    copied = "<article><h1>Copied</h1><p>Its text is longer than what all pages share</p><ul><li>One</li><li>Two</li></ul><p>Its end</p></article>"
+    for copies, others in ((3, 20), (4, 1)):
+        bodies = [copied] * copies + [f"<article><h1>Title {i}</h1><p>Text {i} is longer than what all pages share</p></article>" for i in range(others)]
+        rows = [(i, f"http://a.example/{i}", f"<div>Our motto</div>{b}<p>All rights reserved</p>") for i, b in enumerate(bodies)]
+        got = pages.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+        assert {r.text for r in got if r.page_id < copies} == {"Copied Its text is longer than what all pages share One Two Its end"}
+        assert {r.text for r in got if r.page_id >= copies} == {f"Title {i} Text {i} is longer than what all pages share" for i in range(others)}
+
+
 def test_marked_regions_are_left_out(spark):
     source = """<header>Site</header><nav><a>Menu</a></nav><aside>Side</aside><article><header><h1>A title</h1></header><p>Text <em>one</em>.
       <div class="ad-box">Buy</div><form>Name<input></form><p>Text two.<section id="comments"><article class="comment"><p>First!</p></article></section>
