@@ -129,14 +129,15 @@ def normalise(text: str) -> tuple[str, list[int], list[int]]:
 
 def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
     """Identifiers that only show once disguises are taken off, at their source
-    offsets.  None overlaps a plain one."""
+    offsets.  One that holds a plain identifier and more is listed besides it;
+    one within another is not."""
     if not _hint.search(text):
         return []
     rewritten, starts, ends = normalise(text)
-    found = []
+    known, found = set(plain), []
     for kind, start, end in plain_spans(rewritten):
         span = Span(kind, starts[start], ends[end - 1])
-        if not any(span.start < p.end and p.start < span.end for p in plain + found):
+        if span not in known and not any(p.start <= span.start and span.end <= p.end for p in plain + found):
             found.append(span)
     return found
 

@@ -38,6 +38,14 @@ def test_disguises_map_back_to_source_text():
     assert spans("meet at noon, dot the i; one two three steps") == (set(), set())
 
 
+def test_a_disguise_inside_an_identifier_hides_no_part_of_it(spark):
+    # a Cyrillic o and a Cyrillic a
+    assert spans("to jоhn@example.com") == ({("email", "hn@example.com")}, {("email", "jоhn@example.com")})
+    assert spans("to john@mail.exаmple.com") == ({("email", "john@mail.ex")}, {("email", "john@mail.exаmple.com")})
+    docs = spark.createDataFrame([("to jоhn@example.com now",), ("to john@mail.exаmple.com now",)], "text string")
+    assert [r.t for r in docs.select(pii.mask_personal_data(docs.text).alias("t")).collect()] == ["to <email> now"] * 2
+
+
 def test_cards_need_a_valid_check_digit():
     assert spans("4111 1111 1111 1111")[0] == {("card", "4111 1111 1111 1111")}
     assert spans("4111 1111 1111 1112")[0] == set()
