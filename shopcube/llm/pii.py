@@ -23,8 +23,6 @@ KINDS = ("email", "ip", "card", "phone")
 # Look-alikes of ASCII characters: Cyrillic, Greek, and the full-width forms.
 LOOK_ALIKES = dict(zip("авекмнорстухіјѕԁοαρν", "abekmhopctyxijsdoapv")) | {chr(c + 0xFEE0): chr(c) for c in range(33, 127)}
 DIGITS = {w: str(i) for i, w in enumerate("zero one two three four five six seven eight nine".split())} | {"oh": "0"}
-# Endings that a bare "name at host dot com" must have; bracketed forms need none.
-ENDINGS = "com org net edu gov info biz io co de fr es uk eu ch at it nl".split()
 
 
 class Span(NamedTuple):
@@ -82,16 +80,16 @@ def _bracketed(word: str) -> str:
 
 
 _digit = rf"\b(?:{'|'.join(DIGITS)})\b"
+_dot = rf"(?:{_bracketed('dot')}|(?<=[A-Za-z0-9-])\s+dot\s+(?=[A-Za-z0-9-]))"
 _disguise = re.compile("|".join([
-    f"(?P<at>{_bracketed('at')})",
-    f"(?P<dot>{_bracketed('dot')})",
-    # name at host dot com
-    rf"(?P<said>[A-Za-z0-9._%+-]+ at [A-Za-z0-9-]+(?: dot [A-Za-z0-9-]+)*? dot (?:{'|'.join(ENDINGS)})\b)",
-    # seven or more spelled digits, perhaps after "plus"
-    f"(?P<digits>(?:\\bplus[ -])?{_digit}(?:[ -]{_digit}){{6,}})"]), re.I)
-_said = re.compile(" at | dot ", re.I)
-_spelled = re.compile("[a-z]+", re.I)
-_hint = re.compile(f"{_bracketed('(?:at|dot)')}| dot |{_digit}[ -]{_digit}|[{''.join(LOOK_ALIKES)}]", re.I)
+    # a bare "at" needs a host with a disguised dot; after an article, as in "at the dot", the dot is a noun
+    rf"(?P<at>{_bracketed('at')}|(?<=[A-Za-z0-9._%+-])\s+at\s+(?!(?:an?|the)\s)(?=[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)*+{_dot}[A-Za-z0-9-]))",
+    f"(?P<dot>{_dot})",
+    rf"(?P<plus>(?<![0-9] )\bplus[ -](?=[0-9]|{_digit}))",
+    # spelled digits, and single ones in figures among them, are one number
+    rf"(?P<digits>(?:(?<![\w.])(?<![0-9][ -])(?:[0-9][ -])++)?{_digit}(?:[ -](?:{_digit}|[0-9](?![\w.])))*+)"]), re.I)
+_spelled = re.compile("[a-z]+|[0-9]", re.I)
+_hint = re.compile(rf"[\[({{<]\s*(?:at|dot)\s*[\])}}>]|\sdot\s|\bplus[ -][0-9]|{_digit}[ ().-]+(?:[0-9]|{_digit})|[0-9][ ().-]+{_digit}|[{''.join(LOOK_ALIKES)}]", re.I)
 _to_ascii = str.maketrans(LOOK_ALIKES)
 
 
@@ -113,15 +111,12 @@ def normalise(text: str) -> tuple[str, list[int], list[int]]:
         at = end
 
     for m in _disguise.finditer(text):
-        if m["at"] or m["dot"]:
-            rewrite(*m.span(), "@" if m["at"] else ".")
-        elif m["said"]:
-            for w in _said.finditer(text, *m.span()):
-                rewrite(*w.span(), "@" if w.group().lower() == " at " else ".")
-        else:
+        if m["digits"]:
             for w in _spelled.finditer(text, *m.span()):
                 at = max(at, w.start() if w.start() > m.start() else at)  # no gap between digits
-                rewrite(*w.span(), DIGITS.get(w.group().lower(), "+"))
+                rewrite(*w.span(), DIGITS.get(w.group().lower(), w.group()))
+        else:
+            rewrite(*m.span(), "@" if m["at"] else "." if m["dot"] else "+")
     starts.extend(range(at, len(text)))
     ends.extend(range(at + 1, len(text) + 1))
     return "".join(pieces) + text[at:], starts, ends

@@ -38,6 +38,18 @@ def test_disguises_map_back_to_source_text():
     assert spans("meet at noon, dot the i; one two three steps") == (set(), set())
 
 
+def test_words_for_signs_and_digits_count_wherever_they_stand():
+    for kind, text in [
+            ("email", "john@example dot com"), ("email", "jo at example dot ca"), ("email", "jo at example dot co dot uk"),
+            ("email", "jo dot doe at mail.example dot museum"), ("email", "jo [at] example dot com"),
+            ("ip", "192 dot 168 dot 0 dot 1"), ("ip", "one nine two dot 168 dot zero dot 1"),
+            ("phone", "+1 555 five five five 01 nine nine"), ("phone", "plus 1 555 one two three 4567"),
+            ("card", "4111 1111 one one one one 1111"), ("card", "four 1 one 1 1111 1111 1111")]:
+        assert (kind, text) in spans(f"it is {text}, he said")[1], text
+    for text in ("look at the dot in the middle", "one 1.2.3.4 and 1.2.3.4 one", "two of 10 are at one place", "call one 5 two"):
+        assert spans(text)[1] == set(), text
+
+
 def test_a_disguise_inside_an_identifier_hides_no_part_of_it(spark):
     # a Cyrillic o and a Cyrillic a
     assert spans("to jоhn@example.com") == ({("email", "hn@example.com")}, {("email", "jоhn@example.com")})
