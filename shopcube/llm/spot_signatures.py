@@ -2,7 +2,8 @@
 
 Common words such as "the" or "der" are spread evenly through running text and
 rare in menus and lists.  Each of them, with the two content words that follow,
-is one signature; the set of a text's signatures is its fingerprint.  Two texts
+is one signature; where a text has few, its word pairs are signatures too.  The
+set of a text's signatures is its fingerprint.  Two texts
 are as alike as their sets (Jaccard).
 """
 
@@ -27,6 +28,9 @@ der die das und ein eine zu mit von ist nicht den dem auf für
 le la les des et un une est que pour dans de du
 el los las y en una por con para es del""".split()
 CHAIN = 2
+#: Chains describe a text alone if there are FEWEST of them at least, and one
+#: for every SPREAD words. Running text has one for every four or five.
+FEWEST, SPREAD = 4, 8
 #: Blocks of neighbouring documents for each shuffle partition.
 BLOCKS = 8
 
@@ -37,9 +41,9 @@ def signatures(texts: list[bytes]) -> np.ndarray:
     """All distinct signatures of a block of texts, sorted: the text's position
     in the upper 32 bits, the signature in the lower.
 
-    A text without a complete chain has its runs of up to CHAIN words instead,
-    and a text without words a signature of its characters; only the empty text
-    has none.
+    A text with few different chains for its length has its runs of up to CHAIN
+    words as well, so that all of it counts, and a text without words a signature
+    of its characters; only the empty text has none.
     """
     words = hash_words(texts)
     hashes, counts = words.hashes, words.counts()
@@ -55,11 +59,11 @@ def signatures(texts: list[bytes]) -> np.ndarray:
     for step in range(CHAIN):
         values = mix(values + hashes[content[first + step]])
     owners = of[spots]
-    bare = np.ones(len(texts), bool)
-    bare[owners] = False
-    runs = np.flatnonzero(bare[of])
+    chains = _sizes(np.unique(owners.astype(np.uint64) << np.uint64(32) | values >> np.uint64(32)), len(texts))
+    few = (chains < FEWEST) | (chains * SPREAD < counts)
+    runs = np.flatnonzero(few[of])
     after = np.minimum(runs + 1, len(hashes) - 1)
-    runs_values = mix(hashes[runs] + np.where(of[after] == of[runs], hashes[after], np.uint64(0)))
+    runs_values = mix(hashes[runs] + np.where((after > runs) & (of[after] == of[runs]), hashes[after], np.uint64(0)))
     signs = [i for i in np.flatnonzero(counts == 0) if texts[i]]
     signs_values = [int.from_bytes(hashlib.blake2b(texts[i], digest_size=8).digest()) for i in signs]
     owners = np.concatenate([owners, of[runs], np.array(signs, np.int64)]).astype(np.uint64)

@@ -23,6 +23,14 @@ def test_neighbours_edits_and_likeness(spark):
         assert bool(text) == bool(row.fingerprint)
 
 
+def test_texts_that_share_their_few_chains_differ():
+    for chains in (1, 5):
+        shared = " ".join(f"the cat{i} sat{i}" for i in range(chains))
+        one, other = ((" ".join([shared, *(f"{name}{i}" for i in range(60))])).encode() for name in ("red", "blue"))
+        assert spots.likeness(spots.signatures([one]), spots.signatures([other]), 1)[0] < 0.5
+        assert spots.likeness(spots.signatures([one]), spots.signatures([one]), 1)[0] == 1
+
+
 def test_one_row_and_none(spark):
     docs = spark.createDataFrame([(None, "the cat sat on a mat")], "doc_id long, text string")
     assert [r.near_next for r in spots.fingerprint_with_edits(docs).collect()] == [1.0]
