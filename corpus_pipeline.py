@@ -30,16 +30,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def keep_one_of_each_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the lowest id of each class of near duplicates."""
-    classes = jaccard_join.near_duplicates(docs)
-    kept = classes.where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return jaccard_join.one_of_each_class(docs)
 
 
 def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark passage."""
     found = decontamination.find_contamination(docs, read_table(spark, tables_dir, "benchmark"))
-    leaked = found.where("contaminated").select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti")
+    leaked = found.where("contaminated").select(F.col("doc_id").alias("id"), "text_key").distinct()
+    return docs.join(leaked, F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("text_key")), "left_anti")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -68,7 +68,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     of a shorter item.  Null and empty texts have no words; equal rows get
     equal results.
     """
-    docs = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    # joins go by a hash of the id, as a null id equals none
+    docs = docs.select("doc_id", F.xxhash64("doc_id").alias("id_key"), F.xxhash64("text").alias("text_key"), "text")
     items = benchmark.select("item_id", words_of(F.col("text")).alias("words")).where(F.size("words") > 0)
     items = cut(items.withColumn("length", F.least(F.size("words"), F.lit(WINDOW))))
     short = sorted(r.length for r in items.where(F.col("length") < WINDOW).select("length").distinct().collect())
@@ -81,23 +82,23 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     marks = small(items.select(F.explode(marks).alias("mark")).distinct().withColumn("found", F.lit(1)))
 
     # one row for each document again right after the join, before any shuffle
-    seen = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text_key", _with(
+    seen = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "id_key", "text_key", _with(
         words_of(F.col("text")), lambda w: F.struct(F.size(w).alias("n"), fingerprints_of(w, short).alias("marks"))).alias("of"))
-    seen = seen.select("row", "doc_id", "text_key", F.col("of.n").alias("n_words"), F.explode_outer("of.marks").alias("mark"))
-    seen = cut(seen.join(marks, "mark", "left").groupBy("row", "doc_id", "text_key", "n_words").agg(F.max("found").alias("found")).drop("row"))
+    seen = seen.select("row", "doc_id", "id_key", "text_key", F.col("of.n").alias("n_words"), F.explode_outer("of.marks").alias("mark"))
+    seen = cut(seen.join(marks, "mark", "left").groupBy("row", "doc_id", "id_key", "text_key", "n_words").agg(F.max("found").alias("found")).drop("row"))
 
-    suspects = small(seen.where("found = 1").select("doc_id", "text_key").distinct())
+    suspects = small(seen.where("found = 1").select("id_key", "text_key").distinct())
     looked_up = lambda w: F.concat(*(_windows_at(w, n) for n in [*short, WINDOW]))
-    spans = docs.join(suspects, ["doc_id", "text_key"], "left_semi").select(
-        "doc_id", "text_key", F.explode_outer(_with(words_of(F.col("text")), looked_up)).alias("at")).select("doc_id", "text_key", "at.*")
+    spans = docs.join(suspects, ["id_key", "text_key"], "left_semi").select(
+        "id_key", "text_key", F.explode_outer(_with(words_of(F.col("text")), looked_up)).alias("at")).select("id_key", "text_key", "at.*")
     hits = spans.join(small(windows.select("length", "window").distinct()), ["length", "window"])
     covered = F.flatten(F.transform(F.collect_set(F.struct("pos", "length")), lambda s: F.sequence(s.pos, s.pos + s.length - 1)))
-    hits = cut(hits.groupBy("doc_id", "text_key").agg(
+    hits = cut(hits.groupBy("id_key", "text_key").agg(
         F.size(F.array_distinct(covered)).cast("long").alias("n_hit"), F.collect_set(F.struct("length", "window")).alias("windows")))
-    named = (hits.select("doc_id", "text_key", F.explode("windows").alias("w")).select("doc_id", "text_key", "w.*")
-             .join(windows, ["length", "window"]).groupBy("doc_id", "text_key")
+    named = (hits.select("id_key", "text_key", F.explode("windows").alias("w")).select("id_key", "text_key", "w.*")
+             .join(windows, ["length", "window"]).groupBy("id_key", "text_key")
              .agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items")))
-    return (seen.join(hits.drop("windows"), ["doc_id", "text_key"], "left").join(named, ["doc_id", "text_key"], "left")
+    return (seen.join(hits.drop("windows"), ["id_key", "text_key"], "left").join(named, ["id_key", "text_key"], "left")
             .select("doc_id", "text_key", F.col("n_words").cast("long").alias("n_words"), F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
                     F.coalesce("items", F.array().cast("array<string>")).alias("items"), F.col("n_hit").isNotNull().alias("contaminated")))
 

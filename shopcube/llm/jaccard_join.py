@@ -143,33 +143,28 @@ def link_texts(texts: list[str], copies: np.ndarray, groups: np.ndarray, halves:
 
 
 def _link_task(frame: pd.DataFrame) -> pd.DataFrame:
-    frame = frame.sort_values(["component", "doc"], ignore_index=True)
+    # rows equal in id and text come as one text each
+    frame = frame.drop_duplicates("doc").sort_values(["component", "doc"], ignore_index=True)
     groups = pd.factorize(frame["component"])[0]
     documents, linked, roots = link_texts(frame["text"].tolist(), frame["copies"].to_numpy(), groups, frame["half"].to_numpy())
     return pd.DataFrame({"doc": frame["doc"], "documents": documents, "texts": linked, "root": frame["doc"].to_numpy()[roots]})
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """For every row of ``docs`` its class and links: doc_id, class_id, n_links
-    (documents at least THRESHOLD alike, copies included) and n_linked_texts
-    (different texts among them).
-
-    A class is everything that links connect, named by its lowest doc_id.
-    Equal texts are always of one class, whatever they hold; null equals null
-    only.  Texts without words have no other links.  Copies are set aside
-    before any comparison, so a text that fills a third of the table costs no
-    more than a unique one.  Rows with a null doc_id are not compared.
-    """
-    docs = docs.select("doc_id", "text").where("doc_id is not null")
+def _classes(docs: DataFrame) -> DataFrame:
+    """near_duplicates() with class_key, which tells classes apart even without
+    ids, and text_key, a hash of the text."""
+    docs = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     bands = F.pandas_udf(_bands, "array<bigint>")
     digest = F.unhex(F.sha2(F.coalesce(F.concat(F.lit("t"), "text"), F.lit("")), 256))
     # one row for each document: 45 band keys instead of its text
-    keyed = cut(in_small_batches(docs).select("doc_id", digest.alias("digest"), bands("text").alias("bands")))
-    texts = cut(keyed.groupBy("digest").agg(F.min("doc_id").alias("doc"), F.count("*").alias("copies")))
-    own = keyed.join(texts.select("doc", "digest"), (keyed.doc_id == F.col("doc")) & (keyed.digest == texts.digest), "left_semi")
-    keys = own.select("doc_id", F.explode("bands").alias("key"))
-    met = keys.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a < last")
-    possible = connected_components(keys.join(met, "key").select("a", F.col("doc_id").alias("b")))
+    keyed = cut(in_small_batches(docs).select("doc_id", "text_key", digest.alias("digest"), bands("text").alias("bands")))
+    # every text gets a number, and is read from the row with its lowest id
+    texts = keyed.groupBy("digest").agg(F.min("doc_id").alias("id"), F.min("text_key").alias("text_key"), F.count("*").alias("copies"))
+    texts = cut(texts.withColumn("doc", F.monotonically_increasing_id()))
+    own = keyed.join(texts.select("doc", "id", F.col("digest").alias("of")), F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("digest") == F.col("of")))
+    keys = own.select("doc", F.explode("bands").alias("key"))
+    met = keys.groupBy("key").agg(F.min("doc").alias("a"), F.max("doc").alias("last")).where("a < last")
+    possible = connected_components(keys.join(met, "key").select("a", F.col("doc").alias("b")))
 
     # groups of texts that may be linked, packed or split into tasks
     sizes = possible.groupBy("component").agg(F.count("*").alias("size"))
@@ -180,18 +175,45 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
     task = F.when(F.col("parts") == 1, F.array(F.pmod(F.xxhash64("component"), F.lit(packs)))).otherwise(
         F.array("component", F.least("part", "other"), F.greatest("part", "other")))
-    members = members.select("doc", "copies", "component", task.alias("task"), (F.col("part") > F.col("other")).cast("int").alias("half"))
-    compared = docs.join(members, docs.doc_id == members.doc).drop("doc_id").groupBy("task").applyInPandas(
+    members = members.select("doc", "id", F.col("text_key").alias("key"), "copies", "component", task.alias("task"), (F.col("part") > F.col("other")).cast("int").alias("half"))
+    compared = docs.join(members, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")))
+    compared = compared.select("doc", "copies", "component", "task", "half", "text").groupBy("task").applyInPandas(
         _link_task, "doc long, documents long, texts long, root long")
     compared = cut(compared.where("texts > 0"))
     classes = connected_components(compared.select(F.col("doc").alias("a"), F.col("root").alias("b")))
     links = compared.groupBy("doc").agg(F.sum("documents").alias("documents"), F.sum("texts").alias("texts"))
+    lowest = classes.join(texts, F.col("node") == F.col("doc")).groupBy("component").agg(F.min("id").alias("lowest"))
+    classes = classes.join(lowest, "component")
     named = (texts.join(links, "doc", "left").join(classes, F.col("doc") == F.col("node"), "left")
-             .select("digest", F.coalesce("component", "doc").alias("class_id"),
+             .select("digest", "text_key", F.coalesce("component", "doc").alias("class_key"), F.coalesce("lowest", "id").alias("class_id"),
                      (F.coalesce("documents", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                      F.coalesce("texts", F.lit(0)).cast("long").alias("n_linked_texts")))
     return keyed.select("doc_id", "digest").join(named, "digest").drop("digest")
 
 
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """For every row of ``docs`` its class and links: doc_id, class_id, n_links
+    (documents at least THRESHOLD alike, copies included) and n_linked_texts
+    (different texts among them).
+
+    A class is everything that links connect, named by its lowest doc_id.
+    Equal texts are always of one class, whatever they hold; null equals null
+    only.  Texts without words have no other links.  Copies are set aside
+    before any comparison, so a text that fills a third of the table costs no
+    more than a unique one.  Ids may be null or repeated: texts are told apart
+    by what they hold, and a class without any id has a null class_id.
+    """
+    return _classes(docs).select("doc_id", "class_id", "n_links", "n_linked_texts")
+
+
+def one_of_each_class(docs: DataFrame) -> DataFrame:
+    """The row with the lowest doc_id of each class of near duplicates; null is
+    the highest, and the text's hash decides between equal ids."""
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "text_key")).alias("first")
+    kept = _classes(docs).groupBy("class_key").agg(first).select(F.col("first.doc_id").alias("id"), F.col("first.text_key").alias("key"))
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("key"))
+    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
+
+
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates(read_table(spark, tables_dir, "documents"))

@@ -32,6 +32,18 @@ def test_every_stage_acts_and_clean_documents_stay(spark, mid_dir):
         assert library.decode(list(row.ids), skip_special_tokens=False) == texts[row.doc_id]
 
 
+def test_null_and_repeated_ids_lose_no_text(spark, small_dir):
+    benchmark = spark.read.parquet(f"{small_dir}/benchmark.parquet").first().text
+    # made-up texts: four different ones, a copy and two leaks
+    own = [" ".join(f"{name}{i}" for i in range(40)) for name in ("red", "blue", "green", "grey")]
+    rows = [(None, own[0]), (None, own[1]), (7, own[2]), (7, own[3]), (None, own[3]), (None, benchmark), (7, benchmark + " end of it")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    once = corpus_pipeline.keep_one_of_each_text(spark, docs, small_dir)
+    assert {tuple(r) for r in once.collect()} >= set(rows[:4]) and once.where("text like 'grey%'").count() == 1
+    clean = corpus_pipeline.drop_leaked_benchmarks(spark, docs, small_dir)
+    assert sorted(r.text for r in clean.collect()) == sorted([*own, own[3]])
+
+
 def test_empty_table(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
