@@ -13,7 +13,6 @@ Texts are read twice: to count the links, then to judge each document by the cou
 
 from __future__ import annotations
 
-import hashlib
 import os
 import re
 from collections.abc import Iterable, Iterator
@@ -72,6 +71,7 @@ class Aligner:
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
+        self._made_of = byte_vocabulary, piece_model, counted
         self._a = Tokenizer.from_str(byte_vocabulary)
         self._a.encode_special_tokens = True
         self._a.no_truncation()
@@ -84,9 +84,12 @@ class Aligner:
         pieces = map(self._b.id_to_piece, range(self._b.vocab_size()))
         self._bytes_b = [bytes([int(piece[3:5], 16)]) if self._b.is_byte(i) else piece.replace("▁", " ").encode()
                          for i, piece in enumerate(pieces)]
-        self._counted = counted
         self._forget()
 
+    def __reduce__(self) -> tuple:
+        # a Python worker that gets a shared aligner sets up its own, once
+        return Aligner, self._made_of
+
     def _forget(self) -> None:
         self._numbers: dict[str, int] = {}
         self._kept = 0
@@ -122,8 +125,8 @@ class Aligner:
         n_groups = np.bincount(owner[np.diff(group_a, prepend=-1) > 0], minlength=len(words))
         n_links = np.bincount(owner[link_a], minlength=len(words))
         n_best, count_sum = np.zeros((2, len(words)), np.int64)
-        if self._counted is not None:
-            codes, counts, best = self._counted
+        if self._made_of[2] is not None:
+            codes, counts, best = self._made_of[2]
             at = np.searchsorted(codes, links)
             n_best = np.bincount(owner[link_a], best[at], len(words))
             count_sum = np.bincount(owner[link_a], counts[at], len(words))
@@ -150,25 +153,9 @@ class Aligner:
         return bool(words) and self.sizes[words, 0].min() >= 0
 
 
-_ready: dict[str, Aligner] = {}
-
-
-def _aligner(shared: Broadcast) -> Aligner:
-    """The aligner for the shared files, set up once in each Python worker."""
-    key, *contents = shared.value
-    if key not in _ready:
-        _ready.clear()
-        _ready[key] = Aligner(*contents)
-    return _ready[key]
-
-
 def _share(spark: SparkSession, byte_path: str, piece_path: str, counted: tuple | None = None) -> Broadcast:
     with open(byte_path, encoding="utf-8") as a, open(piece_path, "rb") as b:
-        contents = a.read(), b.read(), counted
-    key = hashlib.sha256(contents[0].encode() + contents[1])
-    for column in counted or ():
-        key.update(column.tobytes())
-    return spark.sparkContext.broadcast((key.hexdigest(), *contents))
+        return spark.sparkContext.broadcast(Aligner(a.read(), b.read(), counted))
 
 
 def count_links(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
@@ -177,7 +164,7 @@ def count_links(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
     shared = _share(docs.sparkSession, byte_path, piece_path)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        aligner = _aligner(shared)
+        aligner = shared.value
         for batch in batches:
             found = []
             for words in aligner.words(batch["text"]):
@@ -218,7 +205,7 @@ def align_documents(docs: DataFrame, byte_path: str, piece_path: str, shared_lin
 
     @F.pandas_udf(ALIGNED + ", links array<long>")
     def align(texts: pd.Series) -> pd.DataFrame:
-        aligner = _aligner(shared)
+        aligner = shared.value
         rows = []
         for words in aligner.words(texts):
             words = words if aligner.sound(words) else []
