@@ -13,9 +13,11 @@ Texts are read twice: to count the links, then to judge each document by the cou
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -23,11 +25,14 @@ from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shopcube.llm.bpe import PATTERN
 from shopcube.llm.tables import cut, in_small_batches, read_table
 
 BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Characters of aligned words, 20 more for each word, that a task keeps.
-KEPT_CHARACTERS = 12_000_000
+KEPT_CHARACTERS = 8_000_000
+#: Words that are aligned at once.
+LEARNED_WORDS = 1_000
 #: Counted links (24 bytes each) that may be copied to every task.
 SHARED_LINKS = 2_000_000
 #: After a character other than a space, a space before one of these begins a word.
@@ -59,31 +64,35 @@ def align_ranges(lengths_a: np.ndarray, lengths_b: np.ndarray) -> tuple[np.ndarr
 class Aligner:
     """Aligns words for two vocabularies, given as the contents of their files.
 
-    Words get numbers in the order they are met.  ``groups[w]`` is the written form of
+    A word is taken with the space before it.  Words get numbers in the order they are met.  ``groups[w]`` is the written form of
     word w, ``links[w]`` its links as 64-bit integers (id of A in the upper half), and
     ``sizes[w]`` the numbers of its tokens in A and B, groups, links, links that are
     their A id's best, and the sum of its links' counts.  The last two come from
     ``counted``: sorted links, their counts and whether each is the best.
-    A word whose tokens do not give back its bytes has -1 everywhere."""
+    Words in ``unsound`` have tokens that do not give back their bytes, and zeros."""
 
     def __init__(self, byte_vocabulary: str, piece_model: bytes, counted: tuple[np.ndarray, np.ndarray, np.ndarray] | None):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark deals out the work
+        import tiktoken
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
 
         self._made_of = byte_vocabulary, piece_model, counted
-        self._a = Tokenizer.from_str(byte_vocabulary)
-        self._a.encode_special_tokens = True
-        self._a.no_truncation()
-        self._a.no_padding()
-        self._b = SentencePieceProcessor(model_proto=piece_model)
+        parsed = json.loads(byte_vocabulary)
+        special = {token["content"] for token in parsed["added_tokens"]}
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in set(printable)]
         byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-        self._bytes_a = {i: bytes(map(byte_of.__getitem__, piece)) for piece, i in self._a.get_vocab().items()}
+        ranks = {bytes(map(byte_of.__getitem__, piece)): i for piece, i in parsed["model"]["vocab"].items() if piece not in special}
+        self._a = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._b = SentencePieceProcessor(model_proto=piece_model)
         pieces = map(self._b.id_to_piece, range(self._b.vocab_size()))
         self._bytes_b = [bytes([int(piece[3:5], 16)]) if self._b.is_byte(i) else piece.replace("▁", " ").encode()
                          for i, piece in enumerate(pieces)]
+        self._lengths_a = np.zeros(max(ranks.values()) + 1, np.int64)
+        self._lengths_a[list(ranks.values())] = [*map(len, ranks)]
+        self._lengths_b = np.array([*map(len, self._bytes_b)])
+        # every id as text, followed by each separator
+        self._written = [f"{i}{end}" for i in range(max(len(self._lengths_a), len(self._lengths_b))) for end in ",|;"]
+        self._lengths_written = np.array([*map(len, self._written)])
         self._forget()
 
     def __reduce__(self) -> tuple:
@@ -96,61 +105,70 @@ class Aligner:
         self.groups: list[str] = []
         self.links: list[bytes] = []
         self.sizes = np.zeros((0, 6), np.int64)
+        self.unsound: set[int] = set()
+        self._new_sizes: list[np.ndarray] = []
 
     def _learn(self, words: list[str]) -> None:
-        ids_a = [e.ids for e in self._a.encode_batch(words, add_special_tokens=False)]
-        ids_b = self._b.encode([word[1:] for word in words], num_threads=1)  # it adds the space
-        bytes_a, bytes_b = self._bytes_a.__getitem__, self._bytes_b.__getitem__
-        sound = np.ones(len(words), bool)
-        for i, word in enumerate(words):
-            if not b"".join(map(bytes_a, ids_a[i])) == word.encode() == b"".join(map(bytes_b, ids_b[i])):
-                sound[i], ids_a[i], ids_b[i] = False, [], []
-        flat_a, flat_b = [i for ids in ids_a for i in ids], [i for ids in ids_b for i in ids]
-        group_a, group_b, link_a, link_b = align_ranges(
-            np.array([len(bytes_a(i)) for i in flat_a], np.int64), np.array([len(bytes_b(i)) for i in flat_b], np.int64))
-
-        def written(ids: list[int], group: np.ndarray) -> list[str]:
-            parts: list[str] = []
-            for i, g in zip(map(str, ids), group.tolist()):
-                if g == len(parts):
-                    parts.append(i)
-                else:
-                    parts[g] += "," + i
-            return parts
-
-        groups = list(map("|".join, zip(written(flat_a, group_a), written(flat_b, group_b))))
-        links = (np.array(flat_a, np.int64)[link_a] << 32) + np.array(flat_b, np.int64)[link_b]
-        n_a = np.array([*map(len, ids_a)])
-        owner = np.repeat(np.arange(len(words)), n_a)
-        n_groups = np.bincount(owner[np.diff(group_a, prepend=-1) > 0], minlength=len(words))
-        n_links = np.bincount(owner[link_a], minlength=len(words))
-        n_best, count_sum = np.zeros((2, len(words)), np.int64)
+        """Align words that may follow each other in a text, all at once."""
+        text = " " + " ".join(words)
+        ids_a = np.array(self._a.encode_ordinary(text), np.int64)
+        ids_b = self._b.encode(text[1:], num_threads=1)  # it adds the space
+        if b"".join(map(self._bytes_b.__getitem__, ids_b)) != text.encode():
+            if len(words) > 1:
+                for word in words:
+                    self._learn([word])
+                return
+            self.unsound.add(len(self.groups))
+            ids_a, ids_b = ids_a[:0], []
+        ids_b = np.array(ids_b, np.int64)
+        lengths_a, lengths_b = self._lengths_a[ids_a], self._lengths_b[ids_b]
+        group_a, group_b, link_a, link_b = align_ranges(lengths_a, lengths_b)
+        ends = np.cumsum([len(word.encode()) + 1 for word in words])
+        word_a, word_b = (np.searchsorted(ends, np.cumsum(lengths) - lengths, "right") for lengths in (lengths_a, lengths_b))
+        n = len(words)
+
+        # the ids of both sides, group by group, each with what separates it from the next
+        group, side = np.concatenate([group_a, group_b]), np.repeat([0, 1], [len(ids_a), len(ids_b)])
+        order = np.lexsort((side, group))
+        group, side = np.append(group[order], -1), np.append(side[order], 0)
+        separator = np.where(group[1:] != group[:-1], 2, side[1:] != side[:-1])
+        written = np.concatenate([ids_a, ids_b])[order] * 3 + separator
+        joined = "".join(map(self._written.__getitem__, written.tolist()))
+        cuts = np.cumsum(np.bincount(np.concatenate([word_a, word_b])[order], self._lengths_written[written], n)).astype(np.int64).tolist()
+        self.groups += [joined[start:end - 1] if end > start else "" for start, end in zip([0, *cuts], cuts)]
+
+        links, owner = (ids_a[link_a] << 32) + ids_b[link_b], word_a[link_a]
+        n_links = np.bincount(owner, minlength=n)
+        data, cuts = links.tobytes(), (8 * np.cumsum(n_links)).tolist()
+        self.links += [data[start:end] for start, end in zip([0, *cuts], cuts)]
+        best = counts = np.zeros(len(links))
         if self._made_of[2] is not None:
-            codes, counts, best = self._made_of[2]
-            at = np.searchsorted(codes, links)
-            n_best = np.bincount(owner[link_a], best[at], len(words))
-            count_sum = np.bincount(owner[link_a], counts[at], len(words))
-        sizes = np.stack([n_a, [*map(len, ids_b)], n_groups, n_links, n_best, count_sum], 1).astype(np.int64)
-        self.sizes = np.concatenate([self.sizes, np.where(sound[:, None], sizes, -1)])
-        for end, n in zip(np.cumsum(n_groups).tolist(), n_groups.tolist()):
-            self.groups.append(";".join(groups[end - n:end]))
-        for end, n in zip(np.cumsum(n_links).tolist(), n_links.tolist()):
-            self.links.append(links[end - n:end].tobytes())
+            known, counts, best = self._made_of[2]
+            at = np.searchsorted(known, links)
+            counts, best = counts[at], best[at]
+        n_groups = np.bincount(word_a[np.diff(group_a, prepend=-1) > 0], minlength=n)
+        sizes = [np.bincount(word_a, minlength=n), np.bincount(word_b, minlength=n), n_groups, n_links,
+                 np.bincount(owner, best, n), np.bincount(owner, counts, n)]
+        self._new_sizes.append(np.stack(sizes, 1).astype(np.int64))
         self._numbers.update(zip(words, range(len(self._numbers), len(self.groups))))
-        self._kept += sum(map(len, words)) + 20 * len(words)
+        self._kept += len(text) + 19 * n
 
     def words(self, texts: Iterable[str | None]) -> list[list[int]]:
-        """The word numbers of each text; they hold until the next call."""
+        """The word numbers of each text, none if it is not sound; they hold until the next call."""
         if self._kept > KEPT_CHARACTERS:
             self._forget()
-        split = [[" " + word for word in _word.split(text)] if text else [] for text in texts]
-        new = {word for text in split for word in text}.difference(self._numbers)
-        if new:
-            self._learn(sorted(new))
-        return [[*map(self._numbers.__getitem__, text)] for text in split]
-
-    def sound(self, words: list[int]) -> bool:
-        return bool(words) and self.sizes[words, 0].min() >= 0
+        split = [_word.split(text) if text else [] for text in texts]
+        new, plain = set(chain.from_iterable(split)).difference(self._numbers), []
+        for word in sorted(new):
+            if word[0].isspace() or word[-1].isspace():  # would merge with its neighbours' spaces
+                self._learn([word])
+            else:
+                plain.append(word)
+        for start in range(0, len(plain), LEARNED_WORDS):
+            self._learn(plain[start:start + LEARNED_WORDS])
+        self.sizes, self._new_sizes = np.concatenate([self.sizes, *self._new_sizes]), []
+        numbers = [[*map(self._numbers.__getitem__, text)] for text in split]
+        return [own if self.unsound.isdisjoint(own) else [] for own in numbers] if self.unsound else numbers
 
 
 def _share(spark: SparkSession, byte_path: str, piece_path: str, counted: tuple | None = None) -> Broadcast:
@@ -168,7 +186,7 @@ def count_links(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
         for batch in batches:
             found = []
             for words in aligner.words(batch["text"]):
-                if aligner.sound(words):
+                if words:
                     found.append(np.unique(np.frombuffer(b"".join(map(aligner.links.__getitem__, set(words))), np.int64)))
             links, n = np.unique(np.concatenate(found), return_counts=True) if found else np.zeros((2, 0), np.int64)
             yield pd.DataFrame({"link": links, "n": n})
@@ -208,7 +226,6 @@ def align_documents(docs: DataFrame, byte_path: str, piece_path: str, shared_lin
         aligner = shared.value
         rows = []
         for words in aligner.words(texts):
-            words = words if aligner.sound(words) else []
             links = np.frombuffer(b"".join(map(aligner.links.__getitem__, words)), np.int64) if joined else None
             rows.append((";".join(map(aligner.groups.__getitem__, words)), *aligner.sizes[words].sum(0).tolist(), links))
         return pd.DataFrame(rows, columns=["groups", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "links"])

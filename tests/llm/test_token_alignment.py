@@ -66,7 +66,7 @@ def test_words_are_forgotten_when_there_are_many(spark, monkeypatch):
         aligner = token_alignment.Aligner(a.read(), b.read(), None)
     for text, expected in zip(TEXTS, by_hand(TEXTS)):
         [words] = aligner.words([text])
-        assert ";".join(aligner.groups[w] for w in words if aligner.sound(words)) == expected[0]
+        assert ";".join(aligner.groups[w] for w in words) == expected[0]
 
 
 def test_job_returns_digests_and_takes_no_documents(spark, tmp_path):
