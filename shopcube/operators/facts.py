@@ -19,9 +19,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopcube.functions.columns import first_reason, instant
+from shopcube.functions.columns import first_reason, instant, too_long
 from shopcube.session import materialize
 
+ORDER_ID_LIMIT = 20
+
 
 def _day(ts: str) -> Column:
     return F.to_date(F.col(ts))
@@ -63,13 +65,13 @@ def order_calls(calls: DataFrame) -> DataFrame:
 
 
 def judge_orders(bound: DataFrame) -> DataFrame:
-    """Reasons in order: missing product, missing customer, a null order id
-    (``invalid``: a fact needs its key), null amount, and finally a repeat of
-    an order id already accepted earlier."""
+    """Reasons in order: missing product, missing customer, an order id that is
+    null or too long (``invalid``: it is the fact's key), null amount, and
+    finally a repeat of an order id already accepted earlier."""
     pre = bound.withColumn("reason", first_reason(
         (F.col("product_dim_id").isNull(), "missing_product"),
         (F.col("customer_dim_id").isNull(), "missing_customer"),
-        (F.col("order_id").isNull(), "invalid"),
+        (F.col("order_id").isNull() | too_long("order_id", ORDER_ID_LIMIT), "invalid"),
         (F.col("amount").isNull(), "null_amount"),
     ))
     first = pre.where(F.col("reason").isNull()).groupBy("order_id").agg(

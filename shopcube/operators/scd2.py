@@ -7,9 +7,9 @@ city, a product's price).  Calls apply in the order of ``logged_at`` then
 
 * ``invalid``     - a required value is null or a text is too long;
 * ``key_exists``  - an add for a key that already has a current version;
-* ``unknown_key`` - an update for a key with no current version yet;
+* ``unknown_key`` - an update for a null key or one with no current version yet;
+* no-op           - an update to the value the key already has, at any time;
 * ``not_later``   - an update not later than the current version's start;
-* no-op           - an update to the value the key already has;
 * accepted        - an add, or an update that closes the current version at
                     its instant and opens a new one there.
 
@@ -17,7 +17,8 @@ The replay here is set-based.  Every business key has exactly one accepted
 add (its first valid one); the updates after it are grouped by instant.  The
 outcome of a group depends only on the value the key holds when the group
 starts: updates equal to it are no-ops, the first that differs opens a
-version, and every later update at the same instant is ``not_later``.  A
+version, and later updates at the same instant to yet another value are
+``not_later``.  A
 group whose updates all carry one value therefore always ends on that
 value, whatever came before, so the value entering the next group is known
 without looking further back.  Only runs of same-instant groups carrying
@@ -60,14 +61,14 @@ CUSTOMERS = Dimension(
     key="customer_id", add_kind="add_customer", update_kind="update_city",
     attributes=("name", "email", "city"), tracked="city",
     required=("customer_id", "name"), long_texts=("name", "email", "city"),
-    update_required=("customer_id",),
+    update_required=(),
 )
 
 PRODUCTS = Dimension(
     key="product_id", add_kind="add_product", update_kind="update_price",
     attributes=("name", "category", "price"), tracked="price",
     required=("product_id", "name", "price"), long_texts=("name", "category"),
-    update_required=("product_id", "price"),
+    update_required=("price",),
 )
 
 
@@ -167,8 +168,11 @@ def _settle_groups(groups: DataFrame, dim: Dimension) -> DataFrame:
         "_enter", F.coalesce("_start", "_before")).drop("_before")
 
 
-def replay_dimension(log: DataFrame, dim: Dimension) -> Replay:
-    """Full version history of one dimension from its adds and updates."""
+def replay_dimension(log: DataFrame, dim: Dimension, numbered: bool = True) -> Replay:
+    """Full version history of one dimension from its adds and updates.
+
+    Versions are numbered in the order they were opened or, unless ``numbered``,
+    take the ``seq`` of the call that opened them as their id."""
     calls = distinct_calls(log)
     adds, add_rejects = _accepted_adds(calls, dim)
     v = dim.tracked
@@ -182,13 +186,14 @@ def replay_dimension(log: DataFrame, dim: Dimension) -> Replay:
     if v in dim.long_texts:
         invalid = invalid | F.coalesce(too_long(v, TEXT_LIMIT), F.lit(False))
     updates = updates.withColumn("reason", first_reason(
-        (invalid, "invalid"),
         (F.col("_add_t").isNull() | _before(F.col("logged_at"), F.col("seq"),
                                             F.col("_add_t"), F.col("_add_s")), "unknown_key"),
+        (invalid, "invalid"),
+        ((F.col("logged_at") == F.col("_add_t")) & F.col(v).eqNullSafe(F.col("_add_value")), "noop"),
         (F.col("logged_at") == F.col("_add_t"), "not_later"),
     ))
     updates = materialize(updates)
-    early_rejects = updates.where(F.col("reason").isNotNull()).select("seq", "kind", "reason")
+    early_rejects = updates.where("reason <> 'noop'").select("seq", "kind", "reason")
     live = updates.where(F.col("reason").isNull()).drop("reason")
 
     # Per (key, instant): the first value and the first value that differs from it.
@@ -208,26 +213,29 @@ def replay_dimension(log: DataFrame, dim: Dimension) -> Replay:
         F.col("logged_at") == F.col("_first_t"), F.struct(F.col("_add_value").alias(v)))
     ).drop("_first_t")
     settled = _settle_groups(groups.drop("_d"), dim).select(
-        dim.key, "logged_at", "_enter", "_first", "_first_seq", "_other_seq")
+        dim.key, "logged_at", "_enter", "_first", "_first_seq", "_other", "_other_seq")
 
     judged = materialize(live.join(settled.drop("_first"), [dim.key, "logged_at"]).withColumn(
         "_outcome",
         F.when(~F.col(f"_enter.{v}").eqNullSafe(F.col("_first")),
-               F.when(F.col("seq") == F.col("_first_seq"), "opens").otherwise("not_later"))
+               F.when(F.col("seq") == F.col("_first_seq"), "opens")
+               .when(F.col("_differs"), "not_later").otherwise("noop"))
         .when(F.col("_other_seq").isNull(), "noop")
         .when(F.col("seq") < F.col("_other_seq"), "noop")
         .when(F.col("seq") == F.col("_other_seq"), "opens")
+        .when(F.col(v).eqNullSafe(F.col(f"_other.{v}")), "noop")
         .otherwise("not_later")))
     late_rejects = judged.where(F.col("_outcome") == "not_later").select(
         "seq", "kind", F.lit("not_later").alias("reason"))
-    noops = judged.where(F.col("_outcome") == "noop").select("seq", "kind")
+    noops = judged.where(F.col("_outcome") == "noop").select("seq", "kind") \
+        .unionByName(updates.where("reason = 'noop'").select("seq", "kind"))
     carried = [a for a in dim.attributes if a != v]
     opened = judged.where(F.col("_outcome") == "opens").select(dim.key, v, *POSITION).join(
         adds.select(dim.key, *carried), dim.key)
     all_versions = adds.select(dim.key, *dim.attributes, *POSITION).unionByName(
         opened.select(dim.key, *dim.attributes, *POSITION))
-    numbered = dense_ids(all_versions, list(POSITION), "id")
-    history = materialize(next_in_key(numbered, dim.key, list(POSITION), "logged_at",
+    with_ids = dense_ids(all_versions, list(POSITION), "id") if numbered else all_versions.withColumn("id", F.col("seq"))
+    history = materialize(next_in_key(with_ids, dim.key, list(POSITION), "logged_at",
                                       "end_date", month_slice("logged_at")))
     versions = history.select(
         "id", dim.key, *dim.attributes, F.col("logged_at").alias("start_date"), "end_date",

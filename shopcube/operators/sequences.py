@@ -36,6 +36,18 @@ def previous_in_key(df: DataFrame, key: str, order: list[str], value: str, out:
     ).drop("_slice", "_pos", "_outside")
 
 
+def running_max(df: DataFrame, order: str, value: str, out: str, slice_rows: int = 100_000) -> DataFrame:
+    """Add ``out``: the largest ``value`` up to each row by ``order``, a whole-number
+    column with few gaps.  The rows are cut into slices of ``slice_rows`` numbers."""
+    sliced = df.withColumn("_slice", F.floor(F.col(order) / slice_rows))
+    upto = Window.partitionBy("_slice").orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    before = sliced.groupBy("_slice").agg(F.max(value).alias("_most")) \
+        .select("_slice", F.max("_most").over(earlier).alias("_before"))
+    return sliced.withColumn("_within", F.max(value).over(upto)).join(before, "_slice") \
+        .withColumn(out, F.greatest("_within", "_before")).drop("_slice", "_within", "_before")
+
+
 def next_in_key(df: DataFrame, key: str, order: list[str], value: str, out: str,
                 slice_col: Column) -> DataFrame:
     """Add ``out``: ``value`` of the next row of the same key by ``order``."""

@@ -26,10 +26,10 @@ cust_state(k, rn, seq, has_cur, cur_start, cur_city, cur_name, cur_email, outcom
                        THEN 'invalid'
                    WHEN c.kind = 'add_customer' AND s.has_cur THEN 'key_exists'
                    WHEN c.kind = 'add_customer' THEN 'opens'
-                   WHEN length(c.city) > 100 THEN 'invalid'
                    WHEN NOT s.has_cur THEN 'unknown_key'
-                   WHEN c.logged_at <= s.cur_start THEN 'not_later'
+                   WHEN length(c.city) > 100 THEN 'invalid'
                    WHEN c.city IS NOT DISTINCT FROM s.cur_city THEN 'noop'
+                   WHEN c.logged_at <= s.cur_start THEN 'not_later'
                    ELSE 'opens'
                END AS outcome
         FROM cust_state s JOIN cust_calls c ON c.k = s.k AND c.rn = s.rn + 1
@@ -72,10 +72,10 @@ prod_state(k, rn, seq, has_cur, cur_start, cur_price, cur_name, cur_category, ou
                        THEN 'invalid'
                    WHEN c.kind = 'add_product' AND s.has_cur THEN 'key_exists'
                    WHEN c.kind = 'add_product' THEN 'opens'
-                   WHEN c.price IS NULL THEN 'invalid'
                    WHEN NOT s.has_cur THEN 'unknown_key'
-                   WHEN c.logged_at <= s.cur_start THEN 'not_later'
+                   WHEN c.price IS NULL THEN 'invalid'
                    WHEN c.price = s.cur_price THEN 'noop'
+                   WHEN c.logged_at <= s.cur_start THEN 'not_later'
                    ELSE 'opens'
                END AS outcome
         FROM prod_state s JOIN prod_calls c ON c.k = s.k AND c.rn = s.rn + 1
@@ -108,7 +108,7 @@ order_calls AS (
 order_checked AS (
     SELECT *, CASE WHEN product_dim_id IS NULL THEN 'missing_product'
                    WHEN customer_dim_id IS NULL THEN 'missing_customer'
-                   WHEN order_id IS NULL THEN 'invalid'
+                   WHEN order_id IS NULL OR length(order_id) > 20 THEN 'invalid'
                    WHEN amount IS NULL THEN 'null_amount' END AS pre_reason
     FROM order_calls
 ),
@@ -130,7 +130,7 @@ rejected_calls AS (
     SELECT c.seq, c.kind, s.outcome FROM prod_state s JOIN prod_calls c USING (k, rn)
     WHERE s.outcome IN ('invalid', 'key_exists', 'unknown_key', 'not_later')
     UNION ALL
-    SELECT seq, kind, 'invalid' FROM calls
+    SELECT seq, kind, CASE WHEN kind LIKE 'add_%' THEN 'invalid' ELSE 'unknown_key' END FROM calls
     WHERE kind IN ('add_customer', 'update_city') AND customer_id IS NULL
        OR kind IN ('add_product', 'update_price') AND product_id IS NULL
     UNION ALL

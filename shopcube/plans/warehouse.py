@@ -78,15 +78,16 @@ def write_warehouse(spark: SparkSession, out_dir: str, wh: Warehouse) -> int:
     }, meta={"job": "warehouse_replay"})
 
 
-def bound_orders(facts: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Every fact with its bound customer and product versions, nine columns."""
+def bound_orders(facts: DataFrame, customers: DataFrame, products: DataFrame, *more: str) -> DataFrame:
+    """Every fact with its bound customer and product versions, nine columns,
+    and those columns of ``facts`` named by ``more``."""
     c = customers.select(F.col("id").alias("customer_dim_id"), "customer_id",
                          F.col("name").alias("customer_name"), F.col("city").alias("customer_city"))
     p = products.select(F.col("id").alias("product_dim_id"), "product_id",
                         F.col("name").alias("product_name"), F.col("price").alias("product_price"))
     return facts.join(c, "customer_dim_id").join(p, "product_dim_id").select(
         "order_id", "order_date", "customer_id", "customer_name", "customer_city",
-        "product_id", "product_name", "product_price", "amount",
+        "product_id", "product_name", "product_price", "amount", *more,
     )
 
 
@@ -196,15 +197,14 @@ class DocumentTable:
         versions = snapshots.committed_versions(self.spark, self.base)
         if not versions:
             return None, {}
-        full = [v for v in versions if self._meta(v).get("full")]
-        live = [v for v in versions if not full or v >= full[-1]]
-        parts = None
-        for version in live:
-            docs = snapshots.read(self.spark, self.base, "documents", version, fmt="json",
-                                  schema=schemas.ORDER_DOCUMENTS) \
-                .withColumn("_version", F.lit(version))
-            parts = docs if parts is None else parts.unionByName(docs)
-        newest = parts.groupBy("order_id").agg(
+        paths = []
+        for version in reversed(versions):
+            paths.append(snapshots.table_path(self.spark, self.base, version, "documents"))
+            if self._meta(version).get("full"):
+                break
+        version = F.regexp_extract("_metadata.file_path", r"/v=(\d+)/documents-[^/]*/[^/]*$", 1).cast("long")
+        parts = self.spark.read.schema(schemas.ORDER_DOCUMENTS).options(**snapshots.JSON_OPTIONS).json(paths)
+        newest = parts.withColumn("_version", version).groupBy("order_id").agg(
             F.max_by(F.struct(*DOCUMENT_COLUMNS), "_version").alias("_doc"))
         return newest.select("_doc.*"), self._meta(versions[-1])
 

@@ -19,6 +19,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,6 +68,10 @@ def committed_versions(spark: SparkSession, base: str, after: int = 0) -> list[i
             if v > after and storage.exists(spark, f"{version_path(base, v)}/{MARKER}")]
 
 
+def is_committed(spark: SparkSession, base: str, version: int) -> bool:
+    return storage.exists(spark, f"{version_path(base, version)}/{MARKER}")
+
+
 def version_path(base: str, version: int) -> str:
     return f"{base}/v={version}"
 
@@ -86,11 +91,14 @@ def commit(spark: SparkSession, base: str, tables: dict[str, DataFrame],
         return version
     path = version_path(base, version)
     attempt = uuid.uuid4().hex[:8]
-    folders = {}
-    for name, df in tables.items():
-        folders[name] = f"{name}-{attempt}"
-        df.write.mode("errorifexists").format(fmt).options(**_options(fmt)) \
+    folders = {name: f"{name}-{attempt}" for name in tables}
+
+    def write(name: str) -> None:
+        tables[name].write.mode("errorifexists").format(fmt).options(**_options(fmt)) \
             .save(f"{path}/{folders[name]}")
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(write, tables))
     record = {**(meta or {}), "_tables": folders}
     storage.touch(spark, f"{path}/{MARKER}", json.dumps(record, sort_keys=True))
     return version

@@ -1,13 +1,11 @@
 """Dimensions and point-in-time facts kept current from a streaming log.
 
-Each micro-batch of log rows is added to the stored log (a resent row, same
-``seq``, is kept once) and the warehouse is replayed from the stored log, so
-a late row takes its ``logged_at`` place even when later calls were already
-applied, and every fact is re-bound to the versions current at its call.
-Version ids are numbered in creation order across all keys, so a late row
-can renumber every later version; replaying from the log is what keeps ids
-exact.  Dimensions, facts and rejected calls are committed together as the
-snapshot of the batch number; the checkpoint resumes after a stop.
+Each micro-batch is one load of a :class:`StoredWarehouse`: only the histories it
+touches are replayed, so a batch costs its own size, and a late row takes its
+``logged_at`` place even when later calls were already applied.  The load carries
+the batch's number, so a retried batch changes nothing, and the checkpoint resumes
+after a stop.  ``StoredWarehouse.compact`` folds the batches so far into one; run
+it now and then.
 """
 
 from __future__ import annotations
@@ -15,35 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shopcube.plans import warehouse
-from shopcube.sources import snapshots
+from shopcube.plans.warehouse_store import StoredWarehouse
 
 
 def start(spark: SparkSession, log_stream: DataFrame, state_dir: str, checkpoint_dir: str,
           available_now: bool = True, interval: str = "4 seconds") -> StreamingQuery:
-    log_dir = f"{state_dir}/log"
-    tables_dir = f"{state_dir}/warehouse"
-
     def apply(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        if snapshots.latest_version(session, tables_dir) is not None and \
-                snapshots.meta(session, tables_dir,
-                               snapshots.latest_version(session, tables_dir)).get("batch", -1) >= batch_id:
-            return
-        previous = snapshots.latest_version(session, log_dir)
-        log = batch if previous is None else snapshots.read(session, log_dir, "log").unionByName(batch)
-        log = log.dropDuplicates(["seq"])
-        snapshots.commit(session, log_dir, {"log": log}, version=batch_id + 1)
-        stored = snapshots.read(session, log_dir, "log", batch_id + 1)
-        replayed = warehouse.replay(stored)
-        rejected = (replayed.customers.rejected.unionByName(replayed.products.rejected)
-                    .unionByName(replayed.order_rejects))
-        snapshots.commit(session, tables_dir, {
-            "dim_customers": replayed.customers.versions,
-            "dim_products": replayed.products.versions,
-            "fact_orders": replayed.facts,
-            "rejected_calls": rejected,
-        }, meta={"batch": batch_id}, version=batch_id + 1)
+        StoredWarehouse(batch.sparkSession, state_dir).load(batch, batch_id + 1)
 
     writer = log_stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
@@ -52,4 +28,4 @@ def start(spark: SparkSession, log_stream: DataFrame, state_dir: str, checkpoint
 
 
 def current_facts(spark: SparkSession, state_dir: str) -> DataFrame:
-    return snapshots.read(spark, f"{state_dir}/warehouse", "fact_orders")
+    return StoredWarehouse(spark, state_dir).facts(numbered=True).drop("logged_at")

@@ -50,21 +50,19 @@ def replay(log: pd.DataFrame):
             ent, field = ("customer", "city") if kind == "update_city" else ("product", "price")
             key = r["customer_id"] if ent == "customer" else r["product_id"]
             value = r[field]
-            bad = key is None or (field == "city" and _long(value, 100)) or (
-                field == "price" and value is None)
-            if bad:
-                rejected.append((seq, kind, "invalid"))
-                continue
-            if key not in current[ent]:
+            if key is None or key not in current[ent]:
                 rejected.append((seq, kind, "unknown_key"))
                 continue
-            cur = versions[ent][current[ent][key]]
-            if not t > cur["start"]:
-                rejected.append((seq, kind, "not_later"))
+            if value is None and field == "price" or field == "city" and _long(value, 100):
+                rejected.append((seq, kind, "invalid"))
                 continue
+            cur = versions[ent][current[ent][key]]
             if cur[field] == value:
                 noops.append((seq, kind))
                 continue
+            if not t > cur["start"]:
+                rejected.append((seq, kind, "not_later"))
+                continue
             cur["end"] = t
             new = dict(cur, start=t, end=None, seq=seq)
             new[field] = value
@@ -77,7 +75,7 @@ def replay(log: pd.DataFrame):
                 rejected.append((seq, kind, "missing_product"))
             elif c is None:
                 rejected.append((seq, kind, "missing_customer"))
-            elif r["order_id"] is None:
+            elif r["order_id"] is None or _long(r["order_id"], 20):
                 rejected.append((seq, kind, "invalid"))
             elif r["amount"] is None:
                 rejected.append((seq, kind, "null_amount"))
