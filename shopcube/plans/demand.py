@@ -15,7 +15,7 @@ from shopcube import schemas
 from shopcube.functions.columns import instant
 from shopcube.operators import demand as ops
 from shopcube.plans import incremental
-from shopcube.session import run_dir
+from shopcube.session import materialize, run_dir
 from shopcube.sources import feed, tables
 
 
@@ -96,6 +96,32 @@ def category_peak_hours_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return category_peak_hours(ops.demand_cube(baskets(spark, tables_dir)))
 
 
+def category_affinity(rows: DataFrame) -> DataFrame:
+    """How often two categories share a basket, against chance (``lift``).
+
+    Every basket makes its pairs of category numbers, which are summed up before the
+    shuffle.  Number 0 is in every basket, so its pairs count baskets by category."""
+    names = sorted(ops.category_columns(rows))
+    held = F.array_compact(F.array(F.lit(0), *[F.when(ops.quoted(c) > 0, i) for i, c in enumerate(names, 1)]))
+    pairs = materialize(
+        rows.select(held.alias("held")).select(F.posexplode("held").alias("at", "a"), "held")
+        .select("a", F.explode(F.expr("slice(held, at + 1, size(held))")).alias("b"))
+        .groupBy("a", "b").agg(F.count("*").alias("n")))
+    total = pairs.where("b = 0").select(F.max("n")).first()[0]
+    own = pairs.where("a = 0")
+    both = pairs.where("a > 0 and a <> b").join(own.select(F.col("b").alias("a"), F.col("n").alias("baskets_a")), "a") \
+        .join(own.select("b", F.col("n").alias("baskets_b")), "b")
+    name = F.array(*map(F.lit, names))
+    chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
+    return both.select(
+        name[F.col("a") - 1].alias("category_a"), name[F.col("b") - 1].alias("category_b"), "baskets_a", "baskets_b",
+        F.col("n").alias("baskets_both"), (F.col("n").cast("double") * F.lit(total) / chance).alias("lift"))
+
+
+def category_affinity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return category_affinity(baskets(spark, tables_dir))
+
+
 # Published outputs and incremental runs ------------------------------------
 
 FIRST_RUN = dt.datetime(2025, 3, 2)
@@ -139,17 +165,20 @@ def unprocessed_days_job(spark: SparkSession, tables_dir: str, mark: int = DEFAU
         baskets(spark, tables_dir).select("feed_day", "landed_at"), mark, as_of)
 
 
-def demand_incremental_run_job(spark: SparkSession, tables_dir: str,
-                               first_run: dt.datetime = FIRST_RUN,
-                               last_run: dt.datetime = LAST_RUN) -> DataFrame:
-    """Run the incremental job at every midnight, each run seeing the rows
-    landed by then, and return the stored cube after the last run."""
-    store = incremental.IncrementalCube(spark, run_dir(spark, "demand_incremental_run"))
-    rows = baskets(spark, tables_dir)
+def run_on_schedule(store: incremental.IncrementalCube, rows: DataFrame, first_run: dt.datetime, last_run: dt.datetime) -> None:
+    """Run the incremental job at every midnight, each run seeing the rows landed by then."""
     run_at = first_run
     while run_at <= last_run:
         store.run(rows.where(F.col("landed_at") <= instant(run_at)))
         run_at += dt.timedelta(days=1)
+
+
+def demand_incremental_run_job(spark: SparkSession, tables_dir: str,
+                               first_run: dt.datetime = FIRST_RUN,
+                               last_run: dt.datetime = LAST_RUN) -> DataFrame:
+    """The stored cube after the last of the scheduled incremental runs."""
+    store = incremental.IncrementalCube(spark, run_dir(spark, "demand_incremental_run"))
+    run_on_schedule(store, baskets(spark, tables_dir), first_run, last_run)
     return store.cube()
 
 

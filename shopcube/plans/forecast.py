@@ -13,6 +13,7 @@ import json
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopcube import schemas
 from shopcube.operators import demand as demand_ops
@@ -102,6 +103,31 @@ def forecast_refresh(spark: SparkSession, incremental_dir: str, full_dir: str,
     return PredictionTable(spark, table_dir).publish(ops.keyed_predictions(predictions))
 
 
+def holdout_error(early: DataFrame, later: DataFrame) -> DataFrame:
+    """The errors of a forest trained on the cube ``early`` over the rows of ``later``.
+
+    ``baseline_rmse`` is the error of always predicting the mean of the training rows.
+    Nothing is saved, so the live model stays as it is."""
+    train, holdout = (ops.training_rows(cube)[0] for cube in (early.cache(), later))
+    known = train.agg(F.count("*").alias("training_rows"), F.avg("items_count").alias("mean"))
+    n, mean = known.first()
+    scored = ops.predict(ops.train_forest(early)[0], holdout).join(holdout, ops.KEYS) if n else \
+        holdout.withColumn("prediction", F.lit(None).cast("double"))
+    off = F.col("prediction") - F.col("items_count")
+    return scored.agg(
+        F.lit(n).cast("long").alias("training_rows"), F.count("*").alias("holdout_rows"),
+        F.sqrt(F.avg(off * off)).alias("rmse"), F.avg(F.abs(off)).alias("mae"),
+        F.sqrt(F.avg(F.pow(F.col("items_count") - F.lit(mean), 2))).alias("baseline_rmse"))
+
+
+def with_trained_items(predictions: DataFrame, cube: DataFrame) -> DataFrame:
+    """The predicted cells of ``cube``'s grid beside what the model learned of them."""
+    key = ops.prediction_key(*ops.KEYS)
+    return ops.prediction_grid(cube).withColumn("key", key).join(predictions, "key").join(
+        ops.training_rows(cube)[0].withColumnRenamed("items_count", "trained_items"), ops.KEYS, "left").select(
+        *ops.KEYS, "trained_items", "value")
+
+
 # Jobs over a tables folder -------------------------------------------------
 
 def _cube(spark, tables_dir) -> DataFrame:
@@ -164,3 +190,18 @@ def forecast_refresh_job(spark, tables_dir):
     inc, full = _stored_cube_dirs(spark, tables_dir, "forecast_refresh")
     base = inc.rsplit("/", 1)[0]
     return forecast_refresh(spark, inc, full, f"{base}/models", f"{base}/predictions")
+
+
+def forecast_holdout_error_job(spark, tables_dir, first_later_day=14):
+    rows = demand.baskets(spark, tables_dir)
+    return holdout_error(demand_ops.demand_cube(rows.where(F.col("feed_day") < first_later_day)),
+                         demand_ops.demand_cube(rows.where(F.col("feed_day") >= first_later_day)))
+
+
+def incremental_forecast_run_job(spark, tables_dir):
+    """Bring the incremental cube up to date, retrain from it and republish."""
+    inc, full = _stored_cube_dirs(spark, tables_dir, "incremental_forecast_run")
+    demand.run_on_schedule(IncrementalCube(spark, inc), demand.baskets(spark, tables_dir), demand.FIRST_RUN, demand.LAST_RUN)
+    base = inc.rsplit("/", 1)[0]
+    predictions = forecast_refresh(spark, inc, full, f"{base}/models", f"{base}/predictions")
+    return with_trained_items(predictions, latest_cube(spark, inc, full))

@@ -72,6 +72,18 @@ def delivery_lead_days(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
         F.count(F.when(F.col("days") < 0, 1)).alias("early"))
 
 
+def customer_retention(orders: DataFrame) -> DataFrame:
+    """How many customers of each month of first orders order again, by months since.
+
+    Orders are first reduced to one row per customer and month."""
+    months = orders.where(F.col("order_date").isNotNull()).select(
+        "customer_id", F.trunc("order_date", "month").alias("month")).distinct()
+    first = months.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    since = F.months_between("month", "cohort_month").cast("int")
+    return months.join(first, "customer_id").groupBy("cohort_month", since.alias("months_since")).agg(
+        F.count("*").alias("customers"))
+
+
 def orders_per_customer(orders: DataFrame) -> DataFrame:
     """Order count and non-null spend per customer_id (one row per customer)."""
     return orders.groupBy("customer_id").agg(
@@ -153,6 +165,10 @@ def repeat_customers_job(spark, tables_dir, min_orders=2):
                             _load(spark, tables_dir, "shop_orders"), min_orders)
 
 
+def customer_retention_job(spark, tables_dir):
+    return customer_retention(_load(spark, tables_dir, "shop_orders"))
+
+
 def top_category_job(spark, tables_dir):
     return top_category(_load(spark, tables_dir, "shop_orders"))
 

@@ -85,7 +85,7 @@ def replay(log: pd.DataFrame):
                 seen_orders.add(r["order_id"])
                 facts.append(dict(order_id=r["order_id"], product_dim_id=None,
                                   customer_dim_id=None, _p=p, _c=c,
-                                  order_date=r["order_date"] or t, amount=r["amount"]))
+                                  order_date=r["order_date"] or t, amount=r["amount"], logged_at=t))
         else:
             rejected.append((seq, kind, "invalid"))
     # ids follow creation order, which is the list order

@@ -116,3 +116,35 @@ def test_training_prefers_the_incremental_cube_and_keeps_what_it_sets_aside(spar
     assert (summary.training_rows, summary.label_min, summary.label_max) == (7, 5, 5)
     left = forecast.ModelStore(spark, models).set_aside().collect()
     assert [(r.day_of_week, r.hour_of_day, r.category) for r in left] == [(None, 9, "bread")]
+
+
+def test_holdout_error(spark, small_dir):
+    from shopcube.plans.demand import baskets
+    rows = baskets(spark, small_dir)
+    early, later = (demand_ops.demand_cube(rows.where(days)) for days in ("feed_day < 14", "feed_day >= 14"))
+    [row] = forecast.holdout_error(early, later).collect()
+    known = [r.items_count for r in early.dropna().collect()]
+    model, _ = ops.train_forest(early)
+    off = [(r.prediction - r.items_count, sum(known) / len(known) - r.items_count)
+           for r in model.transform(later.dropna()).collect()]
+    rmse = lambda errors: (sum(e * e for e in errors) / len(errors)) ** 0.5
+    assert (row.training_rows, row.holdout_rows) == (len(known), len(off))
+    assert row.rmse == pytest.approx(rmse([o for o, _ in off]))
+    assert row.baseline_rmse == pytest.approx(rmse([b for _, b in off]))
+    assert row.mae == pytest.approx(sum(abs(o) for o, _ in off) / len(off))
+    assert row.mae <= row.rmse < row.baseline_rmse
+    assert tuple(forecast.holdout_error(early, later.limit(0)).first()) == (len(known), 0, None, None, None)
+    assert tuple(forecast.holdout_error(early.limit(0), later).first()) == (0, len(off), None, None, None)
+
+
+def test_incremental_forecast_prefers_the_incremental_cube(spark, small_dir, monkeypatch):
+    import datetime as dt
+
+    from shopcube.plans import demand
+    monkeypatch.setattr(demand, "LAST_RUN", dt.datetime(2025, 3, 6))  # a few runs only
+    rows = forecast.incremental_forecast_run_job(spark, small_dir).collect()
+    cube = demand.demand_incremental_run_job(spark, small_dir, last_run=demand.LAST_RUN).dropna().collect()
+    known = {(r.day_of_week, r.hour_of_day, r.category): r.items_count for r in cube}
+    assert {tuple(r)[:3]: r.trained_items for r in rows if r.trained_items is not None} == known
+    assert len(rows) == 7 * 24 * len({k[2] for k in known})
+    assert all(min(known.values()) <= r.value <= max(known.values()) for r in rows)
