@@ -3,7 +3,7 @@
 BPE never merges across words, so a text's ids are its words' ids in order.
 Spark splits all texts and counts the distinct words; each frequent word is
 encoded once, and texts take their words' ids by position from that table.
-Decoding joins each id with its piece of bytes.
+Decoding looks each id up in the table of pieces that every task holds.
 """
 
 from __future__ import annotations
@@ -28,8 +28,11 @@ PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 TABLE_WORDS = 100_000
 #: A space before one of these characters always starts a new BPE word, so a
 #: text can be cut there without changing its ids.
-_CUT = " (?=[!-~\u00a1-\u024f])"
-_cut, _other_space = re.compile(_CUT), re.compile(" (?![!-~\u00a1-\u024f])")
+_STARTS = "[!-~\u00a1-\u167f\u3001-\ud7ff]"
+_CUT = f" (?={_STARTS})"
+_cut, _other_space = re.compile(_CUT), re.compile(f" (?!{_STARTS})")
+#: Longer words are encoded where they occur and not kept.
+KEPT_LENGTH = 64
 
 
 class Vocabulary(dict):
@@ -43,6 +46,7 @@ class Vocabulary(dict):
         import tiktoken
 
         super().__init__(table or {})
+        self._content = content
         parsed = json.loads(content)
         special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -54,12 +58,16 @@ class Vocabulary(dict):
         self._encoding = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
         self._room = len(self) + self.KEPT
 
+    def __reduce__(self) -> tuple:
+        # a Python worker that gets a shared vocabulary sets up its own, once
+        return Vocabulary, (self._content, dict(self))
+
     def _encode(self, text: str) -> bytes:
         return np.array(self._encoding.encode(text, allowed_special="all"), np.int32).tobytes()
 
     def __missing__(self, word: str) -> bytes:
         ids = self._encode(word)
-        if len(self) < self._room:
+        if len(self) < self._room and len(word) <= KEPT_LENGTH:
             self[word] = ids
         return ids
 
@@ -79,28 +87,17 @@ class Vocabulary(dict):
 def frequent_words(docs: DataFrame, limit: int = TABLE_WORDS) -> DataFrame:
     """The ``limit`` most frequent distinct words of all texts, with counts."""
     words = F.explode(F.split("text", _CUT))
-    return (docs.select(words.alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+    return (docs.select(words.alias("word")).where(F.length("word") <= KEPT_LENGTH).groupBy("word").agg(F.count("*").alias("n"))
             .where("n > 1").orderBy(F.desc("n"), "word").limit(limit))
 
 
-_loaded: dict[int, Vocabulary] = {}
-
-
-def _vocabulary(shared: Broadcast) -> Vocabulary:
-    """The shared vocabulary and word table, set up once in each Python worker."""
-    if id(shared) not in _loaded:
-        _loaded.clear()
-        _loaded[id(shared)] = Vocabulary(*shared.value)
-    return _loaded[id(shared)]
-
-
 def share_vocabulary(docs: DataFrame, vocabulary_path: str, limit: int = TABLE_WORDS) -> Broadcast:
     """Encode the most frequent words of ``docs`` once and give the table to all tasks."""
     with open(vocabulary_path, encoding="utf-8") as f:
         content = f.read()
-    vocabulary = Vocabulary(content)
+    one_by_one = Vocabulary(content)
     words = (" " + row.word for row in frequent_words(docs, limit).toLocalIterator())
-    return docs.sparkSession.sparkContext.broadcast((content, {word: vocabulary[word] for word in words}))
+    return docs.sparkSession.sparkContext.broadcast(Vocabulary(content, {word: one_by_one[word] for word in words}))
 
 
 def encode_documents(docs: DataFrame, vocabulary_path: str, decode: bool = False) -> DataFrame:
@@ -115,7 +112,7 @@ def encode_documents(docs: DataFrame, vocabulary_path: str, decode: bool = False
 
     @F.pandas_udf("ids array<int>, decoded string")
     def encoded(texts: pd.Series) -> pd.DataFrame:
-        vocabulary = _vocabulary(shared)
+        vocabulary = shared.value
         ids = [vocabulary.encode(text) if text else np.zeros(0, np.int32) for text in texts]
         return pd.DataFrame({"ids": ids, "decoded": [vocabulary.decode(i) for i in ids] if decode else None})
 

@@ -34,7 +34,10 @@ ARTICLE = {"article", "main"}
 MARKS = set("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent
 contentinfo cookie cookies copyright dialog disclaimer disqus footer form gdpr header login masthead menu modal nav
 navbar navigation newsletter notice notices pager pagination popup promo promoted promotion recommended related replies
-reply respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split())
+reply respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget
+adsbygoogle commentlist""".split())
+#: Those of them that mark what readers wrote, which may be longer than the article.
+READERS = set("comment comments commentlist disqus replies reply respond".split())
 #: Text that this share of a host's pages has alike, on PAGES of them at least, is template.
 ALIKE, PAGES = 0.8, 3
 #: Outside an article element, a node is a menu if this share of its text is links.
@@ -43,23 +46,31 @@ LINKED = 0.6
 HOSTS = 20_000
 #: Templates that a task keeps before it hands them on.
 KEPT = 2000
+#: A template forgets nodes that fewer of its pages have, whenever it has grown by PAGES_BETWEEN pages.
+RARE, PAGES_BETWEEN = 0.02, 200
 
 _token = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title|noscript|svg|iframe)\b[^>]*+>.*?(?:</\1\s*>|\Z)|<[!?][^>]*+>?"
     r"""|<(/?)([a-z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)[^>]*+>?""", re.S | re.I)
-_named = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+_named = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _word = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+#: Parts of class names that count pages or posts rather than name a kind of element.
+_number = re.compile(r"\d\d+|(?<![a-z0-9])(?=[a-z0-9]*\d)[a-z0-9]{3,}(?![a-z0-9])", re.I)
+#: Class names that tell a state of the page, not what the element is.
+_state = re.compile(r"(?<![\w-])(?:has|is|no|with)-[\w-]+|[\w-]+-(?:open|closed|enabled|disabled)(?![\w-])", re.I)
+_comment = re.compile(r"(?:^|\s)comment[-_]?\d*(?:\s|$)", re.I)
 
 
 class Node:
     """An element of a page, or of a host's template."""
 
-    __slots__ = ("label", "children", "text", "links", "pages", "alike", "first", "aside", "article")
+    __slots__ = ("label", "children", "text", "links", "pages", "alike", "first", "aside", "marks", "article")
 
     def __init__(self, label: str):
         self.label, self.children = label, []
         self.text = self.links = self.pages = self.alike = self.first = 0
         self.aside = self.article = False
+        self.marks: set[str] = set()
 
     def pack(self) -> list:
         return [self.label, self.text, self.links, self.pages, self.alike, self.first, self.article, [c.pack() for c in self.children]]
@@ -110,20 +121,53 @@ def parse(source: str) -> tuple[Node, list[tuple[Node, str, int]]]:
             if m[2] or not {"ul", "ol", "table", "dl", "article", "div", "section"} & set(open_[place + 1:]):
                 del stack[place:]
         if not m[2]:
-            names = " ".join(x.strip("\"'") for x in _named.findall(m[4]))
-            node = Node(f"{tag}.{names}" if names else tag)
+            named = [(kind.lower(), value.strip("\"'")) for kind, value in _named.findall(m[4])]
+            # an id names one element of one page, so it says nothing about the template
+            classes = _number.sub("#", " ".join(value for kind, value in named if kind != "id"))
+            names = " ".join(value for _, value in named)
+            node = Node(f"{tag}.{classes}" if classes else tag)
             node.article = stack[-1].article or tag in ARTICLE
-            marked = not re.fullmatch("h[1-6]|body|html|article|main", tag) or "comment" in names.lower()
-            node.aside = (stack[-1].aside or tag in ASIDE or tag == "header" and not node.article
-                          or marked and any(w.lower() in MARKS for w in _word.findall(names)))
+            node.aside = tag in ASIDE or tag == "header" and not node.article
+            if not re.fullmatch("h[1-6]|body|html|article|main", tag):
+                node.marks = MARKS.intersection(w.lower() for w in _word.findall(_state.sub(" ", names)))
+            elif tag == "article" and _comment.search(names):
+                node.marks = {"comment"}
             stack[-1].children.append(node)
             stack.append(node)
     if at < len(source):
         add(source[at:])
     end_run()
+    _set_aside(root, runs)
     return root, runs
 
 
+def _set_aside(root: Node, runs: list[tuple[Node, str, int]]) -> None:
+    """Set ``aside`` for everything in a region beside the article.
+
+    Marks count only on elements that do not hold the main text: an article or, on
+    pages without one, over half of the text outside elements that are never content."""
+    length: dict[int, int] = {}
+    for node, text, _ in runs:
+        length[id(node)] = length.get(id(node), 0) + len(text)
+    nodes = [root]
+    for node in nodes:
+        for child in node.children:
+            child.aside |= node.aside
+            if node.marks & READERS:
+                child.marks |= {"comment"}
+        nodes.extend(node.children)
+    texts, articles = {}, {}
+    for node in reversed(nodes):
+        own = not node.aside and not node.marks and node.label.partition(".")[0] in ARTICLE
+        articles[id(node)] = own or any(articles[id(c)] for c in node.children)
+        texts[id(node)] = 0 if node.aside else length.get(id(node), 0) + sum(texts[id(c)] for c in node.children)
+    for node in nodes:
+        holds = articles[id(node)] if articles[id(root)] else not node.marks & READERS and texts[id(node)] * 2 > texts[id(root)]
+        node.aside |= bool(node.marks) and not holds
+        for child in node.children:
+            child.aside |= node.aside
+
+
 def match(one: list[Node], other: list[Node]) -> tuple[int, list[tuple[int, int]]]:
     """Simple tree matching of two lists of siblings: the number of nodes in the
     largest match that keeps their order, and the matched siblings."""
@@ -164,6 +208,18 @@ def merge(one: Node, other: Node) -> None:
     one.children = children + one.children[a:] + other.children[b:]
 
 
+def add_pages(template: Node, other: Node) -> None:
+    """Merge ``other`` into a host's template and keep its size in bounds: what few
+    pages have cannot be template text."""
+    before = template.pages
+    merge(template, other)
+    if before // PAGES_BETWEEN < template.pages // PAGES_BETWEEN:
+        nodes = [template]
+        for node in nodes:
+            node.children = [c for c in node.children if c.pages >= RARE * template.pages]
+            nodes.extend(node.children)
+
+
 def outline(root: Node, runs: list[tuple[Node, str, int]]) -> tuple[Node, dict[int, Node]]:
     """The page as a template of its own, without regions beside the article;
     siblings that repeat count as one.  Also where each of its elements went."""
@@ -240,7 +296,7 @@ def _learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for host, source in zip(batch["host"], batch["html"]):
             page, _ = outline(*parse(source))
             if host in templates:
-                merge(templates[host], page)
+                add_pages(templates[host], page)
             else:
                 templates[host] = page
             if len(templates) > KEPT:
@@ -253,7 +309,7 @@ def _learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _merge_templates(rows: pd.DataFrame) -> pd.DataFrame:
     first, *others = (Node.unpack(json.loads(t)) for t in sorted(rows["template"]))
     for other in others:
-        merge(first, other)
+        add_pages(first, other)
     return pd.DataFrame({"host": [rows["host"].iloc[0]], "template": [json.dumps(first.pack())]})
 
 

@@ -31,8 +31,6 @@ GRAMS = 40_000
 SHARE = 0.3
 ROWS_LOG2 = 20
 HASHES = (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D)
-#: Languages fit into the 64 bits of a mask.
-MOST_LANGUAGES = 64
 
 _fold = np.where(LETTERS, np.arange(256), 32).astype(np.uint8)
 _fold[65:91] = _fold[97:123]
@@ -58,39 +56,35 @@ def _rows(codes: np.ndarray) -> list[np.ndarray]:
 @dataclass
 class LanguageFilter:
     languages: list[str]
-    masks: np.ndarray
+    masks: list[np.ndarray]  # one table for every 64 languages
 
     @classmethod
     def build(cls, found: dict[str, np.ndarray]) -> LanguageFilter:
         """From the n-grams that each language uses."""
         languages = sorted(found)
-        if len(languages) > MOST_LANGUAGES:
-            raise ValueError(f"at most {MOST_LANGUAGES} languages fit, not {len(languages)}")
-        masks = np.zeros(1 << ROWS_LOG2, np.uint64)
-        for bit, language in enumerate(languages):
+        masks = [np.zeros(1 << ROWS_LOG2, np.uint64) for _ in range(0, len(languages), 64)]
+        for i, language in enumerate(languages):
             for rows in _rows(found[language]):
-                masks[rows] |= np.uint64(1 << bit)
+                masks[i // 64][rows] |= np.uint64(1 << i % 64)
         return cls(languages, masks)
 
     def by_chance(self) -> np.ndarray:
         """For each language, how often an n-gram that it lacks hits anyway."""
-        filled = [np.mean((self.masks >> np.uint64(b)) & np.uint64(1)) for b in range(len(self.languages))]
+        filled = [np.mean((self.masks[i // 64] >> np.uint64(i % 64)) & np.uint64(1)) for i in range(len(self.languages))]
         return np.array(filled) ** len(HASHES)
 
     def evidence(self, texts: list[bytes]) -> np.ndarray:
         """For each text and language, the share of n-grams the language uses."""
         codes, begins = grams(texts)
-        first, *others = _rows(codes)
-        hits = self.masks[first]
-        for rows in others:
-            hits &= self.masks[rows]
+        rows = _rows(codes)
+        hits = [mask[rows[0]] & mask[rows[1]] & mask[rows[2]] for mask in self.masks]
         total = np.maximum(np.diff(begins), 1)
         chance = self.by_chance()
         out = np.empty((len(texts), len(self.languages)))
-        for bit in range(len(self.languages)):
-            running = np.concatenate([[0], np.cumsum((hits >> np.uint64(bit)) & np.uint64(1), dtype=np.int64)])
+        for i in range(len(self.languages)):
+            running = np.concatenate([[0], np.cumsum((hits[i // 64] >> np.uint64(i % 64)) & np.uint64(1), dtype=np.int64)])
             share = np.diff(running[begins]) / total
-            out[:, bit] = np.clip((share - chance[bit]) / (1 - chance[bit]), 0, 1)
+            out[:, i] = np.clip((share - chance[i]) / (1 - chance[i]), 0, 1)
         return out
 
 

@@ -49,3 +49,38 @@ def test_stored_pages_keep_their_whole_article(spark, mid_dir):
         article = re.search(r"<article>(.*?)(</article>|\Z)", row.html, re.S)[1]
         expected = " ".join(html.unescape(re.sub("</?b>", "", re.sub("</?(?!/?b>)[^>]*>", " ", article))).split())
         assert got[row.page_id] == expected
+
+
+def _texts(spark, rows):
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    return {r.page_id: r.text for r in pages.extract_main_text(df).collect()}
+
+
+def test_names_on_elements_that_hold_the_article_do_not_drop_it(spark):
+    # made-up pages
+    text = "<h1>A title</h1><p>The text of the article is here.</p>"
+    comments = "<p>First!</p>" * 9
+    sources = [f'<body class="single comments-open">{text}</body>', f'<div class="layout has-sidebar">{text}<div class="sidebar">Tags</div></div>',
+               f'<article class="post comment-status-open">{text}</article><ol class="commentlist"><li><article class="comment">{comments}</article></ol>',
+               f'<div class="page comments-open"><main>{text}</main></div>',
+               f'<div class="post">{text}</div><div id="comments">{comments}</div>',
+               f'<div class="layout has-sidebar"><main>{text}</main><div class="sidebar">{comments}</div></div><ins class="adsbygoogle"></ins>']
+    got = _texts(spark, [(i, f"http://{i}.example/", s) for i, s in enumerate(sources)])
+    assert set(got.values()) == {"A title The text of the article is here."}
+
+
+def test_pages_with_their_own_ids_share_a_template(spark):
+    def source(i):
+        return f"""<div class="x">Our motto</div><div id="post-{i}" class="post-{i} type-post"><h1>Title {i}</h1><p id="slug-of-{i}">Text {i} is long enough to be
+            content</p></div><div class="slug-{'abcdefghij'[i % 10]}{'klmnopqrst'[i // 10 % 10]}{'uvwxyzabcd'[i // 100 % 10]}">Tag</div><div class="y">All rights reserved</div>"""
+
+    got = _texts(spark, [(i, f"http://a.example/{i}", source(i)) for i in range(300)])
+    assert all(text.startswith(f"Title {i} Text {i}") and "motto" not in text and "rights" not in text for i, text in got.items())
+
+    def size(n):
+        template = pages.outline(*pages.parse(source(0)))[0]
+        for i in range(1, n):
+            pages.add_pages(template, pages.outline(*pages.parse(source(i)))[0])
+        return len(str(template.pack()))
+
+    assert size(4000) < 2 * size(400)

@@ -1,5 +1,6 @@
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,3 +25,12 @@ def test_odd_texts(spark):
     assert rows[6].lang_pred in ("de", "en") and all(0 <= r.score <= 1 for r in rows)
     nothing = lang.learn_languages(spark.createDataFrame(known, "doc_id long, text string, lang string").limit(0))
     assert {r.lang_pred for r in lang.identify(df, nothing).collect()} == {"und"}
+
+
+def test_more_languages_than_bits_in_a_mask():
+    # 70 made-up languages, each with letters of its own
+    words = {f"l{i:02}": "".join(chr(0x400 + 3 * i + k) for k in (0, 1, 2, 1)) for i in range(70)}
+    found = {name: np.unique(lang.grams([f"{word} {word}".encode()])[0]) for name, word in words.items()}
+    learned = lang.LanguageFilter.build(found)
+    shares = learned.evidence([word.encode() for word in words.values()])
+    assert [learned.languages[i] for i in shares.argmax(1)] == list(words)
