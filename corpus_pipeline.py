@@ -21,10 +21,10 @@ LEAST_FIT = 0.2
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without letters or in no language of the corpus.  Short
-    texts have too few n-grams to be judged by their fit and stay."""
+    """Drop documents without letters or in no language of the corpus.  The fewer
+    letters a text has, the less its fit says, so it gets the benefit of the doubt."""
     scored = language_id.identify(docs.select(F.struct("*").alias("doc"), "text"), language_id.learn_languages(docs))
-    fits = (F.col("score") >= LEAST_FIT) | (F.length("text") < 20)
+    fits = F.col("score") + 1 / F.sqrt(F.length("text")) >= LEAST_FIT
     return scored.where((F.col("lang_pred") != language_id.UNKNOWN) & fits).select("doc.*")
 
 
