@@ -90,3 +90,15 @@ def cube_merge(stored: DataFrame | None, new_baskets: DataFrame) -> DataFrame:
         cells = stored.select(*CUBE_KEYS, F.col("items_count").cast("bigint")).unionByName(
             cells.withColumn("items_count", F.col("items_count").cast("bigint")))
     return _typed_cube(aggregate_cells(cells))
+
+
+def cube_without(stored: DataFrame, withdrawn: DataFrame) -> DataFrame:
+    """A stored cube less what the rows of ``withdrawn`` had added to it.
+
+    A cell left with nothing disappears; one that would fall below nothing
+    fails, since then these rows were never counted as they are."""
+    added = demand_cube(withdrawn).withColumn("items_count", -F.col("items_count"))
+    left = aggregate_cells(stored.select(*CUBE_KEYS, "items_count").unionByName(added))
+    count = F.when(F.col("items_count") >= 0, F.col("items_count")).otherwise(
+        F.raise_error(F.lit("more is withdrawn from the cube than was counted")).cast("bigint"))
+    return _typed_cube(left.withColumn("items_count", count).where("items_count <> 0"))

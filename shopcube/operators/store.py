@@ -24,9 +24,7 @@ class AppendResult(NamedTuple):
     rejected: DataFrame   # incoming rows that were rejected, with reason
 
 
-def _finish(batch: DataFrame, reason, id_col: str, start: int,
-            table_columns: list[str]) -> AppendResult:
-    judged = batch.withColumn("reason", reason)
+def _finish(judged: DataFrame, id_col: str, start: int, table_columns: list[str]) -> AppendResult:
     accepted = dense_ids(judged.where(F.col("reason").isNull()).drop("reason"),
                          ["line_no"], id_col, start)
     rejected = judged.where(F.col("reason").isNotNull())
@@ -58,18 +56,22 @@ def append_customers(customers: DataFrame, signups: DataFrame,
              "duplicate_in_batch"),
         ]
     start = max_id(customers) if start is None else start
-    return _finish(batch, first_reason(*checks), "id", start,
+    return _finish(batch.withColumn("reason", first_reason(*checks)), "id", start,
                    ["id", "name", "email", "phone", "address", "line_no"])
 
 
+def judge_orders(customers: DataFrame, requests: DataFrame) -> DataFrame:
+    """Order requests with the ``reason`` to reject them, null if there is none."""
+    batch = with_known_flag(requests, "customer_id", customers, "id", "_known")
+    return batch.withColumn("reason", first_reason(
+        (F.col("customer_id").isNull(), "null_customer"), (~F.col("_known"), "unknown_customer")))
+
+
 def append_orders(customers: DataFrame, orders: DataFrame, requests: DataFrame,
                   start: int | None = None) -> AppendResult:
     """New orders whose customer exists; nothing else is checked."""
-    batch = with_known_flag(requests, "customer_id", customers, "id", "_known")
-    reason = first_reason((F.col("customer_id").isNull(), "null_customer"),
-                          (~F.col("_known"), "unknown_customer"))
     start = max_id(orders) if start is None else start
-    return _finish(batch, reason, "id", start,
+    return _finish(judge_orders(customers, requests), "id", start,
                    ["id", "customer_id", "order_date", "total_amount", "product_id",
                     "product_category", "product_name", "line_no"])
 
@@ -81,13 +83,12 @@ def append_deliveries(orders: DataFrame, deliveries: DataFrame, requests: DataFr
     reason = first_reason((F.col("order_id").isNull(), "null_order"),
                           (~F.col("_known"), "unknown_order"))
     start = max_id(deliveries) if start is None else start
-    return _finish(batch, reason, "id", start,
+    return _finish(batch.withColumn("reason", reason), "id", start,
                    ["id", "order_id", "delivery_date", "status", "line_no"])
 
 
-def append_cart_items(customers: DataFrame, catalog: DataFrame, cart_adds: DataFrame,
-                      batch_ts, start: int = 0) -> AppendResult:
-    """Cart rows with defaults: quantity 1 and ``batch_ts`` when not given."""
+def judge_cart_items(customers: DataFrame, catalog: DataFrame, cart_adds: DataFrame, batch_ts) -> DataFrame:
+    """Cart rows with defaults filled in and the ``reason`` to reject them, null if there is none."""
     batch = with_known_flag(cart_adds, "customer_id", customers, "id", "_known_customer")
     batch = with_known_flag(batch, "product_id", catalog, "product_id", "_known_product")
     reason = first_reason(
@@ -96,24 +97,34 @@ def append_cart_items(customers: DataFrame, catalog: DataFrame, cart_adds: DataF
         (F.col("product_id").isNull(), "null_product"),
         (~F.col("_known_product"), "unknown_product"),
     )
-    batch = batch.withColumn("quantity", F.coalesce(F.col("quantity"), F.lit(1)).cast("int")) \
+    return batch.withColumn("reason", reason) \
+        .withColumn("quantity", F.coalesce(F.col("quantity"), F.lit(1)).cast("int")) \
         .withColumn("added_at", F.coalesce(F.col("added_at"), instant(batch_ts)))
-    return _finish(batch, reason, "cart_item_id", start,
+
+
+def append_cart_items(customers: DataFrame, catalog: DataFrame, cart_adds: DataFrame,
+                      batch_ts, start: int = 0) -> AppendResult:
+    """Cart rows with defaults: quantity 1 and ``batch_ts`` when not given."""
+    return _finish(judge_cart_items(customers, catalog, cart_adds, batch_ts), "cart_item_id", start,
                    ["cart_item_id", "line_no", "customer_id", "product_id", "quantity",
                     "added_at"])
 
 
-def append_reviews(customers: DataFrame, catalog: DataFrame, review_rows: DataFrame,
-                   start: int = 0) -> AppendResult:
-    """Reviews: rating 1..5 or null; customer and product known when given."""
+def judge_reviews(customers: DataFrame, catalog: DataFrame, review_rows: DataFrame) -> DataFrame:
+    """Review rows with the ``reason`` to reject them, null if there is none."""
     batch = with_known_flag(review_rows, "customer_id", customers, "id", "_known_customer")
     batch = with_known_flag(batch, "product_id", catalog, "product_id", "_known_product")
-    reason = first_reason(
+    return batch.withColumn("reason", first_reason(
         (F.col("rating").isNotNull() & ~F.col("rating").between(1, 5), "rating_out_of_range"),
         (F.col("customer_id").isNotNull() & ~F.col("_known_customer"), "unknown_customer"),
         (F.col("product_id").isNotNull() & ~F.col("_known_product"), "unknown_product"),
-    )
-    return _finish(batch, reason, "review_id", start,
+    ))
+
+
+def append_reviews(customers: DataFrame, catalog: DataFrame, review_rows: DataFrame,
+                   start: int = 0) -> AppendResult:
+    """Reviews: rating 1..5 or null; customer and product known when given."""
+    return _finish(judge_reviews(customers, catalog, review_rows), "review_id", start,
                    ["review_id", "line_no", "customer_id", "product_id", "rating", "comment",
                     "review_date"])
 

@@ -127,6 +127,7 @@ def category_affinity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 FIRST_RUN = dt.datetime(2025, 3, 2)
 LAST_RUN = dt.datetime(2025, 4, 5)
 DEFAULT_MARK = 5
+WITHDRAWN_DAY = 13
 DEFAULT_AS_OF = dt.datetime(2025, 3, 15)
 
 
@@ -182,6 +183,15 @@ def demand_incremental_run_job(spark: SparkSession, tables_dir: str,
     return store.cube()
 
 
+def demand_day_withdrawal_job(spark: SparkSession, tables_dir: str, day: int = WITHDRAWN_DAY) -> DataFrame:
+    """The stored cube of all baskets after one day folder was taken back out."""
+    rows = baskets(spark, tables_dir)
+    store = incremental.IncrementalCube(spark, run_dir(spark, "demand_day_withdrawal"))
+    store.rebuild(rows)
+    store.withdraw(rows, day)
+    return store.cube()
+
+
 def late_file_audit_job(spark: SparkSession, tables_dir: str,
                         first_run: dt.datetime = FIRST_RUN,
                         last_run: dt.datetime = LAST_RUN) -> DataFrame:

@@ -10,6 +10,8 @@ that leave the grid keep their last value.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +26,10 @@ from shopcube.plans.incremental import IncrementalCube
 from shopcube.session import run_dir
 from shopcube.sources import feed, snapshots, storage
 
+#: Depths to choose from, and forests trained at once; their cubes are small.
+DEPTHS = (5, 10, 15)
+TRAININGS = 4
+
 
 class ModelStore:
     """Versioned pipeline models below ``base``."""
@@ -68,11 +74,16 @@ class PredictionTable:
             return None
         return snapshots.read(self.spark, self.base, "predictions", schema=schemas.PREDICTIONS)
 
-    def publish(self, keyed: DataFrame) -> DataFrame:
+    def publish(self, keyed: DataFrame, meta: dict | None = None) -> DataFrame:
         merged = upsert(self.read(), keyed, "key")
-        snapshots.commit(self.spark, self.base, {"predictions": merged})
+        snapshots.commit(self.spark, self.base, {"predictions": merged}, meta=meta)
         return self.read()
 
+    def meta(self) -> dict:
+        """What the latest publish noted, empty before the first."""
+        version = snapshots.latest_version(self.spark, self.base)
+        return {} if version is None else snapshots.meta(self.spark, self.base, version)
+
 
 def latest_cube(spark: SparkSession, incremental_dir: str, full_dir: str) -> DataFrame:
     """The stored incremental cube if one exists, else the published full
@@ -95,12 +106,63 @@ def forecast_train_job(spark: SparkSession, incremental_dir: str, full_dir: str,
 
 def forecast_refresh(spark: SparkSession, incremental_dir: str, full_dir: str,
                      model_dir: str, table_dir: str) -> DataFrame:
-    """Retrain, save, then publish predictions from the saved model, in order."""
-    forecast_train_job(spark, incremental_dir, full_dir, model_dir).collect()
-    model = ModelStore(spark, model_dir).load()
-    cube = latest_cube(spark, incremental_dir, full_dir)
-    predictions = ops.predict(model, ops.prediction_grid(cube))
-    return PredictionTable(spark, table_dir).publish(ops.keyed_predictions(predictions))
+    """Retrain on the latest cube and republish its predictions."""
+    return train_and_publish(latest_cube(spark, incremental_dir, full_dir), ModelStore(spark, model_dir), PredictionTable(spark, table_dir))
+
+
+def train_and_publish(cube: DataFrame, models: ModelStore, table: PredictionTable,
+                      max_depth: int = ops.MAX_DEPTH, meta: dict | None = None) -> DataFrame:
+    """Train, save, then publish predictions from the saved model, in order.
+
+    ``meta`` is noted with both the model and the predictions."""
+    model, max_bins = ops.train_forest(cube.cache(), max_depth=max_depth)
+    models.save(model, ops.training_rows(cube)[1], meta={**(meta or {}), "max_bins": max_bins})
+    predictions = ops.predict(models.load(), ops.prediction_grid(cube))
+    return table.publish(ops.keyed_predictions(predictions), meta)
+
+
+def weekly_cubes(rows: DataFrame) -> dict[int, DataFrame]:
+    """The training rows of each week of day folders that has any."""
+    first, last = rows.agg(F.min("feed_day"), F.max("feed_day")).first()
+    weeks = range(first // 7, last // 7 + 1) if first is not None else ()
+    days = lambda n: rows.where(F.col("feed_day").between(7 * n, 7 * n + 6))
+    cubes = {n: ops.training_rows(demand_ops.demand_cube(days(n)))[0].cache() for n in weeks}
+    return {n: cube for n, cube in cubes.items() if not cube.isEmpty()}
+
+
+def depth_errors(cubes: dict[int, DataFrame], depths: Iterable[int] = DEPTHS) -> DataFrame:
+    """How well forests of each depth, trained on one week, predict the next.
+
+    ``baseline_rmse`` is the error of always predicting the training week's mean.
+    The depth of the smallest error is chosen, the lower of equal ones."""
+    pairs = [(cubes[n], cubes[n + 1]) for n in cubes if n + 1 in cubes]
+
+    def squares(depth: int, early: DataFrame, later: DataFrame) -> tuple:
+        mean = early.agg(F.avg("items_count")).first()[0]
+        scored = ops.predict(ops.train_forest(early, max_depth=depth)[0], later).join(later, ops.KEYS)
+        off, plain = F.col("prediction") - F.col("items_count"), F.col("items_count") - F.lit(mean)
+        return tuple(scored.agg(F.count("*"), F.sum(off * off), F.sum(plain * plain)).first())
+
+    tasks = [(depth, *pair) for depth in depths for pair in pairs]
+    with ThreadPoolExecutor(max_workers=TRAININGS) as pool:
+        found = list(pool.map(lambda task: squares(*task), tasks))
+    rows = []
+    for depth in depths:
+        n, off, plain = (sum(part) for part in zip((0, 0.0, 0.0), *(f for f, task in zip(found, tasks) if task[0] == depth)))
+        rows.append((depth, n, (off / n) ** 0.5 if n else None, (plain / n) ** 0.5 if n else None))
+    best = min(rows, key=lambda r: (r[2], r[0]))[0] if pairs else ops.MAX_DEPTH
+    spark = SparkSession.active()
+    return spark.createDataFrame([(*row, row[0] == best) for row in rows],
+                                 "max_depth int, holdout_rows long, rmse double, baseline_rmse double, chosen boolean")
+
+
+def tune_depth(rows: DataFrame, models: ModelStore, table: PredictionTable) -> DataFrame:
+    """Choose the forest's depth by its error on the following week, then train the
+    live model with it on all rows and republish every prediction."""
+    errors = depth_errors(weekly_cubes(rows))
+    depth = errors.where("chosen").first().max_depth
+    train_and_publish(demand_ops.demand_cube(rows), models, table, depth, {"max_depth": depth})
+    return errors
 
 
 def holdout_error(early: DataFrame, later: DataFrame) -> DataFrame:
@@ -192,6 +254,11 @@ def forecast_refresh_job(spark, tables_dir):
     return forecast_refresh(spark, inc, full, f"{base}/models", f"{base}/predictions")
 
 
+def forecast_depth_tuning_job(spark, tables_dir):
+    base = run_dir(spark, "forecast_depth_tuning")
+    return tune_depth(demand.baskets(spark, tables_dir), ModelStore(spark, f"{base}/models"), PredictionTable(spark, f"{base}/predictions"))
+
+
 def forecast_holdout_error_job(spark, tables_dir, first_later_day=14):
     rows = demand.baskets(spark, tables_dir)
     return holdout_error(demand_ops.demand_cube(rows.where(F.col("feed_day") < first_later_day)),

@@ -45,6 +45,14 @@ class IncrementalCube:
         cube = snapshots.read(self.spark, self.base, "cube", version, schema=schemas.CUBE)
         return cube, int(snapshots.meta(self.spark, self.base, version)["mark"])
 
+    def withdrawn(self) -> list[int]:
+        """The folders taken back out of the cube and not delivered again."""
+        version = snapshots.latest_version(self.spark, self.base)
+        return [] if version is None else snapshots.meta(self.spark, self.base, version).get("withdrawn", [])
+
+    def _commit(self, cube: DataFrame, mark: int, withdrawn: list[int]) -> None:
+        snapshots.commit(self.spark, self.base, {"cube": cube}, meta={"mark": int(mark), "withdrawn": withdrawn})
+
     def cube(self) -> DataFrame:
         cube, _ = self.state()
         if cube is None:
@@ -66,10 +74,32 @@ class IncrementalCube:
         new_mark = bounds[0] if only_day else bounds[1]
         taken = pending.where(F.col("feed_day") <= new_mark)
         merged = ops.cube_merge(stored, taken)
-        snapshots.commit(self.spark, self.base, {"cube": merged},
-                         meta={"mark": int(new_mark)})
+        self._commit(merged, new_mark, self.withdrawn())
         return int(new_mark)
 
+    def rebuild(self, rows: DataFrame) -> None:
+        """Start anew from all of ``rows``, files that landed late included."""
+        mark = rows.agg(F.max("feed_day")).first()[0]
+        self._commit(ops.demand_cube(rows), -1 if mark is None else mark, [])
+
+    def withdraw(self, rows: DataFrame, day: int) -> bool:
+        """Take day folder ``day`` back out; ``rows`` holds its rows as they were counted.
+
+        False, with nothing changed, if the folder is not in the cube."""
+        stored, mark = self.state()
+        if day > mark or day in self.withdrawn():
+            return False
+        self._commit(ops.cube_without(stored, rows.where(F.col("feed_day") == day)), mark, sorted([*self.withdrawn(), day]))
+        return True
+
+    def redeliver(self, rows: DataFrame, day: int) -> bool:
+        """Count the new delivery of a withdrawn folder, once."""
+        stored, mark = self.state()
+        if day not in self.withdrawn():
+            return False
+        self._commit(ops.cube_merge(stored, rows.where(F.col("feed_day") == day)), mark, [d for d in self.withdrawn() if d != day])
+        return True
+
     def run_feed(self, root: str) -> int | None:
         """One run over a feed folder: only the folders above the mark are read."""
         _, mark = self.state()

@@ -34,13 +34,12 @@ def _quarantine(df: DataFrame, table: str, id_col: str) -> DataFrame:
     return df.select(F.lit(table).alias("table_name"), F.col(id_col).alias("row_id"), "reason")
 
 
-def store_load(spark: SparkSession, tables_dir: str, store_dir: str) -> DataFrame:
-    """Load the three store extracts with declared types, parents first.
+def judged_extracts(spark: SparkSession, tables_dir: str) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The accepted rows of the three store extracts by table, and the rejected ones.
 
     A row is rejected for a null or repeated id, or for a reference that is
     null or matches no *accepted* parent, so a delivery of a rejected order
-    is rejected too.  Returns loaded and rejected counts per table.
-    """
+    is rejected too."""
     raw = {name: tables.load(spark, tables_dir, name, schema)
            for name, schema in schemas.STORE_TABLES.items()}
     customers, bad_customers = store.load_with_keys(raw["shop_customers"], "id")
@@ -50,10 +49,15 @@ def store_load(spark: SparkSession, tables_dir: str, store_dir: str) -> DataFram
     quarantine = (_quarantine(bad_customers, "shop_customers", "id")
                   .unionByName(_quarantine(bad_orders, "shop_orders", "id"))
                   .unionByName(_quarantine(bad_deliveries, "shop_deliveries", "id")))
-    version = snapshots.commit(spark, store_dir, {
-        "shop_customers": customers, "shop_orders": orders, "shop_deliveries": deliveries,
-        "quarantine": quarantine,
-    }, meta={"job": "store_load"})
+    return {"shop_customers": customers, "shop_orders": orders, "shop_deliveries": deliveries}, quarantine
+
+
+def store_load(spark: SparkSession, tables_dir: str, store_dir: str) -> DataFrame:
+    """Load the accepted rows of the store extracts (see :func:`judged_extracts`).
+
+    Returns loaded and rejected counts per table."""
+    accepted, quarantine = judged_extracts(spark, tables_dir)
+    version = snapshots.commit(spark, store_dir, {**accepted, "quarantine": quarantine}, meta={"job": "store_load"})
     loaded = None
     for name in schemas.STORE_TABLES:
         count = snapshots.read(spark, store_dir, name, version).groupBy().count() \

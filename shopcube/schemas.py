@@ -27,6 +27,23 @@ DELIVERIES = T.StructType([
     T.StructField("status", T.StringType()),
 ])
 
+SHOPPING_CART = T.StructType([
+    T.StructField("cart_item_id", T.LongType()),
+    T.StructField("customer_id", T.LongType()),
+    T.StructField("product_id", T.LongType()),
+    T.StructField("quantity", T.IntegerType()),
+    T.StructField("added_at", T.TimestampNTZType()),
+])
+
+REVIEWS = T.StructType([
+    T.StructField("review_id", T.LongType()),
+    T.StructField("customer_id", T.LongType()),
+    T.StructField("product_id", T.LongType()),
+    T.StructField("rating", T.IntegerType()),
+    T.StructField("comment", T.StringType()),
+    T.StructField("review_date", T.DateType()),
+])
+
 STORE_TABLES = {
     "shop_customers": CUSTOMERS,
     "shop_orders": ORDERS,

@@ -13,6 +13,8 @@ folder is still counted once, since the stream tracks files, not folders.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -37,17 +39,25 @@ def basket_stream(spark: SparkSession, feed_root: str, schema: T.StructType,
 
 def start(spark: SparkSession, feed_root: str, schema: T.StructType, cube_dir: str,
           checkpoint_dir: str, available_now: bool = True, files_per_batch: int = 50,
-          interval: str = "4 seconds") -> StreamingQuery:
+          interval: str = "4 seconds", on_cube: Callable[[int], None] | None = None) -> StreamingQuery:
     """Start keeping the cube below ``cube_dir`` current.
 
     ``available_now`` processes everything present and stops (a scheduled
-    catch-up); otherwise the stream polls every ``interval``.
+    catch-up); otherwise the stream polls every ``interval``.  ``on_cube`` is
+    called with the number of each version once it is committed, and again
+    if the stream stopped before the call was done.
     """
     cube = ops.demand_cube(basket_stream(spark, feed_root, schema, files_per_batch))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        snapshots.commit(batch.sparkSession, cube_dir, {"cube": batch},
-                         meta={"batch": batch_id}, version=batch_id + 1)
+        if snapshots.is_committed(batch.sparkSession, cube_dir, batch_id + 1):
+            # a repeated batch must still be computed, since that brings the running sums up to date
+            batch.write.format("noop").mode("overwrite").save()
+        else:
+            snapshots.commit(batch.sparkSession, cube_dir, {"cube": batch},
+                             meta={"batch": batch_id}, version=batch_id + 1)
+        if on_cube is not None:
+            on_cube(batch_id + 1)
 
     writer = cube.writeStream.outputMode("complete").foreachBatch(publish) \
         .option("checkpointLocation", checkpoint_dir)
