@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shopcube.llm.tables import read_table
 from shopcube.session import run_dir
+from shopcube.sources import storage
 
 #: Virtual slots. Fixed for the life of a data set: it bounds the map's size.
 SLOTS = 4096
@@ -89,6 +90,32 @@ def load_map(spark: SparkSession, path: str, version: int) -> DataFrame:
     return spark.read.parquet(f"{path}/version={version}").select("virtual_slot", "shard")
 
 
+def latest_version(spark: SparkSession, path: str) -> int | None:
+    """The highest version whose map is complete, None if there is none."""
+    found = [int(name.removeprefix("version=")) for name in storage.list_names(spark, path, dirs_only=True)
+             if name.startswith("version=") and storage.exists(spark, f"{path}/{name}/_SUCCESS")]
+    return max(found, default=None)
+
+
+def update_map(spark: SparkSession, path: str, totals: list[int], shards: int = SHARDS) -> int:
+    """Fit the stored map to the bytes that the slots hold now; returns its version.
+
+    The first map is made anew.  Later ones edit the one before, so that few slots
+    move, and are stored only if any does.  ``shards`` may grow but not shrink."""
+    version = latest_version(spark, path)
+    if version is None:
+        save_map(spark, path, 1, balanced_map(totals, shards))
+        return 1
+    current = [r.shard for r in load_map(spark, path, version).orderBy("virtual_slot").collect()]
+    if len(current) != len(totals) or max(current) >= shards:
+        raise ValueError(f"the map below {path} has {len(current)} slots and {max(current) + 1} shards; slots are fixed and shards only grow")
+    edited = rebalance(current, totals, shards)
+    if edited == current:
+        return version
+    save_map(spark, path, version + 1, edited)
+    return version + 1
+
+
 def place(records: DataFrame, slot_map: DataFrame) -> DataFrame:
     """Add ``shard`` and ``slot``, the record's place in its shard counted from 0.
 
@@ -111,7 +138,8 @@ def place(records: DataFrame, slot_map: DataFrame) -> DataFrame:
 def shard_documents(docs: DataFrame, maps_path: str, shards: int = SHARDS, slots: int = SLOTS) -> DataFrame:
     """Put every document into a shard, with shard sizes in bytes near equal.
 
-    The first map is stored as version 1 below ``maps_path``.  Returns doc_id,
+    The map is kept below ``maps_path``: a later call edits it (see
+    :func:`update_map`), so most documents stay where they are.  Returns doc_id,
     size (UTF-8 bytes of the text plus OVERHEAD), text_crc32, law, shard, slot,
     grown_shard (null: the shards follow bytes, not keys) and virtual_slot.
     A null text counts as empty; rows with equal doc_id share a virtual slot
@@ -122,8 +150,8 @@ def shard_documents(docs: DataFrame, maps_path: str, shards: int = SHARDS, slots
     records = docs.select(
         "doc_id", (F.octet_length(content) + OVERHEAD).cast("long").alias("size"),
         F.crc32(content).alias("text_crc32"), slot_of(F.col("doc_id"), slots).alias("virtual_slot"))
-    save_map(spark, maps_path, 1, balanced_map(slot_bytes(records, slots), shards))
-    return place(records, load_map(spark, maps_path, 1)).select(
+    version = update_map(spark, maps_path, slot_bytes(records, slots), shards)
+    return place(records, load_map(spark, maps_path, version)).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
 

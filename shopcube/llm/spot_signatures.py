@@ -136,17 +136,18 @@ def fingerprint_with_edits(docs: DataFrame) -> DataFrame:
     edited text and of the next document.  Null is an empty text, a null
     doc_id comes last, and rows with equal doc_id follow one another by text.
 
-    Neighbours meet because documents are dealt out in blocks of id ranges.
+    Neighbours meet because documents are dealt out in blocks of id ranges,
+    each with about as many documents, however unevenly the ids are spread.
     Each block also gets, as a guest, the document that follows its last one.
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    low, high = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    low, high = (low, high) if low is not None else (0, 0)
-    width = max(1, -(-(high - low + 1) // (BLOCKS * parts)))
-    place = F.coalesce(F.col("doc_id"), F.lit(low - 1))
-    placed = docs.withColumns({"place": place, "block": F.greatest(F.lit(0), F.floor((place - low) / width))})
+    n = BLOCKS * parts
+    low, bounds = docs.agg(F.min("doc_id"), F.percentile_approx("doc_id", [i / n for i in range(1, n)], 10 * n)).first()
+    place = F.coalesce(F.col("doc_id"), F.lit((low or 0) - 1))
+    starts = F.lit(sorted(set(bounds or [0]))).cast("array<bigint>")
+    placed = docs.withColumn("place", place).withColumn("block", F.size(F.filter(starts, lambda start: start <= F.col("place"))).cast("long"))
     # at most BLOCKS rows for each shuffle partition
     tops = sorted(tuple(r) for r in placed.groupBy("block").agg(F.max("place")).collect())
     follow = [{"place": top, "to": block} for (_, top), (block, _) in zip(tops, tops[1:] + tops[:1])]

@@ -1,6 +1,8 @@
 import zlib
 from collections import Counter, defaultdict
 
+import pytest
+
 from shopcube.llm import sharding
 
 
@@ -44,3 +46,16 @@ def test_stored_versions_are_kept(spark, tmp_path):
     sharding.save_map(spark, f"{tmp_path}/maps", 2, [0, 1, 1])
     read = lambda v: [r.shard for r in sharding.load_map(spark, f"{tmp_path}/maps", v).orderBy("virtual_slot").collect()]
     assert (read(1), read(2)) == ([0, 1, 0], [0, 1, 1])
+
+
+def test_a_later_call_edits_the_stored_map(spark, tmp_path):
+    docs = spark.range(4000).selectExpr("id doc_id", "repeat('a', id % 97) text")
+    where = lambda shards: {r.doc_id: r.shard for r in sharding.shard_documents(docs, f"{tmp_path}/maps", shards=shards).collect()}
+    first = where(8)
+    assert where(8) == first and sharding.latest_version(spark, f"{tmp_path}/maps") == 1
+    grown = where(9)
+    moved = {d for d in first if first[d] != grown[d]}
+    assert sharding.latest_version(spark, f"{tmp_path}/maps") == 2
+    assert {grown[d] for d in moved} == {8} and 0 < len(moved) < 4000 / 7
+    with pytest.raises(ValueError):
+        where(8)

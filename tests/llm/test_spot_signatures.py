@@ -23,6 +23,15 @@ def test_neighbours_edits_and_likeness(spark):
         assert bool(text) == bool(row.fingerprint)
 
 
+def test_a_far_off_id_leaves_the_blocks_even(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(spots, "in_small_batches", lambda rows: seen.append(rows) or rows)
+    docs = spark.range(2000).selectExpr("if(id = 0, 1000000000000000, id) doc_id", "concat('the cat sat ', id) text")
+    assert spots.fingerprint_with_edits(docs).count() == 2000
+    sizes = [r["count"] for r in seen[0].where("not guest").groupBy("block").count().collect()]
+    assert len(sizes) > 50 and max(sizes) < 3 * 2000 / len(sizes)
+
+
 def test_texts_that_share_their_few_chains_differ():
     for chains in (1, 5):
         shared = " ".join(f"the cat{i} sat{i}" for i in range(chains))
