@@ -21,7 +21,8 @@ from shopcube.llm.tables import in_small_batches, read_table
 KINDS = ("email", "ip", "card", "phone")
 
 # Look-alikes of ASCII characters: Cyrillic, Greek, and the full-width forms.
-LOOK_ALIKES = dict(zip("авекмнорстухіјѕԁοαρν", "abekmhopctyxijsdoapv")) | {chr(c + 0xFEE0): chr(c) for c in range(33, 127)}
+LOOK_ALIKES = dict(zip("авекмнорстухіјѕԁοαρν", "abekmhopctyxijsdoapv")) | dict(zip(
+    "АВЕКМНОРСТУХІЈЅΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "ABEKMHOPCTYXIJSABEZHIKMNOPTYX")) | {chr(c + 0xFEE0): chr(c) for c in range(33, 127)}
 DIGITS = {w: str(i) for i, w in enumerate("zero one two three four five six seven eight nine".split())} | {"oh": "0"}
 
 

@@ -35,6 +35,8 @@ def test_disguises_map_back_to_source_text():
     assert spans("ring plus one five five five zero one nine nine eight today")[1] == {
         ("phone", "plus one five five five zero one nine nine eight")}
     assert spans("to jо@example.com")[1] == {("email", "jо@example.com")}  # a Cyrillic o
+    assert ("email", "JОHN@EXAMPLE.COM") in spans("to JОHN@EXAMPLE.COM")[1]  # a Cyrillic O
+    assert spans("to \u039dINA@EXAMPLE.COM")[1] == {("email", "\u039dINA@EXAMPLE.COM")}  # a Greek N
     assert spans("meet at noon, dot the i; one two three steps") == (set(), set())
 
 
