@@ -196,7 +196,7 @@ def load_with_keys(df: DataFrame, key: str, parent_column: str | None = None,
     a null reference or one matching no accepted parent key rejects the row.
     """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    judged = df.join(counts, key, "left")
+    judged = df.join(counts.hint("merge"), key, "left")
     checks = [(F.col(key).isNull(), f"null_{key}"), (F.col("_n") > 1, f"duplicate_{key}")]
     if parent_column is not None:
         judged = with_known_flag(judged, parent_column, parent, "id", "_known")

@@ -2,6 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from shopcube.functions.columns import with_known_flag
 from shopcube.operators import store
 from shopcube.operators.keys import dense_ids
 from shopcube.plans import store_jobs
@@ -12,6 +13,10 @@ CUSTOMERS = "id long, name string, email string, phone string, address string"
 SIGNUPS = "line_no long, name string, email string, phone string, address string"
 
 
+def plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_dense_ids_do_not_depend_on_partitioning(spark):
     df = spark.range(0, 500).selectExpr("id * 7 % 1000 AS line_no")
     one = {r.line_no: r.k for r in dense_ids(df.repartition(1), ["line_no"], "k", 10, 3).collect()}
@@ -149,3 +154,11 @@ def test_compacted_status_batches_give_the_same_deliveries(spark, tmp_path):
     assert len(snapshots.batch_paths(spark, f"{table}/batches", "winners")) == 1
     batch((5, 2, "Delivered", 2), (6, 1, "Pending", 3))
     assert state() == ([(1, "Delivered"), (2, "Delivered"), (3, "Shipped")], [2])
+
+
+def test_judging_extracts_copies_no_table_of_ids_to_every_task(spark):
+    orders = spark.range(50).selectExpr("id", "id % 7 AS customer_id")
+    accepted, rejected = store.load_with_keys(orders, "id", "customer_id", spark.range(5))
+    assert (accepted.count(), rejected.count()) == (36, 14)
+    known = with_known_flag(orders, "customer_id", spark.range(5), "id", "known")
+    assert known.where("known").count() == 36 and "Broadcast" not in plan(known)
