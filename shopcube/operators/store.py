@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 
 from shopcube.functions.columns import first_reason, instant, with_known_flag
 from shopcube.operators.keys import dense_ids, max_id
+from shopcube.session import materialize
+
+#: So many keys may be copied to every task.
+FEW_KEYS = 100_000
 
 
 class AppendResult(NamedTuple):
@@ -194,15 +198,18 @@ def load_with_keys(df: DataFrame, key: str, parent_column: str | None = None,
 
     A null or repeated ``key`` rejects every row carrying it; with a parent,
     a null reference or one matching no accepted parent key rejects the row.
+    Only keys and references are shuffled to find the keys to reject.  If these
+    are few, the rows themselves are then split where they are read.
     """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    judged = df.join(counts.hint("merge"), key, "left")
-    checks = [(F.col(key).isNull(), f"null_{key}"), (F.col("_n") > 1, f"duplicate_{key}")]
+    keys, reason = df.where(F.col(key).isNotNull()), F.when(F.count(F.lit(1)) > 1, f"duplicate_{key}")
     if parent_column is not None:
-        judged = with_known_flag(judged, parent_column, parent, "id", "_known")
-        checks += [(F.col(parent_column).isNull(), f"null_{parent_column}"),
-                   (~F.col("_known"), f"unknown_{parent_column}")]
-    judged = judged.withColumn("reason", first_reason(*checks))
+        keys = with_known_flag(keys.select(key, parent_column), parent_column, parent, "id", "_known")
+        reason = reason.when(F.max(F.col(parent_column).isNull()), f"null_{parent_column}") \
+            .when(~F.min("_known"), f"unknown_{parent_column}")
+    faults = materialize(keys.groupBy(key).agg(reason.alias("reason")).where(F.col("reason").isNotNull()))
+    faults = F.broadcast(faults) if faults.count() <= FEW_KEYS else faults.hint("merge")
+    judged = df.join(faults, key, "left").withColumn(
+        "reason", F.when(F.col(key).isNull(), f"null_{key}").otherwise(F.col("reason")))
     accepted = judged.where(F.col("reason").isNull()).select(*df.columns)
     rejected = judged.where(F.col("reason").isNotNull()).select(*df.columns, "reason")
     return accepted, rejected

@@ -162,3 +162,15 @@ def test_judging_extracts_copies_no_table_of_ids_to_every_task(spark):
     assert (accepted.count(), rejected.count()) == (36, 14)
     known = with_known_flag(orders, "customer_id", spark.range(5), "id", "known")
     assert known.where("known").count() == 36 and "Broadcast" not in plan(known)
+
+
+def test_rows_are_split_without_a_shuffle_unless_many_keys_are_faulty(spark, monkeypatch):
+    orders = spark.createDataFrame([(1, 1, "a"), (2, 1, "b"), (2, None, "c"), (3, 9, "d"), (4, None, "e"), (None, 1, "f")],
+                                   "id long, customer_id long, note string")
+    reasons = {"b": "duplicate_id", "c": "duplicate_id", "d": "unknown_customer_id", "e": "null_customer_id", "f": "null_id"}
+    for few in (store.FEW_KEYS, 0):
+        monkeypatch.setattr(store, "FEW_KEYS", few)
+        accepted, rejected = store.load_with_keys(orders, "id", "customer_id", spark.range(5))
+        assert [r.note for r in accepted.collect()] == ["a"]
+        assert {r.note: r.reason for r in rejected.collect()} == reasons
+        assert ("hashpartitioning" in plan(accepted)) == (few == 0)
