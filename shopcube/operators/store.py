@@ -170,18 +170,18 @@ def constraint_violations(customers: DataFrame, orders: DataFrame,
     Rules: repeated ids, null and unknown customer of an order, null and
     unknown order of a delivery.  Orders are taken as stored, valid or not.
     """
+    def broken(df: DataFrame, table: str, rule: str) -> DataFrame:
+        return df.select(F.lit(table).alias("table_name"), F.col("id").alias("row_id"), F.lit(rule).alias("rule"))
+
     def duplicates(df: DataFrame, table: str) -> DataFrame:
-        repeated = df.groupBy("id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-        return df.join(repeated, "id", "left_semi").select(
-            F.lit(table).alias("table_name"), F.col("id").alias("row_id"),
-            F.lit("duplicate_id").alias("rule"))
+        repeated = df.where(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+        return broken(repeated.select("id", F.explode(F.sequence(F.lit(1), "_n"))), table, "duplicate_id")
 
     def references(df: DataFrame, table: str, column: str, parent: DataFrame,
                    null_rule: str, unknown_rule: str) -> DataFrame:
-        flagged = with_known_flag(df, column, parent, "id", "_known")
-        rule = first_reason((F.col(column).isNull(), null_rule), (~F.col("_known"), unknown_rule))
-        return flagged.select(F.lit(table).alias("table_name"), F.col("id").alias("row_id"),
-                              rule.alias("rule")).where(F.col("rule").isNotNull())
+        keys = parent.select(F.col("id").alias(column)).hint("merge")  # too many ids to copy to every task
+        unknown = df.where(F.col(column).isNotNull()).select("id", column).join(keys, column, "left_anti")
+        return broken(df.where(F.col(column).isNull()), table, null_rule).unionByName(broken(unknown, table, unknown_rule))
 
     return (duplicates(customers, "shop_customers")
             .unionByName(duplicates(orders, "shop_orders"))

@@ -174,3 +174,13 @@ def test_rows_are_split_without_a_shuffle_unless_many_keys_are_faulty(spark, mon
         assert [r.note for r in accepted.collect()] == ["a"]
         assert {r.note: r.reason for r in rejected.collect()} == reasons
         assert ("hashpartitioning" in plan(accepted)) == (few == 0)
+
+
+def test_constraint_violations_copy_no_ids_and_list_every_repeated_row(spark):
+    orders = spark.createDataFrame([(1, 1), (2, 7), (2, None), (2, 1), (None, 8), (None, None)], "id long, customer_id long")
+    found = store.constraint_violations(spark.range(3), orders, spark.createDataFrame([(5, 2), (6, 3), (7, None)], "id long, order_id long"))
+    assert sorted((r.table_name, r.row_id or 0, r.rule) for r in found.collect()) == [
+        ("shop_deliveries", 6, "unknown_order"), ("shop_deliveries", 7, "null_order"), ("shop_orders", 0, "null_customer"),
+        ("shop_orders", 0, "unknown_customer"), *[("shop_orders", 2, "duplicate_id")] * 3,
+        ("shop_orders", 2, "null_customer"), ("shop_orders", 2, "unknown_customer")]
+    assert "Broadcast" not in plan(found)
