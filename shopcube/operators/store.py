@@ -53,7 +53,7 @@ def append_customers(customers: DataFrame, signups: DataFrame,
         batch = with_known_flag(batch, unique_key, customers, unique_key, "_taken")
         first_line = batch.where(~F.col("_taken") & F.col(unique_key).isNotNull()) \
             .groupBy(unique_key).agg(F.min("line_no").alias("_first_line"))
-        batch = batch.join(first_line, unique_key, "left")
+        batch = batch.join(first_line.hint("merge"), unique_key, "left")
         checks = [
             (F.col("_taken"), "duplicate_key"),
             (F.col("_first_line").isNotNull() & (F.col("line_no") > F.col("_first_line")),

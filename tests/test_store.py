@@ -184,3 +184,11 @@ def test_constraint_violations_copy_no_ids_and_list_every_repeated_row(spark):
         ("shop_orders", 0, "unknown_customer"), *[("shop_orders", 2, "duplicate_id")] * 3,
         ("shop_orders", 2, "null_customer"), ("shop_orders", 2, "unknown_customer")]
     assert "Broadcast" not in plan(found)
+
+
+def test_appended_customers_are_judged_without_copying_emails_to_every_task(spark):
+    # made-up customers and signups for the test
+    customers = spark.createDataFrame([(1, "Ann", "ann@x", "1", None)], CUSTOMERS)
+    signups = spark.createDataFrame([(10, "Cy", "ann@x", "1", None), (11, "Di", "new@x", "1", None), (12, "Ed", "new@x", "2", None)], SIGNUPS)
+    rejected = store.append_customers(customers, signups).rejected
+    assert sorted(r.line_no for r in rejected.collect()) == [10, 12] and "Broadcast" not in plan(rejected)
