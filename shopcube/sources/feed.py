@@ -109,6 +109,22 @@ def read_csv_group(spark: SparkSession, files: list[str], infer: bool = True,
     return typed(reader.csv(files))
 
 
+def common_header(spark: SparkSession, files: list[str]) -> tuple[str, ...]:
+    """The header that all ``files`` carry; fails when they disagree."""
+    groups = headers(spark, files)
+    if len(groups) > 1:
+        raise ValueError(f"basket files disagree on their header: {sorted(groups)}")
+    return next(iter(groups))
+
+
+def declared_schema(spark: SparkSession, root: str) -> T.StructType:
+    """The feed's columns with their declared types, counts as int; reads headers only."""
+    files = [f for group in feed_files(spark, root).values() for f in group]
+    if not files:
+        raise FileNotFoundError(f"no basket files below {root}")
+    return T.StructType([T.StructField(c, ORDER_TYPES.get(c, T.IntegerType())) for c in common_header(spark, files)])
+
+
 def scan_feed(spark: SparkSession, root: str, days=None, infer: bool = True,
               sampling_ratio: float = 1.0, with_day: bool = False) -> DataFrame:
     """Every basket row of the chosen day folders (all of them by default).
@@ -121,9 +137,7 @@ def scan_feed(spark: SparkSession, root: str, days=None, infer: bool = True,
     files = [f for group in feed_files(spark, root, days).values() for f in group]
     if not files:
         raise FileNotFoundError(f"no basket files below {root}")
-    groups = headers(spark, files)
-    if len(groups) > 1:
-        raise ValueError(f"basket files disagree on their header: {sorted(groups)}")
+    common_header(spark, files)
     df = read_csv_group(spark, files, infer=infer, sampling_ratio=sampling_ratio)
     if with_day:
         df = df.withColumn("feed_day", day_of_path(F.input_file_name()))

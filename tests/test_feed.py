@@ -100,3 +100,7 @@ def test_counts_are_int_whatever_the_file_holds(spark, tmp_path):
     (tmp_path / "1" / "b.csv").write_text("order_id,order_dow,order_hour_of_day,days_since_prior_order,tea,rice\n1,2,3,4.0,1,2.5\n")
     with pytest.raises(Exception, match="whole item count"):
         feed.scan_feed(spark, str(tmp_path)).collect()
+
+
+def test_declared_schema_is_that_of_a_scan(spark, feed_root):
+    assert feed.declared_schema(spark, feed_root).simpleString() == feed.scan_feed(spark, feed_root, infer=False).schema.simpleString()
