@@ -85,7 +85,11 @@ def cube_merge(stored: DataFrame | None, new_baskets: DataFrame) -> DataFrame:
     is unioned with the new cells and everything is summed in one
     aggregation; the stored side is at most one row per cube cell.
     """
-    cells = positive_items(unpivot_baskets(new_baskets))
+    return add_cells(stored, positive_items(unpivot_baskets(new_baskets)))
+
+
+def add_cells(stored: DataFrame | None, cells: DataFrame) -> DataFrame:
+    """Add long cells that already passed the positive filter to a stored cube, if there is one."""
     if stored is not None:
         cells = stored.select(*CUBE_KEYS, F.col("items_count").cast("bigint")).unionByName(
             cells.withColumn("items_count", F.col("items_count").cast("bigint")))
