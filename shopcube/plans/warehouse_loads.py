@@ -10,8 +10,9 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterator
 from functools import reduce
+from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopcube.functions.columns import instant
@@ -29,19 +30,25 @@ def with_arrival(log: DataFrame) -> DataFrame:
     return running_max(scd2.distinct_calls(log), "seq", "logged_at", "arrived_at")
 
 
-def load_on_schedule(store: StoredWarehouse, log: DataFrame, times: list[dt.datetime]) -> Iterator[dt.datetime]:
-    """Load what arrived before each of ``times``; yields after each load."""
-    calls, arrived = materialize(with_arrival(log)), F.col("arrived_at")
-    for since, until in zip([None, *times], times):
-        new = calls.where(arrived < instant(until))
-        store.load((new if since is None else new.where(arrived >= instant(since))).drop("arrived_at"))
-        yield until
+def load_on_schedule(store: StoredWarehouse, log: DataFrame, times: list[dt.datetime]) -> Iterator[dt.datetime | None]:
+    """Load what arrived before each of ``times``, then the rest; yields the time after each load, None at last.
+
+    The calls are first written apart by load, so that each load reads only its own."""
+    past = [(F.col("arrived_at") >= instant(time)).cast("int") for time in times]
+    number = F.coalesce(reduce(Column.__add__, past, F.lit(0)), F.lit(len(times)))
+    folder = run_dir(store.spark, "arrived_calls")
+    numbered = with_arrival(log).withColumn("load_number", number).drop("arrived_at")
+    numbered.write.partitionBy("load_number").parquet(folder)
+    calls = store.spark.read.schema(numbered.schema).parquet(folder)
+    for n, time in enumerate([*times, None]):
+        store.load(calls.where(F.col("load_number") == n).drop("load_number"))
+        yield time
 
 
 def city_report_per_load(store: StoredWarehouse, log: DataFrame, times: list[dt.datetime]) -> DataFrame:
     """Orders, amounts and discounts per city as the stored tables have them after each load."""
     reports = []
-    for time in load_on_schedule(store, log, times):
+    for time in islice(load_on_schedule(store, log, times), len(times)):
         if not store.is_empty():
             reports.append(materialize(store.summary().groupBy(F.col("customer_city").alias("city")).agg(
                 F.count("*").alias("facts"), F.sum("amount").cast("decimal(20,2)").alias("total_amount"),
@@ -63,10 +70,9 @@ def audit_documents(synced: DataFrame, reloaded: DataFrame) -> DataFrame:
 
 def sync_audit(store: StoredWarehouse, documents: warehouse.DocumentTable, log: DataFrame, times: list[dt.datetime]) -> DataFrame:
     """Sync documents after each load, then compare them with a reload of the whole log."""
-    for _ in load_on_schedule(store, log, times):
-        if not store.is_empty():
+    for time in load_on_schedule(store, log, times):
+        if time is not None and not store.is_empty():  # no sync sees the calls that come after the last time
             warehouse.incremental_sync(documents, store.summary())
-    store.load(log)  # the calls that no sync has seen; the others change nothing
     synced = documents.latest()[0]
     reloaded = warehouse.to_documents(store.summary()) if not store.is_empty() else None
     if synced is None and reloaded is None:

@@ -9,7 +9,10 @@ Each load is committed as one version that holds only changed rows: the historie
 of the touched keys, the bound orders and the outcomes of the replayed calls.
 Readers take the newest rows of each key.  What depends on the whole warehouse is
 left to them: numbering the versions, and which of several orders with one id counts.
-A version is known by ``seq`` of the call that opened it until then.
+A version is known by ``seq`` of the call that opened it until then.  An order is
+stored with what the reports need of its customer and product, so that they need not
+join every order again after each load: a call that changes a version comes before the
+orders bound to it, which are then bound anew.
 """
 
 from __future__ import annotations
@@ -29,6 +32,9 @@ from shopcube.session import materialize
 from shopcube.sources import snapshots
 
 DIMENSIONS = {"customers": scd2.CUSTOMERS, "products": scd2.PRODUCTS}
+#: What an order keeps of the versions it is bound to.
+BOUND = {"customers": {"name": "customer_name", "city": "customer_city"},
+         "products": {"name": "product_name", "price": "product_price"}}
 
 
 def _position() -> Column:
@@ -82,17 +88,20 @@ class StoredWarehouse:
             replays = dict(zip(DIMENSIONS, pool.map(partial(self._replay, calls), DIMENSIONS)))
         changed = {name: versions for name, (versions, _, _) in replays.items()}
         orders = self._orders_to_bind(calls, {name: since for name, (_, _, since) in replays.items()})
+        bound = orders
         for name, dim in DIMENSIONS.items():
-            keys = orders.select(dim.key).distinct()
             versions, stored = changed[name], self._rows(name)
             if stored is not None:
+                keys = orders.select(dim.key).distinct()
                 unchanged = _newest_of_key(stored.join(keys, dim.key, "left_semi"), dim.key).drop("load")
-                versions = versions.unionByName(unchanged.join(replays[name][2], dim.key, "left_anti"))
+                versions = materialize(versions.unionByName(unchanged.join(replays[name][2], dim.key, "left_anti")))
             positions = versions.select(F.col("opened_by").alias("id"), dim.key, F.col("start_date").alias("logged_at"), F.col("opened_by").alias("seq"))
-            orders = fact_ops.bind_as_of(orders, positions, dim.key, f"{name[:-1]}_dim_id")
+            bound_id = f"{name[:-1]}_dim_id"
+            kept = versions.select(F.col("opened_by").alias(bound_id), *(F.col(c).alias(as_) for c, as_ in BOUND[name].items()))
+            bound = fact_ops.bind_as_of(bound, positions, dim.key, bound_id).join(kept, bound_id, "left")
         outcomes = replays["customers"][1].unionByName(replays["products"][1])
         dimension_calls = calls.where(F.col("kind") != "add_order")
-        tables = {**changed, "orders": orders, "outcomes": outcomes}
+        tables = {**changed, "orders": bound, "outcomes": outcomes}
         return snapshots.commit(self.spark, self.base, {
             "calls": dimension_calls, **{name: rows.withColumn("load", F.lit(number)) for name, rows in tables.items()}}, version=number)
 
@@ -136,9 +145,17 @@ class StoredWarehouse:
     def _judged(self) -> DataFrame:
         return fact_ops.judge_orders(_newest_of_call(self._rows("orders")))
 
+    def _accepted(self) -> DataFrame:
+        """The orders that :meth:`_judged` accepts, found with a single shuffle."""
+        of_order = self._rows("orders").where(F.col("order_id").isNotNull()).repartition("order_id")
+        newest = F.row_number().over(Window.partitionBy("order_id", "seq").orderBy(F.col("load").desc()))
+        first = F.row_number().over(Window.partitionBy("order_id").orderBy("logged_at", "seq"))
+        valid = of_order.withColumn("_newest", newest).where("_newest = 1").where(fact_ops.own_reason().isNull())
+        return valid.withColumn("_first", first).where("_first = 1").withColumn("order_date", F.coalesce("order_date", "logged_at"))
+
     def facts(self, numbered: bool = False) -> DataFrame:
         """One row per accepted order, bound to versions by their ``id`` (see ``versions``)."""
-        facts = self._judged().where(F.col("reason").isNull()).withColumn("order_date", F.coalesce("order_date", "logged_at"))
+        facts = self._accepted()
         for name in DIMENSIONS if numbered else ():
             bound = f"{name[:-1]}_dim_id"
             ids = self.versions(name, numbered=True).select(F.col("opened_by").alias(bound), "id")
@@ -153,4 +170,4 @@ class StoredWarehouse:
     def summary(self) -> DataFrame:
         """Every fact with its customer and product as they were, for the reports of
         :mod:`shopcube.plans.warehouse`, and ``logged_at`` of its call."""
-        return warehouse.bound_orders(self.facts(), self.versions("customers"), self.versions("products"), "logged_at")
+        return self._accepted().select(*warehouse.DOCUMENT_COLUMNS, "logged_at")
